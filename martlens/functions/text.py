@@ -15,9 +15,16 @@ from pyspark.sql import functions as F
 
 # Runs of letters and runs of everything else, in order; joining them gives the input back.
 _RUNS = r"(\p{L}+|\P{L}+)"
-# Leading or trailing white space: Unicode White_Space plus the ASCII
-# information separators that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# The white-space characters removed from both ends of a category label:
+# tab, line feed, vertical tab, form feed, carriage return, the four ASCII
+# information separators, space, next line, no-break space, ogham space,
+# en quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE_CLASS = (
+    r"[\t\n\x{0B}\f\r\x{1C}-\x{1F} \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
 
 
 def title_words(s: Column) -> Column:

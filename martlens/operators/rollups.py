@@ -15,6 +15,8 @@ from martlens.functions import row_round
 from martlens.operators.cleaning import valid_reviews
 
 FILE_ORDER = "_file_order"
+# Payment values are summed exactly, so the total does not depend on partitioning.
+EXACT_MONEY = "decimal(38,10)"
 
 
 def with_file_order(payments: DataFrame) -> DataFrame:
@@ -30,8 +32,8 @@ def with_file_order(payments: DataFrame) -> DataFrame:
 
 def payments_per_order(payments: DataFrame) -> DataFrame:
     """One row per non-null ``order_id``: the first non-null payment type in file
-    order, the largest instalment count and the summed value (0.0 when every
-    value is missing). The type is the first one written, not the largest
+    order, the largest instalment count and the summed value (exact, then
+    as a double; 0.0 when every value is missing). The type is the first one written, not the largest
     payment, and the order's whole revenue is credited to it.
 
     ``payments`` must carry the ``_file_order`` column of ``with_file_order``."""
@@ -44,7 +46,7 @@ def payments_per_order(payments: DataFrame) -> DataFrame:
         .agg(
             F.min_by(ptype, F.when(ptype.isNotNull(), F.col(FILE_ORDER))).alias("payment_type"),
             F.max("payment_installments").cast("bigint").alias("payment_installments"),
-            F.coalesce(F.sum(known_value), F.lit(0.0)).alias("total_payment"),
+            F.coalesce(F.sum(known_value.cast(EXACT_MONEY)).cast("double"), F.lit(0.0)).alias("total_payment"),
         )
     )
 
