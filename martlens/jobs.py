@@ -10,11 +10,16 @@ rounding rules observable.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators import cleaning, master, quality, reports, rollups
-from martlens.schemas import REQUIRED_TABLES
+from martlens.plans import bundle, etl
+from martlens.schemas import MASTER_SCHEMA, REQUIRED_TABLES
+from martlens.sources import csv, rates
 from martlens.sources.inputs import read_inputs
+from martlens.sources.store import TableStore, store_root
 
 DEFAULT_RATE = 0.25
 
@@ -285,3 +290,71 @@ def review_distribution(spark: SparkSession, src: str) -> DataFrame:
 
 def late_vs_review(spark: SparkSession, src: str) -> DataFrame:
     return reports.late_vs_review(build_master(spark, src))
+
+
+# -- rates, storage and batch runs ----------------------------------------------
+
+
+def job_store(spark: SparkSession, job: str, src: str) -> TableStore:
+    """The store a job keeps for one source folder, under the session's shared
+    checkpoint folder. Reruns for the same folder reuse it."""
+    digest = hashlib.sha256(src.encode()).hexdigest()[:12]
+    return TableStore(spark, store_root(spark, f"martlens/{job}/{digest}"))
+
+
+def extract_rates(spark: SparkSession, src: str) -> DataFrame:
+    return rates.extract_rates(_one(spark, src, "rate_pages"))
+
+
+def select_conversion_rate(spark: SparkSession, src: str, explicit: float | None = None) -> DataFrame:
+    return rates.select_conversion_rate(spark, rates.extract_rates(_one(spark, src, "rate_pages")), explicit)
+
+
+def save_rate(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "save_rate", src)
+    return rates.save_rate(store, select_conversion_rate(spark, src))
+
+
+def ingest_run(spark: SparkSession, src: str) -> DataFrame:
+    return etl.ingest(spark, src, job_store(spark, "ingest_run", src)).status
+
+
+def lookup_rate(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "lookup_rate", src)
+    etl.ingest(spark, src, store)
+    return rates.lookup_rate(spark, store)
+
+
+def load_tables(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "load_tables", src)
+    etl.ingest(spark, src, store)
+    return etl.load_tables(spark, store)[1]
+
+
+def table_profile(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "table_profile", src)
+    etl.ingest(spark, src, store)
+    return etl.table_profile(spark, store)
+
+
+def transform_run(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "transform_run", src)
+    etl.ingest(spark, src, store)
+    return etl.transform(spark, store)
+
+
+def etl_full_run(spark: SparkSession, src: str, explicit_rate: float | None = None) -> DataFrame:
+    return etl.full_run(spark, src, job_store(spark, "etl_full_run", src), explicit_rate)
+
+
+def csv_export(spark: SparkSession, src: str) -> DataFrame:
+    store = job_store(spark, "csv_export", src)
+    csv.csv_export(store, etl.EXPORT_TABLE, build_master(spark, src))
+    return csv.read_export(store, etl.EXPORT_TABLE, MASTER_SCHEMA)
+
+
+def report_bundle(spark: SparkSession, src: str, year: int | None = None, slice_n: int = 10) -> DataFrame:
+    store = job_store(spark, "report_bundle", src)
+    store.write(etl.MASTER_TABLE, build_master(spark, src), partition_by=("order_year",))
+    reports_ = bundle.store_reports(store, bundle.report_bundle(etl.read_master(store), year, slice_n))
+    return bundle.bundle_summary(reports_)

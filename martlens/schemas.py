@@ -9,8 +9,23 @@ from __future__ import annotations
 from pyspark.sql import types as T
 
 
+_TYPES: dict[str, T.DataType] = {
+    "string": T.StringType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
-    return T.StructType.fromDDL(spec)
+    """A flat schema from ``"name type, name type"`` with the primitive types above."""
+    fields = []
+    for item in spec.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 RAW_SCHEMAS: dict[str, T.StructType] = {

@@ -108,9 +108,9 @@ def csv_scan(
     return nulled.select(*[_typed(F.col(c), types.get(c, T.StringType())).alias(c) for c in nulled.columns])
 
 
-def csv_export(store: TableStore, table: str, df: DataFrame) -> Version:
+def csv_export(store: TableStore, table: str, df: DataFrame, run_key: str | None = None) -> Version:
     """Export ``df`` as headed UTF-8 CSV part files, replacing the earlier export."""
-    return store.write(table, df, fmt="csv", options=CSV_WRITE_OPTIONS)
+    return store.write(table, df, fmt="csv", options=CSV_WRITE_OPTIONS, run_key=run_key)
 
 
 def read_export(store: TableStore, table: str, schema: T.StructType) -> DataFrame:

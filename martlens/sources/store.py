@@ -30,9 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType.fromDDL(
-    "table string, version string, paths array<string>, format string, "
-    "partition_by array<string>, run_key string, committed_at timestamp"
+LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("table", T.StringType()),
+        T.StructField("version", T.StringType()),
+        T.StructField("paths", T.ArrayType(T.StringType())),
+        T.StructField("format", T.StringType()),
+        T.StructField("partition_by", T.ArrayType(T.StringType())),
+        T.StructField("run_key", T.StringType()),
+        T.StructField("committed_at", T.TimestampType()),
+    ]
 )
 
 CSV_WRITE_OPTIONS = {
@@ -74,6 +81,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._entries: list[Version] | None = None
 
     @property
     def _log_path(self) -> str:
@@ -85,38 +93,37 @@ class TableStore:
         except AnalysisException:
             return self.spark.createDataFrame([], LOG_SCHEMA)
 
+    def _versions(self) -> list[Version]:
+        """Every committed version, read from the log once per store object (the
+        log is small metadata: one row per write) and extended by our own commits."""
+        if self._entries is None:
+            self._entries = [
+                Version(
+                    r["table"], r["version"], tuple(r["paths"]), r["format"],
+                    tuple(r["partition_by"] or ()), r["run_key"],
+                )
+                for r in self._log().collect()
+            ]
+        return self._entries
+
+    def refresh(self) -> None:
+        """Forget the cached log, to see versions other writers committed since."""
+        self._entries = None
+
     def current(self, table: str) -> Version | None:
         """The latest committed version of ``table``, or None."""
-        rows = (
-            self._log()
-            .filter(F.col("table") == table)
-            .orderBy(F.col("version").desc())
-            .limit(1)
-            .collect()
-        )
-        if not rows:
-            return None
-        r = rows[0]
-        return Version(
-            r["table"], r["version"], tuple(r["paths"]), r["format"],
-            tuple(r["partition_by"] or ()), r["run_key"],
-        )
+        mine = [v for v in self._versions() if v.table == table]
+        return max(mine, key=lambda v: v.version) if mine else None
 
     def exists(self, table: str) -> bool:
         return self.current(table) is not None
 
     def has_run(self, table: str, run_key: str) -> bool:
         """Whether some committed version of ``table`` was written under ``run_key``."""
-        return (
-            self._log()
-            .filter((F.col("table") == table) & (F.col("run_key") == run_key))
-            .limit(1)
-            .count()
-            > 0
-        )
+        return any(v.table == table and v.run_key == run_key for v in self._versions())
 
     def tables(self) -> list[str]:
-        return sorted(r["table"] for r in self._log().select("table").distinct().collect())
+        return sorted({v.table for v in self._versions()})
 
     def _commit(self, v: Version) -> None:
         row = (v.table, v.version, list(v.paths), v.format, list(v.partition_by), v.run_key,
@@ -128,6 +135,7 @@ class TableStore:
             .write.mode("append")
             .json(self._log_path)
         )
+        self._versions().append(v)
 
     def write(
         self,
