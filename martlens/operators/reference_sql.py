@@ -86,6 +86,10 @@ PARSED_ORDERS_SQL = (
     + " FROM shop_orders"
 )
 
+PARSED_TIMESTAMPS_SQL = "SELECT order_id, " + ", ".join(f"{_ts(c)} AS {c}" for c in _TS_COLS) + " FROM shop_orders"
+
+REQUIRE_PURCHASE_TIME_SQL = f"SELECT * FROM shop_orders WHERE {_ts('order_purchase_timestamp')} IS NOT NULL"
+
 CLEAN_ORDERS_SQL = f"""
 SELECT *, year(order_purchase_timestamp)::BIGINT AS order_year,
        month(order_purchase_timestamp)::BIGINT AS order_month,
@@ -94,6 +98,10 @@ SELECT *, year(order_purchase_timestamp)::BIGINT AS order_year,
 FROM ({PARSED_ORDERS_SQL}) WHERE order_purchase_timestamp IS NOT NULL
 """
 
+CALENDAR_COLUMNS_SQL = f"""
+SELECT order_id, order_year, order_month, order_month_name, order_yearmonth FROM ({CLEAN_ORDERS_SQL})
+"""
+
 VALID_ITEMS_SQL = f"""
 SELECT * FROM shop_order_items
 WHERE {_known('freight_value')} AND {_known('price')} AND price > 0
@@ -105,6 +113,8 @@ SELECT *, price + freight_value AS item_revenue,
 FROM ({VALID_ITEMS_SQL})
 """
 
+ITEM_REVENUE_SQL = f"SELECT order_id, order_item_id, item_revenue, shipping_pct FROM ({CLEAN_ORDER_ITEMS_SQL})"
+
 VALID_REVIEWS_SQL = f"SELECT * FROM shop_reviews WHERE {_known('review_score')} AND review_score BETWEEN 1 AND 5"
 
 CLEAN_REVIEWS_SQL = f"SELECT * EXCLUDE (review_comment_message) FROM ({VALID_REVIEWS_SQL})"
