@@ -114,7 +114,9 @@ def _share(running: str, total: str) -> F.Column:
     return row_round(ratio, 1)
 
 
-_CATEGORY_ORDER = [F.col("_rev_cents").desc_nulls_last(), F.col("category").asc()]
+def _category_order() -> list[F.Column]:
+    return [F.col("_rev_cents").desc_nulls_last(), F.col("category").asc()]
+
 _CATEGORY_COLUMNS = ["category", "revenue_usd", "order_count", "avg_price_usd", "avg_review", "cumulative_pct"]
 
 
@@ -127,9 +129,9 @@ def top_categories(master: DataFrame, top_n: int | None = 15) -> DataFrame:
         raise ValueError("top_n must be a non-negative integer or None")
     rolled = _category_rollup(master)
     if top_n is not None:
-        kept = rolled.orderBy(*_CATEGORY_ORDER).limit(top_n)
+        kept = rolled.orderBy(*_category_order()).limit(top_n)
         # At most top_n rows: a single-partition window is bounded here.
-        upto = Window.orderBy(*_CATEGORY_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        upto = Window.orderBy(*_category_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
         shared = kept.withColumn("_run", F.sum("_rev_cents").over(upto)).withColumn(
             "_tot", F.sum("_rev_cents").over(Window.partitionBy())
         )
@@ -142,7 +144,7 @@ def top_categories(master: DataFrame, top_n: int | None = 15) -> DataFrame:
     return (
         shared.withColumn("revenue_usd", F.col("_rev_cents").cast("double") / F.lit(100.0))
         .withColumn("cumulative_pct", _share("_run", "_tot"))
-        .orderBy(*_CATEGORY_ORDER)
+        .orderBy(*_category_order())
         .select(*_CATEGORY_COLUMNS)
     )
 
