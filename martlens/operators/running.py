@@ -35,8 +35,8 @@ def running_total(
     depend on how rows are split."""
     fractions = [i / blocks for i in range(1, blocks)]
     bounds = df.agg(
-        F.percentile_approx(F.col(lead), F.array(*[F.lit(f) for f in fractions]), 10_000).alias("_bounds")
-    ).withColumn("_one", F.lit(1))
+        F.percentile_approx(F.col(lead), F.array(*[F.lit(f) for f in fractions]), 10_000)
+    ).scalar()
     # Block index grows as the lead value moves along the sort direction.
     if descending:
         block = F.size(F.filter(F.col("_bounds"), lambda b: b > F.col(lead)))
@@ -45,10 +45,9 @@ def running_total(
         block = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(lead)))
         inner = [F.col(lead).asc_nulls_last(), *tie_breaks]
     tagged = (
-        df.withColumn("_one", F.lit(1))
-        .join(F.broadcast(bounds), "_one")
+        df.withColumn("_bounds", bounds)
         .withColumn("_blk", F.when(F.col(lead).isNull(), F.lit(blocks)).otherwise(block))
-        .drop("_bounds", "_one")
+        .drop("_bounds")
     )
     local = F.sum(value).over(
         Window.partitionBy("_blk").orderBy(*inner).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -70,7 +69,7 @@ def running_total(
 
 
 def with_grand_total(df: DataFrame, value: str, out: str) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows, via a one-row aggregate
-    broadcast back on a constant key (no single-partition window)."""
-    total = df.agg(F.sum(value).alias(out)).withColumn("_one", F.lit(1))
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+    """Add ``out``: the sum of ``value`` over all rows, as a scalar subquery
+    (a partial-then-final aggregate computed once; no single-partition window
+    over the rows themselves)."""
+    return df.withColumn(out, df.agg(F.sum(value)).scalar())
