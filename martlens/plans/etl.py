@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,7 @@ RATE_PAGES = "rate_pages"
 STORED_INPUTS: tuple[str, ...] = MANIFEST + (RATE_PAGES,)
 MASTER_TABLE = "analytics_master"
 EXPORT_TABLE = "analytics_master_csv"
+INGEST_THREADS = 4
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int, int]] | None:
@@ -110,19 +112,23 @@ def ingest(
     if not listing:
         raise FileNotFoundError(f"no raw inputs in {source}")
     key = run_key or run_key_for(listing, explicit_rate=explicit_rate)
-    status = []
-    for name in STORED_INPUTS:
+    store.tables()  # load the commit log once, before the tables are stored in parallel
+
+    def load(name: str) -> tuple:
         raw = read_raw(spark, source, name)
         if raw is None:
-            status.append((name, False, None, None))
-            continue
+            return (name, False, None, None)
         if not store.has_run(name, key):
             typed = conform(raw, RAW_SCHEMAS[name])
             if name in ORDER_SENSITIVE_TABLES:
-                typed = _in_file_order(conform(raw, RAW_SCHEMAS[name]))
+                typed = _in_file_order(typed)
             store.write(name, typed, run_key=key)
         stored = store.read(name)
-        status.append((name, True, stored.count(), len(stored.columns)))
+        return (name, True, stored.count(), len(stored.columns))
+
+    # Independent tables: several small jobs in flight keep the cluster busy.
+    with ThreadPoolExecutor(max_workers=INGEST_THREADS) as pool:
+        status = list(pool.map(load, STORED_INPUTS))
     pages = store.read(RATE_PAGES) if store.exists(RATE_PAGES) else None
     chosen = select_conversion_rate(spark, extract_rates(pages) if pages is not None else None, explicit_rate)
     if not store.has_run("exchange_rates", key):
@@ -144,22 +150,29 @@ def open_stored(spark: SparkSession, store: TableStore, name: str) -> DataFrame
     return conform(df, RAW_SCHEMAS[name])
 
 
-def load_tables(spark: SparkSession, store: TableStore) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Open every expected stored table; absent optional ones become typed empty
-    tables. Returns the tables and a ``(table_name, present, row_count)`` frame.
+def open_tables(spark: SparkSession, store: TableStore) -> tuple[dict[str, DataFrame], set[str]]:
+    """Open every expected stored table (lazily); absent optional ones become
+    typed empty tables. Returns the tables and the names that are present.
     Fails when ``shop_orders`` or ``shop_order_items`` is absent."""
     tables: dict[str, DataFrame] = {}
-    status = []
+    present: set[str] = set()
     for name in STORED_INPUTS:
         df = open_stored(spark, store, name)
         if df is None:
             if name in REQUIRED_TABLES:
                 raise FileNotFoundError(f"required table {name!r} is not stored")
             tables[name] = empty_table(spark, name)
-            status.append((name, False, 0))
         else:
             tables[name] = df
-            status.append((name, True, df.count()))
+            present.add(name)
+    return tables, present
+
+
+def load_tables(spark: SparkSession, store: TableStore) -> tuple[dict[str, DataFrame], DataFrame]:
+    """``open_tables`` plus a ``(table_name, present, row_count)`` frame; an absent
+    optional table counts 0 rows."""
+    tables, present = open_tables(spark, store)
+    status = [(n, n in present, tables[n].count() if n in present else 0) for n in STORED_INPUTS]
     return tables, spark.createDataFrame(status, "table_name string, present boolean, row_count bigint")
 
 
@@ -180,7 +193,7 @@ def read_master(store: TableStore) -> DataFrame:
 
 def build_from_store(spark: SparkSession, store: TableStore, rate: float) -> DataFrame:
     """``analytics_master`` over the stored raw tables at ``rate`` (lazy)."""
-    t, _ = load_tables(spark, store)
+    t, _ = open_tables(spark, store)
     return analytics_master(
         t["shop_orders"], t["shop_order_items"], t["shop_products"], t["category_names"],
         t["shop_customers"], t["shop_payments"], t["shop_reviews"], rate,

@@ -115,7 +115,13 @@ def _page_rate(html: pd.Series) -> pd.Series:
 
 def extract_rates(pages: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:
     """Per page: ``page_id``, ``rate`` (the fallback when nothing parses) and
-    ``used_fallback``."""
+    ``used_fallback``.
+
+    Parsing costs far more per row than reading, so a small page table that
+    arrives in fewer partitions than there are cores is spread out first."""
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        pages = pages.repartition(cores, "page_id")
     parsed = pages.select("page_id", _page_rate(F.col("html")).alias("_rate"))
     return parsed.select(
         "page_id",

@@ -21,6 +21,8 @@ cluster's ``spark.checkpoint.dir``; ``store_root`` derives one from it.
 
 from __future__ import annotations
 
+import json
+import threading
 import time
 import uuid
 from dataclasses import dataclass
@@ -82,6 +84,7 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._entries: list[Version] | None = None
+        self._lock = threading.Lock()
 
     @property
     def _log_path(self) -> str:
@@ -126,16 +129,29 @@ class TableStore:
         return sorted({v.table for v in self._versions()})
 
     def _commit(self, v: Version) -> None:
-        row = (v.table, v.version, list(v.paths), v.format, list(v.partition_by), v.run_key,
-               None)
-        (
-            self.spark.createDataFrame([row], LOG_SCHEMA)
-            .withColumn("committed_at", F.current_timestamp())
-            .coalesce(1)
-            .write.mode("append")
-            .json(self._log_path)
-        )
-        self._versions().append(v)
+        """Publish ``v`` with one small JSON file in the log folder.
+
+        The record is written under a hidden name and renamed into place, so a
+        reader sees either the whole record or none of it."""
+        record = {
+            "table": v.table, "version": v.version, "paths": list(v.paths), "format": v.format,
+            "partition_by": list(v.partition_by), "run_key": v.run_key,
+            "committed_at": time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()),
+        }
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        final = jvm.org.apache.hadoop.fs.Path(f"{self._log_path}/{v.table}-{v.version}.json")
+        staged = jvm.org.apache.hadoop.fs.Path(f"{self._log_path}/_{v.table}-{v.version}.json.tmp")
+        fs = final.getFileSystem(conf)
+        out = fs.create(staged, False)
+        try:
+            out.write(bytearray(json.dumps(record).encode("utf-8") + b"\n"))
+        finally:
+            out.close()
+        if not fs.rename(staged, final):
+            raise OSError(f"could not publish commit record {final}")
+        with self._lock:
+            self._versions().append(v)
 
     def write(
         self,
