@@ -29,7 +29,6 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -90,7 +89,15 @@ class TableStore:
     def _log_path(self) -> str:
         return f"{self.root}/_commits"
 
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _log(self) -> DataFrame:
+        path, fs = self._fs_path(self._log_path)
+        if not fs.exists(path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
         try:
             return self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
         except AnalysisException:
@@ -138,11 +145,8 @@ class TableStore:
             "partition_by": list(v.partition_by), "run_key": v.run_key,
             "committed_at": time.strftime("%Y-%m-%dT%H:%M:%S", time.gmtime()),
         }
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        final = jvm.org.apache.hadoop.fs.Path(f"{self._log_path}/{v.table}-{v.version}.json")
-        staged = jvm.org.apache.hadoop.fs.Path(f"{self._log_path}/_{v.table}-{v.version}.json.tmp")
-        fs = final.getFileSystem(conf)
+        final, fs = self._fs_path(f"{self._log_path}/{v.table}-{v.version}.json")
+        staged, _ = self._fs_path(f"{self._log_path}/_{v.table}-{v.version}.json.tmp")
         out = fs.create(staged, False)
         try:
             out.write(bytearray(json.dumps(record).encode("utf-8") + b"\n"))
