@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators import cleaning, master, quality, reports, rollups
 from martlens.plans import bundle, etl
-from martlens.schemas import MASTER_SCHEMA, REQUIRED_TABLES
+from martlens.schemas import MASTER_SCHEMA, ORDER_TIMESTAMP_COLUMNS, REQUIRED_TABLES
 from martlens.sources import csv, rates
 from martlens.sources.inputs import read_inputs
 from martlens.sources.store import TableStore, store_root
@@ -62,8 +62,7 @@ def build_master(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> D
 
 def parse_timestamps(spark: SparkSession, src: str) -> DataFrame:
     o = cleaning.parse_timestamps(_one(spark, src, "shop_orders"))
-    return o.select("order_id", *[c for c in o.columns if c.startswith("order_") and c != "order_id"
-                                  and c != "order_status"])
+    return o.select("order_id", *ORDER_TIMESTAMP_COLUMNS)
 
 
 def require_purchase_time(spark: SparkSession, src: str) -> DataFrame:
