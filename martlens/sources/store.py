@@ -157,6 +157,20 @@ class TableStore:
         with self._lock:
             self._versions().append(v)
 
+    def _partition_dirs(self, path: str, column: str) -> tuple[str, ...]:
+        """The ``column=value`` folders directly under ``path``."""
+        root, fs = self._fs_path(path)
+        if not fs.exists(root):
+            return ()
+        prefix = f"{column}="
+        return tuple(
+            sorted(
+                f"{path}/{st.getPath().getName()}"
+                for st in fs.listStatus(root)
+                if st.isDirectory() and st.getPath().getName().startswith(prefix)
+            )
+        )
+
     def write(
         self,
         table: str,
@@ -166,12 +180,16 @@ class TableStore:
         partition_by: tuple[str, ...] = (),
         options: dict[str, str] | None = None,
         append: bool = False,
+        replace_partitions: bool = False,
         run_key: str | None = None,
     ) -> Version:
         """Write ``df`` as a new version of ``table`` and commit it.
 
         With ``append`` the new files join the current version's file list
-        (same format and partitioning required); otherwise they replace it."""
+        (same format and partitioning required); otherwise they replace it.
+        With ``replace_partitions`` (one partition column) only the partitions
+        present in ``df`` are replaced; every other partition of the current
+        version is carried over by reference, without copying."""
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{table}/{version}"
         writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
@@ -179,10 +197,23 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
         paths: tuple[str, ...] = (path,)
+        if len(partition_by) == 1:
+            # A partitioned table is recorded partition by partition.
+            paths = self._partition_dirs(path, partition_by[0])
         if append:
             prior = self.current(table)
             if prior is not None:
-                paths = prior.paths + (path,)
+                paths = prior.paths + paths
+        elif replace_partitions:
+            if len(partition_by) != 1:
+                raise ValueError("replace_partitions needs exactly one partition column")
+            prior = self.current(table)
+            if prior is not None:
+                fresh = {p.rsplit("/", 1)[1] for p in paths}
+                paths = tuple(sorted(
+                    [p for p in prior.paths if p.rsplit("/", 1)[1] not in fresh] + list(paths),
+                    key=lambda p: p.rsplit("/", 1)[1],
+                ))
         v = Version(table, version, paths, fmt, tuple(partition_by), run_key)
         self._commit(v)
         return v
@@ -200,12 +231,20 @@ class TableStore:
         reader = self.spark.read.format(v.format).options(**(options or {}))
         if schema is not None:
             reader = reader.schema(schema)
-        if len(v.paths) == 1:
-            return reader.load(v.paths[0])
+        if not v.paths:
+            if schema is None:
+                raise ValueError(f"table {v.table!r} is empty; give its schema to read it")
+            return self.spark.createDataFrame([], schema)
         if not v.partition_by:
             # One relation over every file keeps per-file metadata (path, row position).
-            return reader.load(list(v.paths))
-        frames = [reader.load(p) for p in v.paths]
+            return reader.load(list(v.paths)) if len(v.paths) > 1 else reader.load(v.paths[0])
+        # Partition folders, possibly from several versions: one relation per
+        # version folder, each discovering its partition column from the names.
+        by_base: dict[str, list[str]] = {}
+        for p in v.paths:
+            base = p.rsplit("/", 1)[0] if "=" in p.rsplit("/", 1)[1] else p
+            by_base.setdefault(base, []).append(p)
+        frames = [reader.option("basePath", base).load(ps) for base, ps in sorted(by_base.items())]
         out = frames[0]
         for f in frames[1:]:
             out = out.unionByName(f)

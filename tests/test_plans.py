@@ -116,3 +116,27 @@ def test_incremental_refresh_equals_full_build(spark, tmp_path):
     assert not diff(rows_of_spark(again), expected)
     # c1 now has two customer rows, and p2 two product rows: o1 gives (1 + 2) * 2 rows, o3 gives 1 * 2.
     assert refreshed.filter(F.col("customer_id") == "c1").count() == 8
+
+
+def test_refresh_rewrites_only_touched_years(spark, tmp_path):
+    from martlens.schemas import RAW_SCHEMAS
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    src = golden.write_tables(spark, str(tmp_path / "old"))
+    for name in golden.TABLES:
+        store.write(name, spark.read.parquet(os.path.join(src, f"{name}.parquet")))
+    store.write("exchange_rates", spark.createDataFrame([("BRL_USD", 0.25)], "currency_pair string, rate double"))
+    etl.transform(spark, store, export=False)
+    before = store.current(etl.MASTER_TABLE)
+    # One more review for o6 (2018): only the 2018 partition may change.
+    review = [("r10", "o6", 1.0, None, None, "2018-02-01 00:00:00", "2018-02-02 00:00:00")]
+    batch = {"shop_reviews": spark.createDataFrame(review, RAW_SCHEMAS["shop_reviews"])}
+    refreshed = incremental.refresh_master(spark, store, batch, "b-2018")
+    after = store.current(etl.MASTER_TABLE)
+    old_2017 = [p for p in before.paths if p.endswith("order_year=2017")]
+    assert old_2017 and old_2017[0] in after.paths
+    assert not any(p in after.paths for p in before.paths if p.endswith("order_year=2018"))
+    everything = {**golden.TABLES, "shop_reviews": golden.TABLES["shop_reviews"] + review}
+    full = golden.write_tables(spark, str(tmp_path / "all"), everything)
+    assert not diff(rows_of_spark(refreshed), rows_of_spark(jobs.build_master(spark, full, 0.25)))
+    assert refreshed.filter("order_id = 'o6'").first().review_score == 3.6
