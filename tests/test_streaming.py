@@ -46,3 +46,21 @@ def test_stream_matches_batch_with_late_items_copies_and_restart(spark, tmp_path
     assert got == expected
     # The re-sent copy of o1 doubles its rows: November revenue counts o1 twice, orders once.
     assert got[0][3] == 100.24 and got[0][4] == 2
+
+
+def test_replayed_micro_batch_is_applied_once(spark, tmp_path):
+    from martlens.streaming import monthly_revenue as mr
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    deltas = spark.createDataFrame(
+        [("2018-01", 2018, 1, 1500, 1, 1), ("2018-01", 2018, 1, 250, 1, 0)],
+        "order_yearmonth string, order_year bigint, order_month bigint, d_cents long, d_pairs long, d_orders long",
+    )
+    apply = mr._apply_deltas(store, "q")
+    apply(deltas, 0)
+    apply(deltas, 0)  # replay after a stop: same batch id
+    got = [tuple(r) for r in mr.current_monthly_revenue(spark, TableStore(spark, store.root)).collect()]
+    assert got == [("2018-01", 2018, 1, 17.5, 1)]
+    apply(deltas, 1)
+    got = [tuple(r) for r in mr.current_monthly_revenue(spark, TableStore(spark, store.root)).collect()]
+    assert got == [("2018-01", 2018, 1, 35.0, 2)]
