@@ -146,8 +146,11 @@ def _spread_hot(
     repeated = per_order.join(table, "order_id").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
     )
-    salted = items.filter(is_hot).join(table, "order_id").withColumn(
-        "_salt", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col("_buckets")).cast("int")
+    # The salt is a hash of the row's own values, so a recomputed task (after a
+    # lost executor) assigns every row to the same bucket again.
+    hot_items = items.filter(is_hot)
+    salted = hot_items.join(table, "order_id").withColumn(
+        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in hot_items.columns]), F.col("_buckets")).cast("int")
     )
     return repeated.drop("_buckets").join(salted.drop("_buckets"), ["order_id", "_salt"]).drop("_salt")
 
