@@ -1,16 +1,24 @@
 """Ready-to-run jobs over a folder of raw marketplace exports.
 
 Each job takes a Spark session and the folder holding the raw tables
-(``shop_orders.parquet`` and friends) and returns a lazy DataFrame; running
-it is the caller's action. Report jobs convert to USD at ``rate``; pass the
-rate your run stored (see ``martlens.sources.rates.lookup_rate``). The default
-of 0.25 is a rate at which half-cent ties actually occur, which keeps the two
+(``shop_orders.parquet`` and friends) and returns a DataFrame; running it is
+the caller's action. Report jobs convert to USD at ``rate``; pass the rate
+your run stored (see ``martlens.sources.rates.lookup_rate``). The default of
+0.25 is a rate at which half-cent ties actually occur, which keeps the two
 rounding rules observable.
+
+Report jobs read a materialized master: the first report over a folder builds
+``analytics_master`` and stores it (partitioned by ``order_year``) in the
+job store under the session's shared checkpoint folder; later reports over
+the same inputs, rate and code read that copy instead of joining the raw
+tables again. A change to any input file, to the rate or to the code that
+builds the master gives a new key and a fresh build.
 """
 
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +50,45 @@ def _inputs(spark: SparkSession, src: str, names: tuple[str, ...] = _MASTER_INPU
     return read_inputs(spark, src, names, REQUIRED_TABLES)
 
 
+def _code_fingerprint() -> str:
+    """Hash of the modules that define the master's rows."""
+    root = pathlib.Path(__file__).parent
+    h = hashlib.sha256()
+    for f in sorted([*root.glob("functions/*.py"), *root.glob("operators/*.py"), root / "schemas.py"]):
+        h.update(f.read_bytes())
+    return h.hexdigest()[:16]
+
+
+_CODE = _code_fingerprint()
+_STORES: dict[tuple[int, str], TableStore] = {}
+
+
+def job_store(spark: SparkSession, job: str, src: str) -> TableStore:
+    """The store a job keeps for one source folder, under the session's shared
+    checkpoint folder. Reruns for the same folder reuse it."""
+    digest = hashlib.sha256(src.encode()).hexdigest()[:12]
+    root = store_root(spark, f"martlens/{job}/{digest}")
+    key = (id(spark), root)
+    if key not in _STORES:
+        _STORES[key] = TableStore(spark, root)
+    return _STORES[key]
+
+
+def materialized_master(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """``analytics_master`` for ``src`` at ``rate``, built and stored on first use."""
+    listing = etl.list_folder(spark, src)
+    if not listing:
+        raise FileNotFoundError(f"no raw inputs in {src}")
+    store = job_store(spark, "master", src)
+    key = etl.run_key_for(listing, rate=rate, code=_CODE)
+    version = store.version_for(etl.MASTER_TABLE, key)
+    if version is None:
+        version = store.write(
+            etl.MASTER_TABLE, build_master(spark, src, rate), partition_by=("order_year",), run_key=key
+        )
+    return store.read_version(version, MASTER_SCHEMA).select(*MASTER_SCHEMA.fieldNames())
+
+
 def build_master(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """``analytics_master`` straight from the raw exports in ``src``."""
     t = _inputs(spark, src)
@@ -205,102 +252,95 @@ def analytics_master(spark: SparkSession, src: str) -> DataFrame:
 
 
 def fill_unknown_category(spark: SparkSession, src: str) -> DataFrame:
-    return build_master(spark, src).select("order_id", "order_item_id", "product_id", "category_en")
+    return materialized_master(spark, src).select("order_id", "order_item_id", "product_id", "category_en")
 
 
 def delivered_scope(spark: SparkSession, src: str) -> DataFrame:
-    return reports.delivered_scope(build_master(spark, src))
+    return reports.delivered_scope(materialized_master(spark, src))
 
 
 def filter_by_year(spark: SparkSession, src: str, year: int | None = None) -> DataFrame:
-    return reports.filter_by_year(build_master(spark, src), year)
+    return reports.filter_by_year(materialized_master(spark, src), year)
 
 
 # -- reports --------------------------------------------------------------------
 
 
 def kpi_summary(spark: SparkSession, src: str) -> DataFrame:
-    return reports.kpi_summary(build_master(spark, src))
+    return reports.kpi_summary(materialized_master(spark, src))
 
 
 def kpi_summary_approx(spark: SparkSession, src: str) -> DataFrame:
-    return reports.kpi_summary(build_master(spark, src), approx_lg_k=16)
+    return reports.kpi_summary(materialized_master(spark, src), approx_lg_k=16)
 
 
 def monthly_revenue(spark: SparkSession, src: str) -> DataFrame:
-    return reports.monthly_revenue(build_master(spark, src))
+    return reports.monthly_revenue(materialized_master(spark, src))
 
 
 def monthly_orders_approx(spark: SparkSession, src: str) -> DataFrame:
-    return reports.monthly_revenue(build_master(spark, src), approx_lg_k=16)
+    return reports.monthly_revenue(materialized_master(spark, src), approx_lg_k=16)
 
 
 def monthly_revenue_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
-    return reports.monthly_revenue(build_master(spark, src), year)
+    return reports.monthly_revenue(materialized_master(spark, src), year)
 
 
 def top_categories(spark: SparkSession, src: str, top_n: int | None = 15) -> DataFrame:
-    return reports.top_categories(build_master(spark, src), top_n)
+    return reports.top_categories(materialized_master(spark, src), top_n)
 
 
 def pareto_share(spark: SparkSession, src: str) -> DataFrame:
-    return reports.pareto_share(build_master(spark, src))
+    return reports.pareto_share(materialized_master(spark, src))
 
 
 def category_slice(spark: SparkSession, src: str, n: int = 10) -> DataFrame:
-    return reports.category_slice(build_master(spark, src), n)
+    return reports.category_slice(materialized_master(spark, src), n)
 
 
 def pareto_cutoff_flags(spark: SparkSession, src: str) -> DataFrame:
-    return reports.pareto_cutoff_flags(build_master(spark, src))
+    return reports.pareto_cutoff_flags(materialized_master(spark, src))
 
 
 def revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
-    return reports.revenue_by_state(build_master(spark, src))
+    return reports.revenue_by_state(materialized_master(spark, src))
 
 
 def top_states(spark: SparkSession, src: str) -> DataFrame:
-    return reports.top_states(build_master(spark, src))
+    return reports.top_states(materialized_master(spark, src))
 
 
 def payment_breakdown(spark: SparkSession, src: str) -> DataFrame:
-    return reports.payment_breakdown(build_master(spark, src))
+    return reports.payment_breakdown(materialized_master(spark, src))
 
 
 def payment_share(spark: SparkSession, src: str) -> DataFrame:
-    return reports.payment_share(build_master(spark, src))
+    return reports.payment_share(materialized_master(spark, src))
 
 
 def delivery_performance(spark: SparkSession, src: str) -> DataFrame:
-    return reports.delivery_performance(build_master(spark, src))
+    return reports.delivery_performance(materialized_master(spark, src))
 
 
 def delivery_performance_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
-    return reports.delivery_performance(build_master(spark, src), year)
+    return reports.delivery_performance(materialized_master(spark, src), year)
 
 
 def on_time_target_months(spark: SparkSession, src: str) -> DataFrame:
-    return reports.on_time_target_months(build_master(spark, src))
+    return reports.on_time_target_months(materialized_master(spark, src))
 
 
 def review_distribution(spark: SparkSession, src: str) -> DataFrame:
-    return reports.review_distribution(build_master(spark, src))
+    return reports.review_distribution(materialized_master(spark, src))
 
 
 def late_vs_review(spark: SparkSession, src: str) -> DataFrame:
-    return reports.late_vs_review(build_master(spark, src))
+    return reports.late_vs_review(materialized_master(spark, src))
 
 
 # -- rates, storage and batch runs ----------------------------------------------
 
 
-def job_store(spark: SparkSession, job: str, src: str) -> TableStore:
-    """The store a job keeps for one source folder, under the session's shared
-    checkpoint folder. Reruns for the same folder reuse it."""
-    digest = hashlib.sha256(src.encode()).hexdigest()[:12]
-    return TableStore(spark, store_root(spark, f"martlens/{job}/{digest}"))
-
-
 def extract_rates(spark: SparkSession, src: str) -> DataFrame:
     return rates.extract_rates(_one(spark, src, "rate_pages"))
 

@@ -49,15 +49,22 @@ INGEST_THREADS = 4
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int, int]] | None:
-    """``(name, size, modified)`` of each entry of ``folder``; None when it does not exist."""
+    """``(relative path, size, modified)`` of every file under ``folder``, part files
+    of table folders included; None when ``folder`` does not exist."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None
-    return sorted(
-        (s.getPath().getName(), int(s.getLen()), int(s.getModificationTime())) for s in fs.listStatus(path)
-    )
+    root = fs.getFileStatus(path).getPath().toString().rstrip("/") + "/"
+    files = fs.listFiles(path, True)
+    out = []
+    while files.hasNext():
+        st = files.next()
+        name = st.getPath().toString()
+        out.append((name[len(root):] if name.startswith(root) else name, int(st.getLen()),
+                    int(st.getModificationTime())))
+    return sorted(out)
 
 
 def run_key_for(listing: list[tuple[str, int, int]], **params) -> str:

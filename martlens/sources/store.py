@@ -55,15 +55,23 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+NAMESPACE_CONF = "spark.martlens.namespace"
+
+
 def store_root(spark: SparkSession, name: str = "martlens") -> str:
-    """A store folder under the session's shared checkpoint folder.
+    """A store folder under the session's shared checkpoint folder, optionally
+    inside the namespace set in ``spark.martlens.namespace`` (to keep, say,
+    test and production stores apart).
 
-    Raises when the session names none: on a cluster every executor must be
-    able to reach the store, so a machine-local default would be wrong."""
+    Raises when the session names no checkpoint folder: on a cluster every
+    executor must be able to reach the store, so a machine-local default would
+    be wrong."""
     base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise ValueError("set spark.checkpoint.dir to a shared folder, or pass a store root")
-    return f"{base.rstrip('/')}/{name}"
+    namespace = spark.conf.get(NAMESPACE_CONF, "") or ""
+    parts = [base.rstrip("/"), namespace.strip("/"), name]
+    return "/".join(p for p in parts if p)
 
 
 @dataclass(frozen=True)
@@ -107,12 +115,14 @@ class TableStore:
         """Every committed version, read from the log once per store object (the
         log is small metadata: one row per write) and extended by our own commits."""
         if self._entries is None:
+            path, fs = self._fs_path(self._log_path)
+            rows = self._log().collect() if fs.exists(path) else []
             self._entries = [
                 Version(
                     r["table"], r["version"], tuple(r["paths"]), r["format"],
                     tuple(r["partition_by"] or ()), r["run_key"],
                 )
-                for r in self._log().collect()
+                for r in rows
             ]
         return self._entries
 
@@ -132,6 +142,11 @@ class TableStore:
         """Whether some committed version of ``table`` was written under ``run_key``."""
         return any(v.table == table and v.run_key == run_key for v in self._versions())
 
+    def version_for(self, table: str, run_key: str) -> Version | None:
+        """The latest committed version of ``table`` written under ``run_key``."""
+        mine = [v for v in self._versions() if v.table == table and v.run_key == run_key]
+        return max(mine, key=lambda v: v.version) if mine else None
+
     def tables(self) -> list[str]:
         return sorted({v.table for v in self._versions()})
 

@@ -140,3 +140,29 @@ def test_refresh_rewrites_only_touched_years(spark, tmp_path):
     full = golden.write_tables(spark, str(tmp_path / "all"), everything)
     assert not diff(rows_of_spark(refreshed), rows_of_spark(jobs.build_master(spark, full, 0.25)))
     assert refreshed.filter("order_id = 'o6'").first().review_score == 3.6
+
+
+def test_materialized_master_is_reused_until_inputs_change(spark, tmp_path):
+    import uuid
+
+    spark.conf.set("spark.martlens.namespace", f"test-{uuid.uuid4().hex[:8]}")
+    try:
+        src = golden.write_tables(spark, str(tmp_path / "src"))
+        first = jobs.materialized_master(spark, src)
+        store = jobs.job_store(spark, "master", src)
+        v1 = store.current(etl.MASTER_TABLE)
+        again = jobs.materialized_master(spark, src)
+        assert store.current(etl.MASTER_TABLE) == v1
+        assert not diff(rows_of_spark(first), rows_of_spark(again))
+        assert not diff(rows_of_spark(first), rows_of_spark(jobs.build_master(spark, src)))
+        # A changed input (one more order) gives a new build with the new rows.
+        more = golden.ORDERS + [("o7", "c1", "delivered", "2018-02-01 00:00:00", None, None, None, None)]
+        from martlens.schemas import RAW_SCHEMAS
+
+        spark.createDataFrame(more, RAW_SCHEMAS["shop_orders"]).coalesce(1).write.mode("overwrite").parquet(
+            os.path.join(src, "shop_orders.parquet"))
+        changed = jobs.materialized_master(spark, src)
+        assert store.current(etl.MASTER_TABLE) != v1
+        assert changed.filter("order_id = 'o7'").count() == 1
+    finally:
+        spark.conf.unset("spark.martlens.namespace")
