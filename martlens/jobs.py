@@ -388,12 +388,11 @@ def etl_full_run(spark: SparkSession, src: str, explicit_rate: float | None = No
 
 def csv_export(spark: SparkSession, src: str) -> DataFrame:
     store = job_store(spark, "csv_export", src)
-    csv.csv_export(store, etl.EXPORT_TABLE, build_master(spark, src))
+    csv.csv_export(store, etl.EXPORT_TABLE, materialized_master(spark, src))
     return csv.read_export(store, etl.EXPORT_TABLE, MASTER_SCHEMA)
 
 
 def report_bundle(spark: SparkSession, src: str, year: int | None = None, slice_n: int = 10) -> DataFrame:
     store = job_store(spark, "report_bundle", src)
-    store.write(etl.MASTER_TABLE, build_master(spark, src), partition_by=("order_year",))
-    reports_ = bundle.store_reports(store, bundle.report_bundle(etl.read_master(store), year, slice_n))
+    reports_ = bundle.store_reports(store, bundle.report_bundle(materialized_master(spark, src), year, slice_n))
     return bundle.bundle_summary(reports_)
