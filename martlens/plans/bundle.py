@@ -7,6 +7,8 @@ the top-twenty shares). The other reports ignore both.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,12 +42,17 @@ def report_bundle(master: DataFrame, year: int | None = None, slice_n: int = 10)
 
 
 def store_reports(store: TableStore, bundle: dict[str, DataFrame], prefix: str = "report_") -> dict[str, DataFrame]:
-    """Store each report under its name and return the stored copies."""
-    out = {}
-    for name, df in bundle.items():
+    """Store each report under its name and return the stored copies. The
+    reports are small and independent, so several are written at once."""
+    store.tables()  # load the commit log once before writing in parallel
+
+    def save(item: tuple[str, DataFrame]) -> tuple[str, DataFrame]:
+        name, df = item
         store.write(prefix + name, df.coalesce(1))
-        out[name] = store.read(prefix + name)
-    return out
+        return name, store.read(prefix + name)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return dict(pool.map(save, bundle.items()))
 
 
 def bundle_summary(bundle: dict[str, DataFrame]) -> DataFrame:

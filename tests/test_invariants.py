@@ -103,3 +103,10 @@ def test_split_hot_orders_give_the_same_master(spark, which):
     split = rows_of_spark(m.analytics_master(*args, hot_rows=1))
     plain = rows_of_spark(m.analytics_master(*args))
     assert not diff(split, plain), diff(split, plain)
+
+
+def test_year_report_prunes_partitions_and_pushes_status(spark, sf001):
+    plan = jobs.monthly_revenue_for_year(spark, sf001, 2017)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(order_year" in plan and "= 2017)]" in plan
+    assert "EqualTo(order_status,delivered)" in plan
+    assert "customer_city" not in plan.split("ReadSchema:")[1]
