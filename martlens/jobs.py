@@ -79,6 +79,9 @@ def materialized_master(spark: SparkSession, src: str, rate: float = DEFAULT_RAT
     listing = etl.list_folder(spark, src)
     if not listing:
         raise FileNotFoundError(f"no raw inputs in {src}")
+    # Only the tables the master reads decide whether it must be rebuilt.
+    names = {f for n in _MASTER_INPUTS for f in (n, f"{n}.parquet", f"{n}.csv")}
+    listing = [entry for entry in listing if entry[0].split("/", 1)[0] in names]
     store = job_store(spark, "master", src)
     key = etl.run_key_for(listing, rate=rate, code=_CODE)
     version = store.version_for(etl.MASTER_TABLE, key)
