@@ -341,6 +341,14 @@ def late_vs_review(spark: SparkSession, src: str) -> DataFrame:
     return reports.late_vs_review(materialized_master(spark, src))
 
 
+def monthly_revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
+    return reports.monthly_revenue_by_state(materialized_master(spark, src))
+
+
+def delivery_performance_by_state(spark: SparkSession, src: str) -> DataFrame:
+    return reports.delivery_performance_by_state(materialized_master(spark, src))
+
+
 # -- rates, storage and batch runs ----------------------------------------------
 
 

@@ -371,3 +371,21 @@ rules AS (
 SELECT rule, table_name, rows_in::BIGINT AS rows_in, rows_out::BIGINT AS rows_out,
        (rows_in - rows_out)::BIGINT AS rows_dropped FROM rules
 """
+
+MONTHLY_REVENUE_BY_STATE_SQL = _M + f"""
+SELECT order_yearmonth, order_year, order_month, customer_state AS state,
+       {_sum2('item_revenue_usd')} AS revenue_usd, count(DISTINCT order_id)::BIGINT AS order_count
+FROM analytics_master
+WHERE {_DELIVERED} AND order_yearmonth IS NOT NULL AND customer_state IS NOT NULL
+GROUP BY order_yearmonth, order_year, order_month, customer_state
+ORDER BY order_year, order_month, revenue_usd DESC NULLS LAST, state
+"""
+
+DELIVERY_PERFORMANCE_BY_STATE_SQL = _M + f"""
+SELECT customer_state AS state, count(*)::BIGINT AS total_orders,
+       (count(*) FILTER (WHERE on_time))::BIGINT AS on_time_count,
+       {_pct('count(*) FILTER (WHERE on_time)', 'count(*)')} AS on_time_pct,
+       {_mean('delivery_days', 0, 1)} AS avg_delivery_days
+FROM analytics_master WHERE {_DELIVERED} AND customer_state IS NOT NULL
+GROUP BY customer_state ORDER BY on_time_pct ASC NULLS LAST, state
+"""

@@ -282,3 +282,46 @@ def late_vs_review(master: DataFrame) -> DataFrame:
         )
         .orderBy("delivery_status")
     )
+
+
+def monthly_revenue_by_state(master: DataFrame, year: int | None = None) -> DataFrame:
+    """Delivered revenue and distinct orders per purchase month and customer state:
+    the regional trend behind the monthly and state reports. Rows without a
+    month or state are left out; sorted by year, month, then revenue
+    descending and state."""
+    d = filter_by_year(
+        delivered_scope(master).filter(
+            F.col("order_yearmonth").isNotNull() & F.col("customer_state").isNotNull()
+        ),
+        year,
+    )
+    return (
+        d.groupBy(*MONTH_KEYS, F.col("customer_state").alias("state"))
+        .agg(
+            exact_sum_2dp(F.col("item_revenue_usd")).alias("revenue_usd"),
+            _orders().alias("order_count"),
+        )
+        .orderBy(
+            "order_year", "order_month", F.col("revenue_usd").desc_nulls_last(), F.col("state").asc()
+        )
+        .select(*MONTH_KEYS, "state", "revenue_usd", "order_count")
+    )
+
+
+def delivery_performance_by_state(master: DataFrame) -> DataFrame:
+    """Per customer state of delivered rows: row count, on-time rows, on-time
+    percentage and mean delivery days (both 1 place), to tell regional
+    logistics problems from seasonal ones. Sorted by on-time percentage, then
+    state, so the weakest regions come first."""
+    d = delivered_scope(master).filter(F.col("customer_state").isNotNull())
+    return (
+        d.groupBy(F.col("customer_state").alias("state"))
+        .agg(
+            F.count(F.lit(1)).alias("total_orders"),
+            F.count_if(F.col("on_time")).alias("on_time_count"),
+            exact_mean(F.col("delivery_days"), 0, 1).alias("avg_delivery_days"),
+        )
+        .withColumn("on_time_pct", exact_ratio_pct(F.col("on_time_count"), F.col("total_orders"), 1))
+        .orderBy(F.col("on_time_pct").asc_nulls_last(), F.col("state").asc())
+        .select("state", "total_orders", "on_time_count", "on_time_pct", "avg_delivery_days")
+    )

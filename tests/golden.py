@@ -81,6 +81,12 @@ EXPECTED_REPORTS = {
     ],
     "review_distribution": [(1, 1, "1 ★"), (2, 1, "2 ★"), (4, 3, "4 ★")],
     "late_vs_review": [("Late", 1.5, 2), ("On time", 4.4, 3)],
+    "monthly_revenue_by_state": [
+        ("2017-11", 2017, 11, "SP", 40.12, 1),
+        ("2017-11", 2017, 11, "RJ", 20.0, 1),
+        ("2018-01", 2018, 1, "SP", 10.0, 1),
+    ],
+    "delivery_performance_by_state": [("RJ", 1, 0, 0.0, 9.0), ("SP", 3, 2, 66.7, 4.0)],
 }
 
 TABLES = {

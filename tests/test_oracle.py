@@ -51,11 +51,14 @@ PAIRS = {
     "on_time_target_months": sql.ON_TIME_TARGET_MONTHS_SQL,
     "monthly_revenue_for_year": sql.MONTHLY_REVENUE_FOR_YEAR_SQL,
     "delivery_performance_for_year": sql.DELIVERY_PERFORMANCE_FOR_YEAR_SQL,
+    "monthly_revenue_by_state": sql.MONTHLY_REVENUE_BY_STATE_SQL,
+    "delivery_performance_by_state": sql.DELIVERY_PERFORMANCE_BY_STATE_SQL,
 }
 
 ORDERED = {
     "monthly_revenue", "top_categories", "revenue_by_state", "payment_breakdown", "delivery_performance",
     "review_distribution", "late_vs_review", "pareto_share", "category_slice", "top_states",
+    "monthly_revenue_by_state", "delivery_performance_by_state",
 }
 
 
