@@ -349,6 +349,10 @@ def delivery_performance_by_state(spark: SparkSession, src: str) -> DataFrame:
     return reports.delivery_performance_by_state(materialized_master(spark, src))
 
 
+def review_by_delivery_delay(spark: SparkSession, src: str) -> DataFrame:
+    return reports.review_by_delivery_delay(materialized_master(spark, src))
+
+
 # -- rates, storage and batch runs ----------------------------------------------
 
 

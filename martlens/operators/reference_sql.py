@@ -389,3 +389,24 @@ SELECT customer_state AS state, count(*)::BIGINT AS total_orders,
 FROM analytics_master WHERE {_DELIVERED} AND customer_state IS NOT NULL
 GROUP BY customer_state ORDER BY on_time_pct ASC NULLS LAST, state
 """
+
+# Whole days late, counted up: minus the floored days from delivery back to the estimate.
+_LATE_DAYS = "(-" + _days("order_delivered_customer_date", "order_estimated_delivery_date") + ")"
+
+REVIEW_BY_DELIVERY_DELAY_SQL = _M + f"""
+SELECT delay_band, band_order, {_mean('review_score', 1, 2)} AS avg_review_score, count(*)::BIGINT AS order_count
+FROM (SELECT review_score,
+             CASE WHEN on_time THEN 'on time'
+                  WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL
+                       THEN 'not delivered'
+                  WHEN {_LATE_DAYS} BETWEEN 1 AND 3 THEN '1-3 days late'
+                  WHEN {_LATE_DAYS} BETWEEN 4 AND 7 THEN '4-7 days late'
+                  WHEN {_LATE_DAYS} >= 8 THEN '8+ days late' END AS delay_band,
+             (CASE WHEN on_time THEN 0
+                   WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL THEN 4
+                   WHEN {_LATE_DAYS} BETWEEN 1 AND 3 THEN 1
+                   WHEN {_LATE_DAYS} BETWEEN 4 AND 7 THEN 2
+                   WHEN {_LATE_DAYS} >= 8 THEN 3 END)::BIGINT AS band_order
+      FROM analytics_master WHERE review_score IS NOT NULL)
+GROUP BY delay_band, band_order ORDER BY band_order
+"""

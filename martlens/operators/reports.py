@@ -26,6 +26,7 @@ from martlens.functions import (
     exact_mean,
     exact_ratio_pct,
     exact_sum_2dp,
+    floor_days_between,
     row_round,
     title_words,
 )
@@ -325,3 +326,37 @@ def delivery_performance_by_state(master: DataFrame) -> DataFrame:
         .orderBy(F.col("on_time_pct").asc_nulls_last(), F.col("state").asc())
         .select("state", "total_orders", "on_time_count", "on_time_pct", "avg_delivery_days")
     )
+
+
+# Bands of days late: (order, label, first day, last day); None means open-ended.
+DELAY_BANDS: tuple[tuple[int, str, int, int | None], ...] = (
+    (1, "1-3 days late", 1, 3),
+    (2, "4-7 days late", 4, 7),
+    (3, "8+ days late", 8, None),
+)
+
+
+def review_by_delivery_delay(master: DataFrame) -> DataFrame:
+    """Mean review score (2 places) and row count per band of delivery delay,
+    over every status like ``late_vs_review``: ``on time`` (band 0), days late
+    counted up to whole days (one hour late is one day late) in the bands of
+    ``DELAY_BANDS``, and ``not delivered`` (band 4) when the delivery or the
+    estimate is missing. Shows how much each extra day of delay costs in rating."""
+    delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
+    days_late = -floor_days_between(delivered, estimated)  # ceiling of the elapsed days
+    band = F.when(F.col("on_time"), F.lit(0)).when(delivered.isNull() | estimated.isNull(), F.lit(4))
+    label = F.when(F.col("on_time"), F.lit("on time")).when(
+        delivered.isNull() | estimated.isNull(), F.lit("not delivered")
+    )
+    for order, name, lo, hi in DELAY_BANDS:
+        cond = days_late >= lo if hi is None else days_late.between(lo, hi)
+        band, label = band.when(cond, F.lit(order)), label.when(cond, F.lit(name))
+    r = master.filter(F.col("review_score").isNotNull())
+    return (
+        r.groupBy(label.alias("delay_band"), band.cast("bigint").alias("band_order"))
+        .agg(
+            exact_mean(F.col("review_score"), 1, 2).alias("avg_review_score"),
+            F.count(F.lit(1)).alias("order_count"),
+        )
+        .orderBy("band_order")
+    )

@@ -87,6 +87,11 @@ EXPECTED_REPORTS = {
         ("2018-01", 2018, 1, "SP", 10.0, 1),
     ],
     "delivery_performance_by_state": [("RJ", 1, 0, 0.0, 9.0), ("SP", 3, 2, 66.7, 4.0)],
+    "review_by_delivery_delay": [
+        ("on time", 0, 4.4, 3),
+        ("1-3 days late", 1, 2.0, 1),
+        ("not delivered", 4, 1.0, 1),
+    ],
 }
 
 TABLES = {

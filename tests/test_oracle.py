@@ -53,12 +53,13 @@ PAIRS = {
     "delivery_performance_for_year": sql.DELIVERY_PERFORMANCE_FOR_YEAR_SQL,
     "monthly_revenue_by_state": sql.MONTHLY_REVENUE_BY_STATE_SQL,
     "delivery_performance_by_state": sql.DELIVERY_PERFORMANCE_BY_STATE_SQL,
+    "review_by_delivery_delay": sql.REVIEW_BY_DELIVERY_DELAY_SQL,
 }
 
 ORDERED = {
     "monthly_revenue", "top_categories", "revenue_by_state", "payment_breakdown", "delivery_performance",
     "review_distribution", "late_vs_review", "pareto_share", "category_slice", "top_states",
-    "monthly_revenue_by_state", "delivery_performance_by_state",
+    "monthly_revenue_by_state", "delivery_performance_by_state", "review_by_delivery_delay",
 }
 
 
