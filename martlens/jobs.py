@@ -111,71 +111,86 @@ def build_master(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> D
 
 
 def parse_timestamps(spark: SparkSession, src: str) -> DataFrame:
+    """Each order with its five timestamp texts parsed (bad text becomes NULL)."""
     o = cleaning.parse_timestamps(_one(spark, src, "shop_orders"))
     return o.select("order_id", *ORDER_TIMESTAMP_COLUMNS)
 
 
 def require_purchase_time(spark: SparkSession, src: str) -> DataFrame:
+    """Raw orders whose purchase time parses, columns unchanged."""
     o = _one(spark, src, "shop_orders")
     return cleaning.require_purchase_time(o).select(*o.columns)
 
 
 def calendar_columns(spark: SparkSession, src: str) -> DataFrame:
+    """Year, month, month name and year-month of each clean order."""
     c = cleaning.clean_orders(_one(spark, src, "shop_orders"))
     return c.select("order_id", "order_year", "order_month", "order_month_name", "order_yearmonth")
 
 
 def clean_orders(spark: SparkSession, src: str) -> DataFrame:
+    """Orders with parsed timestamps and calendar columns, unusable purchase times dropped."""
     return cleaning.clean_orders(_one(spark, src, "shop_orders"))
 
 
 def valid_items(spark: SparkSession, src: str) -> DataFrame:
+    """Order items with a known freight and a known, positive price."""
     return cleaning.valid_items(_one(spark, src, "shop_order_items"))
 
 
 def item_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Revenue and freight share of each valid item."""
     c = cleaning.clean_order_items(_one(spark, src, "shop_order_items"))
     return c.select("order_id", "order_item_id", "item_revenue", "shipping_pct")
 
 
 def clean_order_items(spark: SparkSession, src: str) -> DataFrame:
+    """Valid items with revenue and freight share."""
     return cleaning.clean_order_items(_one(spark, src, "shop_order_items"))
 
 
 def valid_reviews(spark: SparkSession, src: str) -> DataFrame:
+    """Reviews scored 1 to 5."""
     return cleaning.valid_reviews(_one(spark, src, "shop_reviews"))
 
 
 def clean_reviews(spark: SparkSession, src: str) -> DataFrame:
+    """Valid reviews without the free-text message."""
     return cleaning.clean_reviews(_one(spark, src, "shop_reviews"))
 
 
 def drop_unused_columns(spark: SparkSession, src: str) -> DataFrame:
+    """Products without the name length, description length and photo count."""
     return cleaning.drop_unused_columns(_one(spark, src, "shop_products"))
 
 
 def join_translation(spark: SparkSession, src: str) -> DataFrame:
+    """Each product with its English category name, if any."""
     t = _inputs(spark, src, ("shop_products", "category_names"))
     j = cleaning.join_translation(t["shop_products"], t["category_names"])
     return j.select("product_id", "product_category_name", "product_category_name_english")
 
 
 def category_fallback(spark: SparkSession, src: str) -> DataFrame:
+    """Each product's category text before labelling: English, else local, else unknown."""
     t = _inputs(spark, src, ("shop_products", "category_names"))
     return cleaning.category_fallback(t["shop_products"], t["category_names"])
 
 
 def title_label(spark: SparkSession, src: str) -> DataFrame:
+    """Every category and payment name with its display label, trimmed and untrimmed."""
     t = _inputs(spark, src, ("category_names", "shop_products", "shop_payments"))
     return quality.label_preview(t["category_names"], t["shop_products"], t["shop_payments"])
 
 
 def clean_products(spark: SparkSession, src: str) -> DataFrame:
+    """Products with English names and display categories, unused columns dropped."""
     t = _inputs(spark, src, ("shop_products", "category_names"))
     return cleaning.clean_products(t["shop_products"], t["category_names"])
 
 
 def cleaning_drop_counts(spark: SparkSession, src: str) -> DataFrame:
+    """How many rows each cleaning rule removes."""
     t = _inputs(spark, src, ("shop_orders", "shop_order_items", "shop_reviews"))
     return quality.cleaning_drop_counts(t["shop_orders"], t["shop_order_items"], t["shop_reviews"])
 
@@ -184,25 +199,30 @@ def cleaning_drop_counts(spark: SparkSession, src: str) -> DataFrame:
 
 
 def delivery_durations(spark: SparkSession, src: str) -> DataFrame:
+    """Whole days from purchase to delivery and to the estimate, per clean order."""
     o = cleaning.clean_orders(_one(spark, src, "shop_orders"))
     return master.delivery_durations(o).select("order_id", "delivery_days", "estimated_days")
 
 
 def on_time_flag(spark: SparkSession, src: str) -> DataFrame:
+    """Whether each clean order arrived by its estimate."""
     o = cleaning.clean_orders(_one(spark, src, "shop_orders"))
     return master.on_time_flag(o).select("order_id", "on_time")
 
 
 def convert_currency(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """USD revenue and price of each valid item at ``rate``."""
     i = cleaning.clean_order_items(_one(spark, src, "shop_order_items"))
     return master.convert_currency(i, rate).select("order_id", "order_item_id", "item_revenue_usd", "price_usd")
 
 
 def payments_per_order(spark: SparkSession, src: str) -> DataFrame:
+    """First payment type, largest instalments and total paid, per order."""
     return rollups.payments_per_order(_one(spark, src, "shop_payments"))
 
 
 def reviews_per_order(spark: SparkSession, src: str) -> DataFrame:
+    """Mean valid review score per order."""
     return rollups.reviews_per_order(_one(spark, src, "shop_reviews"))
 
 
@@ -210,6 +230,7 @@ def reviews_per_order(spark: SparkSession, src: str) -> DataFrame:
 
 
 def join_items(spark: SparkSession, src: str) -> DataFrame:
+    """Clean orders fanned out to their clean items, item-less orders kept."""
     t = _inputs(spark, src, ("shop_orders", "shop_order_items"))
     o = cleaning.clean_orders(t["shop_orders"])
     i = cleaning.clean_order_items(t["shop_order_items"])
@@ -219,6 +240,7 @@ def join_items(spark: SparkSession, src: str) -> DataFrame:
 
 
 def join_products(spark: SparkSession, src: str) -> DataFrame:
+    """Order-item rows with the product's category and weight."""
     t = _inputs(spark, src, ("shop_orders", "shop_order_items", "shop_products", "category_names"))
     o = cleaning.clean_orders(t["shop_orders"])
     ip = master.items_with_products(
@@ -231,6 +253,7 @@ def join_products(spark: SparkSession, src: str) -> DataFrame:
 
 
 def join_customers(spark: SparkSession, src: str) -> DataFrame:
+    """Clean orders with the customer's city and state."""
     t = _inputs(spark, src, ("shop_orders", "shop_customers"))
     o = cleaning.clean_orders(t["shop_orders"])
     return master.orders_with_customers(o, t["shop_customers"]).select(
@@ -239,30 +262,36 @@ def join_customers(spark: SparkSession, src: str) -> DataFrame:
 
 
 def join_payments(spark: SparkSession, src: str) -> DataFrame:
+    """Clean orders with their payment rollup."""
     t = _inputs(spark, src, ("shop_orders", "shop_payments"))
     o = cleaning.clean_orders(t["shop_orders"]).select("order_id")
     return o.join(rollups.payments_per_order(t["shop_payments"]), "order_id", "left")
 
 
 def join_reviews(spark: SparkSession, src: str) -> DataFrame:
+    """Clean orders with their mean review score."""
     t = _inputs(spark, src, ("shop_orders", "shop_reviews"))
     o = cleaning.clean_orders(t["shop_orders"]).select("order_id")
     return o.join(rollups.reviews_per_order(t["shop_reviews"]), "order_id", "left")
 
 
 def analytics_master(spark: SparkSession, src: str) -> DataFrame:
+    """The wide fact table, built from the raw exports."""
     return build_master(spark, src)
 
 
 def fill_unknown_category(spark: SparkSession, src: str) -> DataFrame:
+    """Every master row's category, ``Unknown`` where none was found."""
     return materialized_master(spark, src).select("order_id", "order_item_id", "product_id", "category_en")
 
 
 def delivered_scope(spark: SparkSession, src: str) -> DataFrame:
+    """Master rows of orders whose status is exactly ``delivered``."""
     return reports.delivered_scope(materialized_master(spark, src))
 
 
 def filter_by_year(spark: SparkSession, src: str, year: int | None = None) -> DataFrame:
+    """Master rows of one purchase year, or all rows."""
     return reports.filter_by_year(materialized_master(spark, src), year)
 
 
@@ -270,86 +299,107 @@ def filter_by_year(spark: SparkSession, src: str, year: int | None = None) -> Da
 
 
 def kpi_summary(spark: SparkSession, src: str) -> DataFrame:
+    """Headline figures for delivered orders."""
     return reports.kpi_summary(materialized_master(spark, src))
 
 
 def kpi_summary_approx(spark: SparkSession, src: str) -> DataFrame:
+    """Headline figures with a sketch-estimated order count."""
     return reports.kpi_summary(materialized_master(spark, src), approx_lg_k=16)
 
 
 def monthly_revenue(spark: SparkSession, src: str) -> DataFrame:
+    """Delivered revenue and orders per purchase month."""
     return reports.monthly_revenue(materialized_master(spark, src))
 
 
 def monthly_orders_approx(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly delivered revenue with sketch-estimated order counts."""
     return reports.monthly_revenue(materialized_master(spark, src), approx_lg_k=16)
 
 
 def monthly_revenue_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
+    """Monthly delivered revenue for one year, or all years."""
     return reports.monthly_revenue(materialized_master(spark, src), year)
 
 
 def top_categories(spark: SparkSession, src: str, top_n: int | None = 15) -> DataFrame:
+    """Top categories by delivered revenue with a running Pareto share."""
     return reports.top_categories(materialized_master(spark, src), top_n)
 
 
 def pareto_share(spark: SparkSession, src: str) -> DataFrame:
+    """Running revenue share over every category, largest first."""
     return reports.pareto_share(materialized_master(spark, src))
 
 
 def category_slice(spark: SparkSession, src: str, n: int = 10) -> DataFrame:
+    """The dashboard slice: first ``n`` of the top twenty categories."""
     return reports.category_slice(materialized_master(spark, src), n)
 
 
 def pareto_cutoff_flags(spark: SparkSession, src: str) -> DataFrame:
+    """Top twenty categories flagged within the 80 percent Pareto line."""
     return reports.pareto_cutoff_flags(materialized_master(spark, src))
 
 
 def revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
+    """Delivered orders, revenue and rating per customer state."""
     return reports.revenue_by_state(materialized_master(spark, src))
 
 
 def top_states(spark: SparkSession, src: str) -> DataFrame:
+    """The fifteen states with the most delivered revenue."""
     return reports.top_states(materialized_master(spark, src))
 
 
 def payment_breakdown(spark: SparkSession, src: str) -> DataFrame:
+    """Delivered orders, revenue and mean payment per payment type."""
     return reports.payment_breakdown(materialized_master(spark, src))
 
 
 def payment_share(spark: SparkSession, src: str) -> DataFrame:
+    """Each payment type's share of delivered orders."""
     return reports.payment_share(materialized_master(spark, src))
 
 
 def delivery_performance(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly on-time rate and mean delivery days of delivered rows."""
     return reports.delivery_performance(materialized_master(spark, src))
 
 
 def delivery_performance_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
+    """Monthly delivery performance for one year, or all years."""
     return reports.delivery_performance(materialized_master(spark, src), year)
 
 
 def on_time_target_months(spark: SparkSession, src: str) -> DataFrame:
+    """Monthly delivery performance flagged against the 80 percent target."""
     return reports.on_time_target_months(materialized_master(spark, src))
 
 
 def review_distribution(spark: SparkSession, src: str) -> DataFrame:
+    """Histogram of review scores in whole stars, over every status."""
     return reports.review_distribution(materialized_master(spark, src))
 
 
 def late_vs_review(spark: SparkSession, src: str) -> DataFrame:
+    """Mean rating of on-time versus late rows, over every status."""
     return reports.late_vs_review(materialized_master(spark, src))
 
 
 def monthly_revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
+    """Delivered revenue and orders per month and customer state."""
     return reports.monthly_revenue_by_state(materialized_master(spark, src))
 
 
 def delivery_performance_by_state(spark: SparkSession, src: str) -> DataFrame:
+    """On-time rate and mean delivery days per customer state."""
     return reports.delivery_performance_by_state(materialized_master(spark, src))
 
 
 def review_by_delivery_delay(spark: SparkSession, src: str) -> DataFrame:
+    """Mean rating per band of delivery delay."""
     return reports.review_by_delivery_delay(materialized_master(spark, src))
 
 
@@ -357,57 +407,68 @@ def review_by_delivery_delay(spark: SparkSession, src: str) -> DataFrame:
 
 
 def extract_rates(spark: SparkSession, src: str) -> DataFrame:
+    """The rate read from each saved converter page, with its fallback flag."""
     return rates.extract_rates(_one(spark, src, "rate_pages"))
 
 
 def select_conversion_rate(spark: SparkSession, src: str, explicit: float | None = None) -> DataFrame:
+    """The one rate a run uses: explicit, else first parsable page, else 0.20."""
     return rates.select_conversion_rate(spark, rates.extract_rates(_one(spark, src, "rate_pages")), explicit)
 
 
 def save_rate(spark: SparkSession, src: str) -> DataFrame:
+    """Store the chosen rate as ``exchange_rates`` and read it back."""
     store = job_store(spark, "save_rate", src)
     return rates.save_rate(store, select_conversion_rate(spark, src))
 
 
 def ingest_run(spark: SparkSession, src: str) -> DataFrame:
+    """Store every raw export and the chosen rate; one status row per manifest table."""
     return etl.ingest(spark, src, job_store(spark, "ingest_run", src)).status
 
 
 def lookup_rate(spark: SparkSession, src: str) -> DataFrame:
+    """The stored rate after an ingest (0.20 when none parses)."""
     store = job_store(spark, "lookup_rate", src)
     etl.ingest(spark, src, store)
     return rates.lookup_rate(spark, store)
 
 
 def load_tables(spark: SparkSession, src: str) -> DataFrame:
+    """Whether each expected table is stored, and its row count, after an ingest."""
     store = job_store(spark, "load_tables", src)
     etl.ingest(spark, src, store)
     return etl.load_tables(spark, store)[1]
 
 
 def table_profile(spark: SparkSession, src: str) -> DataFrame:
+    """Row and column count of every stored raw table, after an ingest."""
     store = job_store(spark, "table_profile", src)
     etl.ingest(spark, src, store)
     return etl.table_profile(spark, store)
 
 
 def transform_run(spark: SparkSession, src: str) -> DataFrame:
+    """Ingest, then build, store and export the master from the stored tables."""
     store = job_store(spark, "transform_run", src)
     etl.ingest(spark, src, store)
     return etl.transform(spark, store)
 
 
 def etl_full_run(spark: SparkSession, src: str, explicit_rate: float | None = None) -> DataFrame:
+    """The whole batch job; returns the stored master."""
     return etl.full_run(spark, src, job_store(spark, "etl_full_run", src), explicit_rate)
 
 
 def csv_export(spark: SparkSession, src: str) -> DataFrame:
+    """The master exported as CSV and read back with its declared types."""
     store = job_store(spark, "csv_export", src)
     csv.csv_export(store, etl.EXPORT_TABLE, materialized_master(spark, src))
     return csv.read_export(store, etl.EXPORT_TABLE, MASTER_SCHEMA)
 
 
 def report_bundle(spark: SparkSession, src: str, year: int | None = None, slice_n: int = 10) -> DataFrame:
+    """The eight dashboard reports stored from one master; one row count per report."""
     store = job_store(spark, "report_bundle", src)
     reports_ = bundle.store_reports(store, bundle.report_bundle(materialized_master(spark, src), year, slice_n))
     return bundle.bundle_summary(reports_)
