@@ -55,15 +55,19 @@ def running_total(
     block_totals = tagged.groupBy("_blk").agg(F.sum(value).alias("_blk_sum"))
     offsets = block_totals.select(
         "_blk",
-        F.coalesce(
-            F.sum("_blk_sum").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast(block_totals.schema["_blk_sum"].dataType),
-        ).alias("_offset"),
+        F.sum("_blk_sum").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+    )
+    # Like SUM, NULL values are skipped and the result is NULL only while no
+    # non-NULL value has been seen (neither in earlier blocks nor so far in this one).
+    offset, so_far = F.col("_offset"), F.col("_local")
+    zero = F.lit(0).cast(block_totals.schema["_blk_sum"].dataType)
+    combined = F.when(offset.isNull() & so_far.isNull(), F.lit(None)).otherwise(
+        F.coalesce(offset, zero) + F.coalesce(so_far, zero)
     )
     return (
         tagged.withColumn("_local", local)
         .join(F.broadcast(offsets), "_blk")
-        .withColumn(out, F.col("_offset") + F.col("_local"))
+        .withColumn(out, combined)
         .drop("_blk", "_local", "_offset")
     )
 

@@ -31,7 +31,9 @@ from martlens.sources.store import TableStore
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# CSS class of the element holding the converted amount on the saved pages.
 RESULT_CLASS = "ccOutputRslt"
+# Key of the stored rate in exchange_rates.
 CURRENCY_PAIR = "BRL_USD"
 _PLAIN_DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
 _RAW_TEXT_TAGS = frozenset({"script", "style", "template"})
