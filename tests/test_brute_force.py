@@ -89,6 +89,7 @@ def test_floor_days_against_integer_division(spark):
         pairs.append((base, base + dt.timedelta(seconds=delta, microseconds=RNG.choice([0, 0, 1, 999999]))))
     df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
     got = [r[0] for r in df.select(floor_days_between(F.col("a"), F.col("b"))).collect()]
+
     def us(t):
         return (t - dt.datetime(1970, 1, 1)) // dt.timedelta(microseconds=1)
 
