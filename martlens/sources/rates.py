@@ -112,7 +112,8 @@ def parse_rate(html: str | None, css_class: str = RESULT_CLASS) -> float | None:
 
 @F.pandas_udf(T.DoubleType())
 def _page_rate(html: pd.Series) -> pd.Series:
-    return html.map(parse_rate).astype("float64")
+    # Nullable floats: a page without a rate is a missing value, not NaN.
+    return pd.Series([parse_rate(h) for h in html], index=html.index, dtype="Float64")
 
 
 def extract_rates(pages: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:

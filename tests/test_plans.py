@@ -166,3 +166,38 @@ def test_materialized_master_is_reused_until_inputs_change(spark, tmp_path):
         assert changed.filter("order_id = 'o7'").count() == 1
     finally:
         spark.conf.unset("spark.martlens.namespace")
+
+
+def test_file_order_survives_multi_file_ingest(spark, tmp_path):
+    """First payment type per order, in file-path then row order, across several
+    source files of different sizes, checked against a plain-Python pass."""
+    import random
+
+    from martlens.schemas import RAW_SCHEMAS
+
+    rng = random.Random(7)
+    src = tmp_path / "src"
+    folder = src / "shop_payments.parquet"
+    files = []
+    for i, n in enumerate([30, 900, 5]):  # path order differs from size order
+        rows = [(f"o{rng.randint(0, 40)}", j, rng.choice([None, "boleto", "voucher", "credit_card"]),
+                 1, 1.0) for j in range(n)]
+        files.append(rows)
+        pdf = spark.createDataFrame(rows, RAW_SCHEMAS["shop_payments"]).coalesce(1).toPandas()
+        folder.mkdir(parents=True, exist_ok=True)
+        pdf.to_parquet(folder / f"part-{i:05d}.parquet", index=False)
+    store = TableStore(spark, str(tmp_path / "store"))
+    golden_rows = {k: v for k, v in golden.TABLES.items() if k in ("shop_orders", "shop_order_items")}
+    golden.write_tables(spark, str(src), golden_rows)
+    etl.ingest(spark, str(src), store)
+    tables, _ = etl.open_tables(spark, store)
+    from martlens.operators.rollups import payments_per_order
+
+    got = {r.order_id: r.payment_type for r in payments_per_order(tables["shop_payments"]).collect()}
+    expected = {}
+    for rows in files:
+        for order_id, _, ptype, _, _ in rows:
+            expected.setdefault(order_id, None)
+            if expected[order_id] is None and ptype is not None:
+                expected[order_id] = ptype
+    assert got == expected
