@@ -51,10 +51,12 @@ def _inputs(spark: SparkSession, src: str, names: tuple[str, ...] = _MASTER_INPU
 
 
 def _code_fingerprint() -> str:
-    """Hash of the modules that define the master's rows."""
+    """Hash of the package's source, so a stored master is never reused by a
+    library version that would build it differently."""
     root = pathlib.Path(__file__).parent
     h = hashlib.sha256()
-    for f in sorted([*root.glob("functions/*.py"), *root.glob("operators/*.py"), root / "schemas.py"]):
+    for f in sorted(root.rglob("*.py")):
+        h.update(str(f.relative_to(root)).encode())
         h.update(f.read_bytes())
     return h.hexdigest()[:16]
 
