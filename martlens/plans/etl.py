@@ -131,15 +131,23 @@ def ingest(
                 typed = _in_file_order(typed)
             store.write(name, typed, run_key=key)
         stored = store.read(name)
+        if name == RATE_PAGES:
+            choose_rate(stored)
         return (name, True, stored.count(), len(stored.columns))
 
+    def choose_rate(pages: DataFrame | None) -> None:
+        if not store.has_run("exchange_rates", key):
+            page_rates = extract_rates(pages) if pages is not None else None
+            save_rate(store, select_conversion_rate(spark, page_rates, explicit_rate), run_key=key)
+
     # Independent tables: several small jobs in flight keep the cluster busy.
+    # The rate is chosen as soon as the pages are stored, alongside the rest.
+    order = (RATE_PAGES,) + tuple(n for n in STORED_INPUTS if n != RATE_PAGES)
     with ThreadPoolExecutor(max_workers=INGEST_THREADS) as pool:
-        status = list(pool.map(load, STORED_INPUTS))
-    pages = store.read(RATE_PAGES) if store.exists(RATE_PAGES) else None
-    chosen = select_conversion_rate(spark, extract_rates(pages) if pages is not None else None, explicit_rate)
-    if not store.has_run("exchange_rates", key):
-        save_rate(store, chosen, run_key=key)
+        by_name = dict(zip(order, pool.map(load, order)))
+    status = [by_name[n] for n in STORED_INPUTS]
+    # No pages in this run: an earlier stored copy, else the fallback rate.
+    choose_rate(store.read(RATE_PAGES) if store.exists(RATE_PAGES) else None)
     report = spark.createDataFrame(
         [s for s in status if s[0] in MANIFEST],
         "table_name string, loaded boolean, row_count bigint, column_count bigint",
