@@ -62,7 +62,7 @@ def _code_fingerprint() -> str:
 
 
 _CODE = _code_fingerprint()
-_STORES: dict[tuple[int, str], TableStore] = {}
+_STORES: dict[tuple[str, str], TableStore] = {}
 
 
 def job_store(spark: SparkSession, job: str, src: str) -> TableStore:
@@ -70,7 +70,7 @@ def job_store(spark: SparkSession, job: str, src: str) -> TableStore:
     checkpoint folder. Reruns for the same folder reuse it."""
     digest = hashlib.sha256(src.encode()).hexdigest()[:12]
     root = store_root(spark, f"martlens/{job}/{digest}")
-    key = (id(spark), root)
+    key = (spark.sparkContext.applicationId, root)
     if key not in _STORES:
         _STORES[key] = TableStore(spark, root)
     return _STORES[key]
