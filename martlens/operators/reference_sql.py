@@ -410,3 +410,46 @@ FROM (SELECT review_score,
       FROM analytics_master WHERE review_score IS NOT NULL)
 GROUP BY delay_band, band_order ORDER BY band_order
 """
+
+
+_STORED = (
+    "shop_orders", "shop_order_items", "shop_customers", "shop_products", "shop_sellers",
+    "shop_payments", "shop_reviews", "category_names", "rate_pages",
+)
+
+
+def _profile_rows(names: tuple[str, ...], select: str) -> str:
+    return "\nUNION ALL ".join(
+        select.format(
+            name=n,
+            rows=f"(SELECT count(*) FROM {n})::BIGINT",
+            cols=f"(SELECT count(*) FROM information_schema.columns WHERE table_name = '{n}')::BIGINT",
+        )
+        for n in names
+    )
+
+
+TABLE_PROFILE_SQL = _profile_rows(_STORED, "SELECT '{name}' AS table_name, {rows} AS row_count, {cols} AS column_count")
+
+LOAD_TABLES_SQL = _profile_rows(_STORED, "SELECT '{name}' AS table_name, true AS present, {rows} AS row_count")
+
+INGEST_RUN_SQL = _profile_rows(
+    _STORED[:-1],
+    "SELECT '{name}' AS table_name, true AS loaded, {rows} AS row_count, {cols} AS column_count",
+)
+
+
+def _count(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS report, (SELECT count(*) FROM ({sql}))::BIGINT AS row_count"
+
+
+REPORT_BUNDLE_SQL = "\nUNION ALL ".join([
+    _count("kpi_summary", KPI_SUMMARY_SQL),
+    _count("monthly_revenue", MONTHLY_REVENUE_SQL),
+    _count("top_categories", CATEGORY_SLICE_SQL),
+    _count("revenue_by_state", REVENUE_BY_STATE_SQL),
+    _count("payment_breakdown", PAYMENT_BREAKDOWN_SQL),
+    _count("delivery_performance", DELIVERY_PERFORMANCE_SQL),
+    _count("review_distribution", REVIEW_DISTRIBUTION_SQL),
+    _count("late_vs_review", LATE_VS_REVIEW_SQL),
+])
