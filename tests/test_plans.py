@@ -201,3 +201,17 @@ def test_file_order_survives_multi_file_ingest(spark, tmp_path):
             if expected[order_id] is None and ptype is not None:
                 expected[order_id] = ptype
     assert got == expected
+
+
+def test_ingest_stores_raw_tables_unchanged_and_in_order(spark, sf001, tmp_path):
+    store = TableStore(spark, str(tmp_path / "store"))
+    etl.ingest(spark, sf001, store)
+    for name in ("shop_orders", "shop_reviews", "shop_products"):
+        raw = spark.read.parquet(os.path.join(sf001, f"{name}.parquet"))
+        assert not diff(rows_of_spark(store.read(name)), rows_of_spark(raw)), name
+    raw = spark.read.parquet(os.path.join(sf001, "shop_payments.parquet"))
+    stored = store.read("shop_payments").select(
+        "*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i")
+    )
+    in_file_order = [tuple(r)[:5] for r in stored.orderBy("_f", "_i").collect()]
+    assert in_file_order == [tuple(r) for r in raw.collect()]
