@@ -213,5 +213,5 @@ def test_ingest_stores_raw_tables_unchanged_and_in_order(spark, sf001, tmp_path)
     stored = store.read("shop_payments").select(
         "*", F.col("_metadata.file_path").alias("_f"), F.col("_metadata.row_index").alias("_i")
     )
-    in_file_order = [tuple(r)[:5] for r in stored.orderBy("_f", "_i").collect()]
-    assert in_file_order == [tuple(r) for r in raw.collect()]
+    in_file_order = rows_of_spark(stored.orderBy("_f", "_i").select(*raw.columns))
+    assert in_file_order == rows_of_spark(raw)
