@@ -137,11 +137,8 @@ def top_categories(master: DataFrame, top_n: int | None = 15) -> DataFrame:
             "_tot", F.sum("_rev_cents").over(Window.partitionBy())
         )
     else:
-        shared = with_grand_total(
-            running_total(rolled, "_rev_cents", "_rev_cents", [F.col("category").asc()], "_run"),
-            "_rev_cents",
-            "_tot",
-        )
+        shared = running_total(rolled, "_rev_cents", "_rev_cents", [F.col("category").asc()], "_run",
+                               total_out="_tot")
     return (
         shared.withColumn("revenue_usd", F.col("_rev_cents").cast("double") / F.lit(100.0))
         .withColumn("cumulative_pct", _share("_run", "_tot"))

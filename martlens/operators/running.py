@@ -26,13 +26,15 @@ def running_total(
     out: str,
     blocks: int = DEFAULT_BLOCKS,
     descending: bool = True,
+    total_out: str | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one,
     in order of ``lead`` (descending by default) then ``tie_breaks``; rows are
     counted one at a time, so ties accumulate in tie-break order.
 
     ``value`` should be an exact type (integer or decimal) so the sum does not
-    depend on how rows are split."""
+    depend on how rows are split. With ``total_out`` the sum over all rows is
+    added too, taken from the block totals at no extra pass."""
     fractions = [i / blocks for i in range(1, blocks)]
     bounds = df.agg(
         F.percentile_approx(F.col(lead), F.array(*[F.lit(f) for f in fractions]), 10_000)
@@ -56,6 +58,8 @@ def running_total(
     offsets = block_totals.select(
         "_blk",
         F.sum("_blk_sum").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
+        # At most blocks + 1 rows: a window over all of them is bounded.
+        F.sum("_blk_sum").over(Window.partitionBy()).alias("_total"),
     )
     # Like SUM, NULL values are skipped and the result is NULL only while no
     # non-NULL value has been seen (neither in earlier blocks nor so far in this one).
@@ -68,7 +72,8 @@ def running_total(
         tagged.withColumn("_local", local)
         .join(F.broadcast(offsets), "_blk")
         .withColumn(out, combined)
-        .drop("_blk", "_local", "_offset")
+        .withColumnRenamed("_total", total_out or "_total")
+        .drop("_blk", "_local", "_offset", *([] if total_out else ["_total"]))
     )
 
 

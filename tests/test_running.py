@@ -25,3 +25,12 @@ def test_running_total_ascending_and_grand_total(spark):
     got = {r.key: r.run for r in running_total(df, "v", "v", [F.col("key").asc()], "run", 4, False).collect()}
     assert got == {"b": 1, "c": 2, "a": 5, "d": 10}
     assert {r.key: r.tot for r in with_grand_total(df, "v", "tot").collect()} == {k: 10 for k in "abcd"}
+
+
+def test_running_total_reports_the_grand_total(spark):
+    df = spark.range(3000).select(F.col("id").alias("key"), ((F.col("id") * 37) % 101).alias("v"))
+    got = running_total(df, "v", "v", [F.col("key").asc()], "run", blocks=8, total_out="tot")
+    total = df.agg(F.sum("v")).first()[0]
+    rows = got.collect()
+    assert {r.tot for r in rows} == {total}
+    assert max(r.run for r in rows) == total
