@@ -215,3 +215,15 @@ def test_ingest_stores_raw_tables_unchanged_and_in_order(spark, sf001, tmp_path)
     )
     in_file_order = rows_of_spark(stored.orderBy("_f", "_i").select(*raw.columns))
     assert in_file_order == rows_of_spark(raw)
+
+
+def test_full_run_on_real_tables_uses_the_page_rate(spark, sf001, tmp_path):
+    from martlens.sources import rates
+
+    chosen = jobs.select_conversion_rate(spark, sf001).first()
+    assert chosen.used_fallback is False and chosen.page_id is not None
+    store = TableStore(spark, str(tmp_path / "store"))
+    master = etl.full_run(spark, sf001, store)
+    assert rates.rate_value(rates.lookup_rate(spark, store)) == chosen.rate
+    expected = rows_of_spark(jobs.build_master(spark, sf001, chosen.rate))
+    assert not diff(rows_of_spark(master), expected)
