@@ -227,3 +227,28 @@ def test_full_run_on_real_tables_uses_the_page_rate(spark, sf001, tmp_path):
     assert rates.rate_value(rates.lookup_rate(spark, store)) == chosen.rate
     expected = rows_of_spark(jobs.build_master(spark, sf001, chosen.rate))
     assert not diff(rows_of_spark(master), expected)
+
+
+def test_full_run_from_csv_exports(spark, tmp_path):
+    """Raw exports given as headed CSV files give the same master as Parquet."""
+    from martlens.schemas import RAW_SCHEMAS
+    from martlens.sources.store import CSV_WRITE_OPTIONS
+
+    src = tmp_path / "csv_src"
+    for name, rows in golden.TABLES.items():
+        df = spark.createDataFrame(rows, RAW_SCHEMAS[name]).coalesce(1)
+        df.write.options(**CSV_WRITE_OPTIONS).csv(str(src / f"{name}.csv"))
+    store = TableStore(spark, str(tmp_path / "store"))
+    master = etl.full_run(spark, str(src), store, explicit_rate=0.25)
+    parquet_src = golden.write_tables(spark, str(tmp_path / "pq_src"))
+    assert not diff(rows_of_spark(master), rows_of_spark(jobs.build_master(spark, parquet_src, 0.25)))
+
+
+def test_csv_scan_without_multiline_splits(spark, tmp_path):
+    from martlens.sources.csv import csv_scan
+
+    path = tmp_path / "flat.csv"
+    path.write_text("a,b\n" + "".join(f"{i},x{i}\n" for i in range(1000)))
+    df = csv_scan(spark, str(path), multi_line=False)
+    assert dict(df.dtypes) == {"a": "bigint", "b": "string"}
+    assert df.count() == 1000 and df.agg(F.sum("a")).first()[0] == sum(range(1000))
