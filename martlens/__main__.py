@@ -18,7 +18,9 @@ from martlens.sources.store import TableStore, store_root
 
 
 def main(argv: list[str] | None = None) -> None:
-    p = argparse.ArgumentParser(prog="martlens")
+    p = argparse.ArgumentParser(
+        prog="martlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     p.add_argument("command", choices=["etl", "ingest", "transform", "reports", "profile"])
     p.add_argument("--source", help="folder holding the raw exports (shop_orders.parquet, ...)")
     p.add_argument("--store", help="shared folder for stored tables (default: under spark.checkpoint.dir)")
