@@ -18,7 +18,6 @@ builds the master gives a new key and a fresh build.
 from __future__ import annotations
 
 import hashlib
-import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,18 +49,6 @@ def _inputs(spark: SparkSession, src: str, names: tuple[str, ...] = _MASTER_INPU
     return read_inputs(spark, src, names, REQUIRED_TABLES)
 
 
-def _code_fingerprint() -> str:
-    """Hash of the package's source, so a stored master is never reused by a
-    library version that would build it differently."""
-    root = pathlib.Path(__file__).parent
-    h = hashlib.sha256()
-    for f in sorted(root.rglob("*.py")):
-        h.update(str(f.relative_to(root)).encode())
-        h.update(f.read_bytes())
-    return h.hexdigest()[:16]
-
-
-_CODE = _code_fingerprint()
 _STORES: dict[tuple[str, str], TableStore] = {}
 
 
@@ -85,7 +72,7 @@ def materialized_master(spark: SparkSession, src: str, rate: float = DEFAULT_RAT
     names = {f for n in _MASTER_INPUTS for f in (n, f"{n}.parquet", f"{n}.csv")}
     listing = [entry for entry in listing if entry[0].split("/", 1)[0] in names]
     store = job_store(spark, "master", src)
-    key = etl.run_key_for(listing, rate=rate, code=_CODE)
+    key = etl.run_key_for(listing, rate=rate, build=master.MASTER_BUILD)
     version = store.version_for(etl.MASTER_TABLE, key)
     if version is None:
         version = store.write(
@@ -282,127 +269,127 @@ def analytics_master(spark: SparkSession, src: str) -> DataFrame:
     return build_master(spark, src)
 
 
-def fill_unknown_category(spark: SparkSession, src: str) -> DataFrame:
+def fill_unknown_category(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Every master row's category, ``Unknown`` where none was found."""
-    return materialized_master(spark, src).select("order_id", "order_item_id", "product_id", "category_en")
+    return materialized_master(spark, src, rate).select("order_id", "order_item_id", "product_id", "category_en")
 
 
-def delivered_scope(spark: SparkSession, src: str) -> DataFrame:
+def delivered_scope(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Master rows of orders whose status is exactly ``delivered``."""
-    return reports.delivered_scope(materialized_master(spark, src))
+    return reports.delivered_scope(materialized_master(spark, src, rate))
 
 
-def filter_by_year(spark: SparkSession, src: str, year: int | None = None) -> DataFrame:
+def filter_by_year(spark: SparkSession, src: str, year: int | None = None, rate: float = DEFAULT_RATE) -> DataFrame:
     """Master rows of one purchase year, or all rows."""
-    return reports.filter_by_year(materialized_master(spark, src), year)
+    return reports.filter_by_year(materialized_master(spark, src, rate), year)
 
 
 # -- reports --------------------------------------------------------------------
 
 
-def kpi_summary(spark: SparkSession, src: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Headline figures for delivered orders."""
-    return reports.kpi_summary(materialized_master(spark, src))
+    return reports.kpi_summary(materialized_master(spark, src, rate))
 
 
-def kpi_summary_approx(spark: SparkSession, src: str) -> DataFrame:
+def kpi_summary_approx(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Headline figures with a sketch-estimated order count."""
-    return reports.kpi_summary(materialized_master(spark, src), approx_lg_k=16)
+    return reports.kpi_summary(materialized_master(spark, src, rate), approx_lg_k=16)
 
 
-def monthly_revenue(spark: SparkSession, src: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Delivered revenue and orders per purchase month."""
-    return reports.monthly_revenue(materialized_master(spark, src))
+    return reports.monthly_revenue(materialized_master(spark, src, rate))
 
 
-def monthly_orders_approx(spark: SparkSession, src: str) -> DataFrame:
+def monthly_orders_approx(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Monthly delivered revenue with sketch-estimated order counts."""
-    return reports.monthly_revenue(materialized_master(spark, src), approx_lg_k=16)
+    return reports.monthly_revenue(materialized_master(spark, src, rate), approx_lg_k=16)
 
 
-def monthly_revenue_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
+def monthly_revenue_for_year(spark: SparkSession, src: str, year: int | None = 2017, rate: float = DEFAULT_RATE) -> DataFrame:
     """Monthly delivered revenue for one year, or all years."""
-    return reports.monthly_revenue(materialized_master(spark, src), year)
+    return reports.monthly_revenue(materialized_master(spark, src, rate), year)
 
 
-def top_categories(spark: SparkSession, src: str, top_n: int | None = 15) -> DataFrame:
+def top_categories(spark: SparkSession, src: str, top_n: int | None = 15, rate: float = DEFAULT_RATE) -> DataFrame:
     """Top categories by delivered revenue with a running Pareto share."""
-    return reports.top_categories(materialized_master(spark, src), top_n)
+    return reports.top_categories(materialized_master(spark, src, rate), top_n)
 
 
-def pareto_share(spark: SparkSession, src: str) -> DataFrame:
+def pareto_share(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Running revenue share over every category, largest first."""
-    return reports.pareto_share(materialized_master(spark, src))
+    return reports.pareto_share(materialized_master(spark, src, rate))
 
 
-def category_slice(spark: SparkSession, src: str, n: int = 10) -> DataFrame:
+def category_slice(spark: SparkSession, src: str, n: int = 10, rate: float = DEFAULT_RATE) -> DataFrame:
     """The dashboard slice: first ``n`` of the top twenty categories."""
-    return reports.category_slice(materialized_master(spark, src), n)
+    return reports.category_slice(materialized_master(spark, src, rate), n)
 
 
-def pareto_cutoff_flags(spark: SparkSession, src: str) -> DataFrame:
+def pareto_cutoff_flags(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Top twenty categories flagged within the 80 percent Pareto line."""
-    return reports.pareto_cutoff_flags(materialized_master(spark, src))
+    return reports.pareto_cutoff_flags(materialized_master(spark, src, rate))
 
 
-def revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
+def revenue_by_state(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Delivered orders, revenue and rating per customer state."""
-    return reports.revenue_by_state(materialized_master(spark, src))
+    return reports.revenue_by_state(materialized_master(spark, src, rate))
 
 
-def top_states(spark: SparkSession, src: str) -> DataFrame:
+def top_states(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """The fifteen states with the most delivered revenue."""
-    return reports.top_states(materialized_master(spark, src))
+    return reports.top_states(materialized_master(spark, src, rate))
 
 
-def payment_breakdown(spark: SparkSession, src: str) -> DataFrame:
+def payment_breakdown(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Delivered orders, revenue and mean payment per payment type."""
-    return reports.payment_breakdown(materialized_master(spark, src))
+    return reports.payment_breakdown(materialized_master(spark, src, rate))
 
 
-def payment_share(spark: SparkSession, src: str) -> DataFrame:
+def payment_share(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Each payment type's share of delivered orders."""
-    return reports.payment_share(materialized_master(spark, src))
+    return reports.payment_share(materialized_master(spark, src, rate))
 
 
-def delivery_performance(spark: SparkSession, src: str) -> DataFrame:
+def delivery_performance(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Monthly on-time rate and mean delivery days of delivered rows."""
-    return reports.delivery_performance(materialized_master(spark, src))
+    return reports.delivery_performance(materialized_master(spark, src, rate))
 
 
-def delivery_performance_for_year(spark: SparkSession, src: str, year: int | None = 2017) -> DataFrame:
+def delivery_performance_for_year(spark: SparkSession, src: str, year: int | None = 2017, rate: float = DEFAULT_RATE) -> DataFrame:
     """Monthly delivery performance for one year, or all years."""
-    return reports.delivery_performance(materialized_master(spark, src), year)
+    return reports.delivery_performance(materialized_master(spark, src, rate), year)
 
 
-def on_time_target_months(spark: SparkSession, src: str) -> DataFrame:
+def on_time_target_months(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Monthly delivery performance flagged against the 80 percent target."""
-    return reports.on_time_target_months(materialized_master(spark, src))
+    return reports.on_time_target_months(materialized_master(spark, src, rate))
 
 
-def review_distribution(spark: SparkSession, src: str) -> DataFrame:
+def review_distribution(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Histogram of review scores in whole stars, over every status."""
-    return reports.review_distribution(materialized_master(spark, src))
+    return reports.review_distribution(materialized_master(spark, src, rate))
 
 
-def late_vs_review(spark: SparkSession, src: str) -> DataFrame:
+def late_vs_review(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Mean rating of on-time versus late rows, over every status."""
-    return reports.late_vs_review(materialized_master(spark, src))
+    return reports.late_vs_review(materialized_master(spark, src, rate))
 
 
-def monthly_revenue_by_state(spark: SparkSession, src: str) -> DataFrame:
+def monthly_revenue_by_state(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Delivered revenue and orders per month and customer state."""
-    return reports.monthly_revenue_by_state(materialized_master(spark, src))
+    return reports.monthly_revenue_by_state(materialized_master(spark, src, rate))
 
 
-def delivery_performance_by_state(spark: SparkSession, src: str) -> DataFrame:
+def delivery_performance_by_state(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """On-time rate and mean delivery days per customer state."""
-    return reports.delivery_performance_by_state(materialized_master(spark, src))
+    return reports.delivery_performance_by_state(materialized_master(spark, src, rate))
 
 
-def review_by_delivery_delay(spark: SparkSession, src: str) -> DataFrame:
+def review_by_delivery_delay(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Mean rating per band of delivery delay."""
-    return reports.review_by_delivery_delay(materialized_master(spark, src))
+    return reports.review_by_delivery_delay(materialized_master(spark, src, rate))
 
 
 # -- rates, storage and batch runs ----------------------------------------------
@@ -426,7 +413,7 @@ def save_rate(spark: SparkSession, src: str) -> DataFrame:
 
 def ingest_run(spark: SparkSession, src: str) -> DataFrame:
     """Store every raw export and the chosen rate; one status row per manifest table."""
-    return etl.ingest(spark, src, job_store(spark, "ingest_run", src)).status
+    return etl.ingest(spark, src, job_store(spark, "raw", src)).status
 
 
 def lookup_rate(spark: SparkSession, src: str) -> DataFrame:
@@ -438,39 +425,39 @@ def lookup_rate(spark: SparkSession, src: str) -> DataFrame:
 
 def load_tables(spark: SparkSession, src: str) -> DataFrame:
     """Whether each expected table is stored, and its row count, after an ingest."""
-    store = job_store(spark, "load_tables", src)
+    store = job_store(spark, "raw", src)
     etl.ingest(spark, src, store)
     return etl.load_tables(spark, store)[1]
 
 
 def table_profile(spark: SparkSession, src: str) -> DataFrame:
     """Row and column count of every stored raw table, after an ingest."""
-    store = job_store(spark, "table_profile", src)
+    store = job_store(spark, "raw", src)
     etl.ingest(spark, src, store)
     return etl.table_profile(spark, store)
 
 
 def transform_run(spark: SparkSession, src: str) -> DataFrame:
     """Ingest, then build, store and export the master from the stored tables."""
-    store = job_store(spark, "transform_run", src)
+    store = job_store(spark, "raw", src)
     etl.ingest(spark, src, store)
     return etl.transform(spark, store)
 
 
 def etl_full_run(spark: SparkSession, src: str, explicit_rate: float | None = None) -> DataFrame:
     """The whole batch job; returns the stored master."""
-    return etl.full_run(spark, src, job_store(spark, "etl_full_run", src), explicit_rate)
+    return etl.full_run(spark, src, job_store(spark, "raw", src), explicit_rate)
 
 
-def csv_export(spark: SparkSession, src: str) -> DataFrame:
+def csv_export(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """The master exported as CSV and read back with its declared types."""
     store = job_store(spark, "csv_export", src)
-    csv.csv_export(store, etl.EXPORT_TABLE, materialized_master(spark, src))
+    csv.csv_export(store, etl.EXPORT_TABLE, materialized_master(spark, src, rate))
     return csv.read_export(store, etl.EXPORT_TABLE, MASTER_SCHEMA)
 
 
-def report_bundle(spark: SparkSession, src: str, year: int | None = None, slice_n: int = 10) -> DataFrame:
+def report_bundle(spark: SparkSession, src: str, year: int | None = None, slice_n: int = 10, rate: float = DEFAULT_RATE) -> DataFrame:
     """The eight dashboard reports stored from one master; one row count per report."""
     store = job_store(spark, "report_bundle", src)
-    reports_ = bundle.store_reports(store, bundle.report_bundle(materialized_master(spark, src), year, slice_n))
+    reports_ = bundle.store_reports(store, bundle.report_bundle(materialized_master(spark, src, rate), year, slice_n))
     return bundle.bundle_summary(reports_)

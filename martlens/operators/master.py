@@ -20,7 +20,6 @@ semantics (left joins on independent keys commute):
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +29,9 @@ from martlens.operators.cleaning import clean_order_items, clean_orders, clean_p
 from martlens.operators.rollups import payments_per_order, reviews_per_order
 from martlens.schemas import MASTER_COLUMNS
 
+#: Part of every stored master's key. Raise it with each change to the rows that the master holds.
+MASTER_BUILD = 2
+
 
 def delivery_durations(df: DataFrame) -> DataFrame:
     """Floored whole days from purchase to delivery and to the estimate (may be negative)."""
@@ -91,33 +93,6 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return joined.drop("_c_id")
 
 
-# An order with more item rows than this is split across tasks.
-HOT_ORDER_ROWS = 1_000_000
-# Expected sampled rows of an order exactly at the threshold.
-_SAMPLED_PER_HOT = 100
-
-
-def hot_orders(items: DataFrame, hot_rows: int = HOT_ORDER_ROWS, seed: int = 17) -> dict[str, int]:
-    """Orders estimated from a sample to have more than ``hot_rows`` item rows,
-    with the number of salt buckets to spread each over (about rows / ``hot_rows``).
-
-    This runs one small job that reads only ``order_id``. The answer is bounded:
-    a key needs half the expected sample of a threshold key to qualify, so there
-    are at most (sampled rows / 50) of them; a missed key is at most moderately
-    large and is joined normally."""
-    fraction = min(1.0, _SAMPLED_PER_HOT / hot_rows)
-    cutoff = _SAMPLED_PER_HOT // 2 if fraction < 1.0 else hot_rows
-    sampled = items.select("order_id").sample(fraction=fraction, seed=seed) if fraction < 1.0 else items
-    rows = (
-        sampled.filter(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("_seen"))
-        .filter(F.col("_seen") > F.lit(cutoff))
-        .collect()
-    )
-    return {r["order_id"]: max(2, math.ceil(r["_seen"] / (fraction * hot_rows))) for r in rows}
-
-
 def _per_order(orders: DataFrame, customers: DataFrame, payment_rollup: DataFrame,
                review_rollup: DataFrame) -> DataFrame:
     return (
@@ -127,34 +102,6 @@ def _per_order(orders: DataFrame, customers: DataFrame, payment_rollup: DataFram
     )
 
 
-def _spread_hot(
-    all_orders: DataFrame, items: DataFrame, customers: DataFrame, payment_rollup: DataFrame,
-    review_rollup: DataFrame, buckets: dict[str, int],
-) -> DataFrame:
-    """Master rows of the hot orders: every order row repeated once per salt
-    bucket, every item row given one bucket, joined on (order_id, bucket).
-    Hot orders have items by construction, so the inner join loses nothing."""
-    ids = list(buckets)
-    is_hot = F.col("order_id").isin(ids)
-    orders = all_orders.filter(is_hot)
-    wanted = F.broadcast(orders.select(F.col("customer_id").alias("_k")).distinct())
-    few_customers = customers.join(wanted, customers["customer_id"].eqNullSafe(wanted["_k"]), "left_semi")
-    per_order = _per_order(orders, few_customers, payment_rollup.filter(is_hot), review_rollup.filter(is_hot))
-    table = F.broadcast(
-        orders.sparkSession.createDataFrame(list(buckets.items()), "order_id string, _buckets int")
-    )
-    repeated = per_order.join(table, "order_id").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
-    )
-    # The salt is a hash of the row's own values, so a recomputed task (after a
-    # lost executor) assigns every row to the same bucket again.
-    hot_items = items.filter(is_hot)
-    salted = hot_items.join(table, "order_id").withColumn(
-        "_salt", F.pmod(F.xxhash64(*[F.col(c) for c in hot_items.columns]), F.col("_buckets")).cast("int")
-    )
-    return repeated.drop("_buckets").join(salted.drop("_buckets"), ["order_id", "_salt"]).drop("_salt")
-
-
 def assemble_master(
     orders: DataFrame,
     items: DataFrame,
@@ -163,20 +110,10 @@ def assemble_master(
     payment_rollup: DataFrame,
     review_rollup: DataFrame,
     rate: float | Column,
-    hot_rows: int = HOT_ORDER_ROWS,
 ) -> DataFrame:
     """Join already-cleaned inputs into the master and derive its feature columns."""
     items_p = items_with_products(items, products)
-    buckets = hot_orders(items, hot_rows)
-    if not buckets:
-        m = _per_order(orders, customers, payment_rollup, review_rollup).join(items_p, "order_id", "left")
-    else:
-        cold = F.coalesce(~F.col("order_id").isin(list(buckets)), F.lit(True))
-        m = (
-            _per_order(orders.filter(cold), customers, payment_rollup.filter(cold), review_rollup.filter(cold))
-            .join(items_p.filter(cold), "order_id", "left")
-            .unionByName(_spread_hot(orders, items_p, customers, payment_rollup, review_rollup, buckets))
-        )
+    m = _per_order(orders, customers, payment_rollup, review_rollup).join(items_p, "order_id", "left")
     m = fill_unknown_category(convert_currency(on_time_flag(delivery_durations(m)), rate))
     return m.select(*MASTER_COLUMNS)
 
@@ -190,7 +127,6 @@ def analytics_master(
     payments: DataFrame,
     reviews: DataFrame,
     rate: float | Column = 0.20,
-    hot_rows: int = HOT_ORDER_ROWS,
 ) -> DataFrame:
     """Build the master from raw tables. ``payments`` must carry file order
     (see ``rollups.with_file_order``)."""
@@ -202,5 +138,4 @@ def analytics_master(
         payments_per_order(payments),
         reviews_per_order(reviews),
         rate,
-        hot_rows,
     )

@@ -244,7 +244,6 @@ _DELIVERED = "order_status = 'delivered'"
 
 FILL_UNKNOWN_CATEGORY_SQL = _M + "SELECT order_id, order_item_id, product_id, category_en FROM analytics_master"
 DELIVERED_SCOPE_SQL = _M + f"SELECT * FROM analytics_master WHERE {_DELIVERED}"
-MASTER_FOR_YEAR_SQL = _M + f"SELECT * FROM analytics_master WHERE order_year = {YEAR}"
 
 KPI_SUMMARY_SQL = _M + f"""
 SELECT count(DISTINCT order_id)::BIGINT AS total_orders,

@@ -111,7 +111,8 @@ def _category_rollup(master: DataFrame) -> DataFrame:
 
 
 def _share(running: str, total: str) -> F.Column:
-    ratio = F.col(running).cast("double") / F.col(total).cast("double") * F.lit(100.0)
+    # Without any revenue there are no shares.
+    ratio = F.try_divide(F.col(running).cast("double"), F.col(total).cast("double")) * F.lit(100.0)
     return row_round(ratio, 1)
 
 
@@ -337,14 +338,14 @@ def review_by_delivery_delay(master: DataFrame) -> DataFrame:
     """Mean review score (2 places) and row count per band of delivery delay,
     over every status like ``late_vs_review``: ``on time`` (band 0), days late
     counted up to whole days (one hour late is one day late) in the bands of
-    ``DELAY_BANDS``, and ``not delivered`` (band 4) when the delivery or the
-    estimate is missing. Shows how much each extra day of delay costs in rating."""
+    ``DELAY_BANDS``, ``not delivered`` (band 4) without a delivery, and ``no estimate``
+    (band 5) for a delivery without one. Shows how much each extra day of delay costs in rating."""
     delivered, estimated = F.col("order_delivered_customer_date"), F.col("order_estimated_delivery_date")
     days_late = -floor_days_between(delivered, estimated)  # ceiling of the elapsed days
-    band = F.when(F.col("on_time"), F.lit(0)).when(delivered.isNull() | estimated.isNull(), F.lit(4))
+    band = F.when(F.col("on_time"), F.lit(0)).when(delivered.isNull(), F.lit(4)).when(estimated.isNull(), F.lit(5))
     label = F.when(F.col("on_time"), F.lit("on time")).when(
-        delivered.isNull() | estimated.isNull(), F.lit("not delivered")
-    )
+        delivered.isNull(), F.lit("not delivered")
+    ).when(estimated.isNull(), F.lit("no estimate"))
     for order, name, lo, hi in DELAY_BANDS:
         cond = days_late >= lo if hi is None else days_late.between(lo, hi)
         band, label = band.when(cond, F.lit(order)), label.when(cond, F.lit(name))

@@ -19,15 +19,17 @@ FILE_ORDER = "_file_order"
 EXACT_MONEY = "decimal(38,10)"
 
 
-def with_file_order(payments: DataFrame) -> DataFrame:
+def with_file_order(payments: DataFrame, text_files: bool = False) -> DataFrame:
     """Capture file order (file path, then row position) as a sortable column.
 
-    It must be taken at scan time, before any shuffle; it reads Parquet's
-    hidden ``_metadata`` so it costs no extra pass."""
-    return payments.withColumn(
-        FILE_ORDER,
-        F.struct(F.col("_metadata.file_path").alias("path"), F.col("_metadata.row_index").alias("row")),
-    )
+    It must be taken at scan time, before any shuffle; it reads the scan's hidden
+    ``_metadata`` so it costs no extra pass. Text files have no row numbers: there
+    the position is the file's split and the row's number in the task that reads it."""
+    block, row = F.lit(0).cast("long"), F.col("_metadata.row_index")
+    if text_files:
+        block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    path = F.col("_metadata.file_path")
+    return payments.withColumn(FILE_ORDER, F.struct(path.alias("path"), block.alias("block"), row.alias("row")))
 
 
 def payments_per_order(payments: DataFrame) -> DataFrame:

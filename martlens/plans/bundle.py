@@ -1,6 +1,6 @@
 """All eight dashboard reports from one master, with the dashboard's filters.
 
-The year filter applies to the monthly revenue and delivery reports only; the
+The year filter applies to the headline figures and the monthly revenue and delivery reports; the
 category report is the dashboard slice (first ``n`` of the top twenty, keeping
 the top-twenty shares). The other reports ignore both.
 """
@@ -30,7 +30,7 @@ REPORT_NAMES: tuple[str, ...] = (
 def report_bundle(master: DataFrame, year: int | None = None, slice_n: int = 10) -> dict[str, DataFrame]:
     """The eight reports over ``master``, keyed by name."""
     return {
-        "kpi_summary": reports.kpi_summary(master),
+        "kpi_summary": reports.kpi_summary(reports.filter_by_year(master, year)),
         "monthly_revenue": reports.monthly_revenue(master, year),
         "top_categories": reports.category_slice(master, slice_n),
         "revenue_by_state": reports.revenue_by_state(master),

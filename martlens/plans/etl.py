@@ -11,9 +11,9 @@ Stages:
 
 Every write goes through ``TableStore``, so readers never see a half-written
 table and a stopped run leaves nothing visible behind. Each stage's writes
-carry a run key derived from the input listing and parameters; a rerun with
-the same inputs skips tables already committed under that key and rewrites
-the rest, so it ends exactly as one clean run.
+carry a run key derived from the input listing and parameters; a rerun skips
+tables whose current version has that key and rewrites the rest, so it ends
+exactly as one clean run.
 """
 
 from __future__ import annotations
@@ -24,9 +24,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from martlens.operators.master import analytics_master
+from martlens.operators.master import MASTER_BUILD, analytics_master
 from martlens.operators.rollups import FILE_ORDER, with_file_order
 from martlens.schemas import (
     MANIFEST,
@@ -36,8 +35,8 @@ from martlens.schemas import (
     RAW_SCHEMAS,
     REQUIRED_TABLES,
 )
-from martlens.sources.csv import csv_export, csv_scan
-from martlens.sources.inputs import conform, empty_table, try_read_parquet
+from martlens.sources.csv import csv_export
+from martlens.sources.inputs import conform, empty_table, read_input
 from martlens.sources.rates import extract_rates, lookup_rate, rate_value, save_rate, select_conversion_rate
 from martlens.sources.store import TableStore
 
@@ -73,29 +72,10 @@ def run_key_for(listing: list[tuple[str, int, int]], **params) -> str:
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 
-def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """One raw export (Parquet, or headed CSV ``<name>.csv``) with declared types."""
-    df = try_read_parquet(spark, f"{folder}/{name}.parquet", f"{folder}/{name}")
-    if df is None:
-        try:
-            df = csv_scan(spark, f"{folder}/{name}.csv", RAW_SCHEMAS[name], infer_rest=False)
-        except Exception:
-            return None
-    return df
-
-
-def _in_file_order(df: DataFrame) -> DataFrame:
-    """Rows laid out so that part-file names and row positions follow the source's
-    file order. A single source file already is; several files are range
-    partitioned on (file path, row position) once, at ingest."""
-    if len(df.inputFiles()) <= 1:
-        return df
-    ordered = with_file_order(df)
-    return (
-        ordered.repartitionByRange(FILE_ORDER)
-        .sortWithinPartitions(FILE_ORDER)
-        .drop(FILE_ORDER)
-    )
+def in_file_order(df: DataFrame) -> DataFrame:
+    """Rows laid out so that part-file names and row positions follow the source's file
+    order, which ``df`` carries as ``_file_order``."""
+    return df.repartitionByRange(FILE_ORDER).sortWithinPartitions(FILE_ORDER).drop(FILE_ORDER)
 
 
 @dataclass
@@ -109,36 +89,35 @@ def ingest(
     source: str,
     store: TableStore,
     explicit_rate: float | None = None,
-    run_key: str | None = None,
+    files: dict[str, str] | None = None,
 ) -> IngestResult:
     """Store every raw export found in ``source`` and the chosen rate.
 
-    A missing export is skipped (an earlier stored copy stays); a missing or
-    empty ``source`` folder fails the run."""
+    A missing export is skipped (an earlier stored copy stays); an export that can't be read,
+    and a missing or empty ``source`` folder, fail the run. ``files`` names the file of a table
+    that isn't called after it."""
     listing = list_folder(spark, source)
     if not listing:
         raise FileNotFoundError(f"no raw inputs in {source}")
-    key = run_key or run_key_for(listing, explicit_rate=explicit_rate)
+    key = run_key_for(listing, files=files)
+    rate_key = run_key_for(listing, files=files, explicit_rate=explicit_rate)
     store.tables()  # load the commit log once, before the tables are stored in parallel
 
     def load(name: str) -> tuple:
-        raw = read_raw(spark, source, name)
+        raw = read_input(spark, source, name, files)
         if raw is None:
             return (name, False, None, None)
-        if not store.has_run(name, key):
-            typed = conform(raw, RAW_SCHEMAS[name])
-            if name in ORDER_SENSITIVE_TABLES:
-                typed = _in_file_order(typed)
-            store.write(name, typed, run_key=key)
+        if not store.is_current(name, key):
+            store.write(name, in_file_order(raw) if name in ORDER_SENSITIVE_TABLES else raw, run_key=key)
         stored = store.read(name)
         if name == RATE_PAGES:
             choose_rate(stored)
         return (name, True, stored.count(), len(stored.columns))
 
     def choose_rate(pages: DataFrame | None) -> None:
-        if not store.has_run("exchange_rates", key):
+        if not store.is_current("exchange_rates", rate_key):
             page_rates = extract_rates(pages) if pages is not None else None
-            save_rate(store, select_conversion_rate(spark, page_rates, explicit_rate), run_key=key)
+            save_rate(store, select_conversion_rate(spark, page_rates, explicit_rate), run_key=rate_key)
 
     # Independent tables: several small jobs in flight keep the cluster busy.
     # The rate is chosen as soon as the pages are stored, alongside the rest.
@@ -221,27 +200,23 @@ def transform(
     """Build and store the master from the stored tables and stored rate; export
     it as CSV. Returns the stored master read back."""
     rate = rate_value(lookup_rate(spark, store))
-    if run_key is None or not store.has_run(MASTER_TABLE, run_key):
+    if run_key is None or not store.is_current(MASTER_TABLE, run_key):
         master = build_from_store(spark, store, rate)
         store.write(MASTER_TABLE, master, partition_by=("order_year",), run_key=run_key)
     stored = read_master(store)
-    if export and (run_key is None or not store.has_run(EXPORT_TABLE, run_key)):
+    if export and (run_key is None or not store.is_current(EXPORT_TABLE, run_key)):
         csv_export(store, EXPORT_TABLE, stored, run_key=run_key)
     return stored
 
 
 def full_run(
-    spark: SparkSession, source: str, store: TableStore, explicit_rate: float | None = None
+    spark: SparkSession, source: str, store: TableStore, explicit_rate: float | None = None,
+    files: dict[str, str] | None = None,
 ) -> DataFrame:
     """Ingest then transform; returns the stored master read back."""
     listing = list_folder(spark, source)
     if not listing:
         raise FileNotFoundError(f"no raw inputs in {source}")
-    key = run_key_for(listing, explicit_rate=explicit_rate)
-    ingest(spark, source, store, explicit_rate, run_key=key)
+    key = run_key_for(listing, files=files, explicit_rate=explicit_rate, build=MASTER_BUILD)
+    ingest(spark, source, store, explicit_rate, files)
     return transform(spark, store, export=True, run_key=key)
-
-
-def stored_rate(spark: SparkSession, store: TableStore) -> DataFrame:
-    """The stored ``exchange_rates`` table (see ``save_rate``)."""
-    return store.read("exchange_rates").select("currency_pair", F.col("rate").cast("double"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from martlens.operators.rollups import FILE_ORDER, with_file_order
 from martlens.sources.store import CSV_WRITE_OPTIONS, TableStore, Version
 
 # Whole-field values read as NULL (the pandas defaults).
@@ -81,13 +82,15 @@ def csv_scan(
     schema: T.StructType | None = None,
     multi_line: bool = True,
     infer_rest: bool = True,
+    file_order: bool = False,
 ) -> DataFrame:
     """Read headed CSV into typed rows.
 
     Columns named in ``schema`` get its types; the others are inferred in one
     pass (``infer_rest``) or stay text. ``multi_line`` allows quoted line breaks
     but makes each file one split; turn it off for large files known to have
-    none, so Spark can split them."""
+    none, so Spark can split them. ``file_order`` adds each row's place in the files
+    (see ``rollups.with_file_order``)."""
     raw = (
         spark.read.option("header", "true")
         .option("multiLine", "true" if multi_line else "false")
@@ -100,12 +103,14 @@ def csv_scan(
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
-    renamed = raw.toDF(*[c[1:] if c.startswith(_BOM) else c for c in raw.columns])
-    nulled = renamed.select(*[_nulled(F.col(c)).alias(c) for c in renamed.columns])
+    names = [c[1:] if c.startswith(_BOM) else c for c in raw.columns]
+    renamed = (with_file_order(raw, text_files=True) if file_order else raw).toDF(*names, *[FILE_ORDER] * file_order)
+    place = [F.col(FILE_ORDER)] * file_order
+    nulled = renamed.select(*[_nulled(F.col(c)).alias(c) for c in names], *place)
     declared = {f.name: f.dataType for f in (schema.fields if schema else [])}
-    rest = [c for c in nulled.columns if c not in declared]
+    rest = [c for c in names if c not in declared]
     types = {**(infer_types(nulled, rest) if infer_rest else {}), **declared}
-    return nulled.select(*[_typed(F.col(c), types.get(c, T.StringType())).alias(c) for c in nulled.columns])
+    return nulled.select(*[_typed(F.col(c), types.get(c, T.StringType())).alias(c) for c in names], *place)
 
 
 def csv_export(store: TableStore, table: str, df: DataFrame, run_key: str | None = None) -> Version:

@@ -35,7 +35,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 RESULT_CLASS = "ccOutputRslt"
 # Key of the stored rate in exchange_rates.
 CURRENCY_PAIR = "BRL_USD"
-_PLAIN_DECIMAL = re.compile(r"[+-]?(\d+\.?\d*|\.\d+)")
+_PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)")
 _RAW_TEXT_TAGS = frozenset({"script", "style", "template"})
 
 
@@ -46,7 +46,7 @@ class _ResultSpanText(HTMLParser):
     def __init__(self, css_class: str):
         super().__init__(convert_charrefs=True)
         self.css_class = css_class
-        self.depth = 0  # open spans inside the matched one, itself included
+        self.open: list[str] = []  # elements open inside the matched span, itself first
         self.done = False
         self.raw_text = 0
         self.pieces: list[str] = []
@@ -56,18 +56,18 @@ class _ResultSpanText(HTMLParser):
             return
         if tag in _RAW_TEXT_TAGS:
             self.raw_text += 1
-        if tag != "span":
+        if self.open:
+            self.open.append(tag)
             return
-        if self.depth:
-            self.depth += 1
+        if tag != "span":
             return
         classes = " ".join(v or "" for k, v in attrs if k == "class").split()
         if self.css_class in classes:
-            self.depth = 1
+            self.open = [tag]
 
     def handle_startendtag(self, tag, attrs):
         # A self-closing span has no text; only whether it matches matters.
-        if self.done or tag != "span" or self.depth:
+        if self.done or tag != "span" or self.open:
             return
         classes = " ".join(v or "" for k, v in attrs if k == "class").split()
         if self.css_class in classes:
@@ -76,20 +76,21 @@ class _ResultSpanText(HTMLParser):
     def handle_endtag(self, tag):
         if tag in _RAW_TEXT_TAGS and self.raw_text:
             self.raw_text -= 1
-        if self.done or tag != "span" or not self.depth:
+        if self.done or not self.open:
             return
-        self.depth -= 1
-        if self.depth == 0:
-            self.done = True
+        # An element closes what was left open inside it; one from outside closes the span.
+        while self.open and self.open.pop() != tag:
+            pass
+        self.done = not self.open
 
     def handle_data(self, data):
-        if self.depth and not self.done and not self.raw_text:
+        if self.open and not self.done and not self.raw_text:
             piece = data.strip()
             if piece:
                 self.pieces.append(piece)
 
     def found(self) -> bool:
-        return self.done or self.depth > 0
+        return self.done or bool(self.open)
 
 
 def parse_rate(html: str | None, css_class: str = RESULT_CLASS) -> float | None:
@@ -118,13 +119,7 @@ def _page_rate(html: pd.Series) -> pd.Series:
 
 def extract_rates(pages: DataFrame, fallback: float = FALLBACK_RATE) -> DataFrame:
     """Per page: ``page_id``, ``rate`` (the fallback when nothing parses) and
-    ``used_fallback``.
-
-    Parsing costs far more per row than reading, so a small page table that
-    arrives in fewer partitions than there are cores is spread out first."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        pages = pages.repartition(cores, "page_id")
+    ``used_fallback``."""
     parsed = pages.select("page_id", _page_rate(F.col("html")).alias("_rate"))
     return parsed.select(
         "page_id",

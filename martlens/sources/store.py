@@ -27,7 +27,6 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -106,10 +105,7 @@ class TableStore:
         path, fs = self._fs_path(self._log_path)
         if not fs.exists(path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).json(self._log_path)
 
     def _versions(self) -> list[Version]:
         """Every committed version, read from the log once per store object (the
@@ -142,6 +138,18 @@ class TableStore:
         """Whether some committed version of ``table`` was written under ``run_key``."""
         return any(v.table == table and v.run_key == run_key for v in self._versions())
 
+    def is_current(self, table: str, run_key: str) -> bool:
+        """Whether the current version of ``table`` was written under ``run_key``."""
+        now = self.current(table)
+        return now is not None and now.run_key == run_key
+
+    def superseded(self) -> list[Version]:
+        """Committed versions that a later write has replaced and whose folders no current
+        table uses. Nothing is deleted."""
+        now = [self.current(t) for t in self.tables()]
+        used = {p for v in now for p in v.paths}
+        return [v for v in self._versions() if v not in now and not used & set(v.paths)]
+
     def version_for(self, table: str, run_key: str) -> Version | None:
         """The latest committed version of ``table`` written under ``run_key``."""
         mine = [v for v in self._versions() if v.table == table and v.run_key == run_key]

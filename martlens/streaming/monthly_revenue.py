@@ -18,6 +18,7 @@ checkpoint folder, and a restarted query resumes from it.
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 
@@ -114,12 +115,22 @@ def month_deltas(events: DataFrame) -> DataFrame:
     )
 
 
-def _apply_deltas(store: TableStore, query_name: str):
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream when it made the checkpoint folder."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def _apply_deltas(store: TableStore, checkpoint: str):
+    """Add each micro-batch to the totals of the checkpoint's own stream, once."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        key = f"{query_name}:{batch_id}"
-        if store.has_run(TOTALS_TABLE, key):
-            return
         spark = batch.sparkSession
+        stream = _stream_id(spark, checkpoint)
+        key = f"{stream}:{batch_id}"
+        if store.is_current(TOTALS_TABLE, key):
+            # Added before the stop, but Spark still has to bring its state up to date.
+            batch.write.format("noop").mode("overwrite").save()
+            return
+        now = store.current(TOTALS_TABLE)
         delta = batch.groupBy("order_yearmonth", "order_year", "order_month").agg(
             F.sum(F.col("d_cents").cast("decimal(38,0)")).alias("cents"),
             F.sum(F.col("d_pairs").cast("decimal(38,0)")).alias("pairs"),
@@ -127,7 +138,7 @@ def _apply_deltas(store: TableStore, query_name: str):
         )
         prior = (
             store.read(TOTALS_TABLE, schema=spark.createDataFrame([], _TOTALS_SCHEMA).schema)
-            if store.exists(TOTALS_TABLE)
+            if now is not None and (now.run_key or "").startswith(f"{stream}:")
             else spark.createDataFrame([], _TOTALS_SCHEMA)
         )
         merged = (
@@ -152,18 +163,21 @@ def start_monthly_revenue_stream(
     store: TableStore,
     checkpoint: str,
     query_name: str = "monthly_revenue",
-    files_per_trigger: int = 1,
+    files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over Parquet files arriving in ``orders_dir`` and ``items_dir``."""
+    """Start the stream over Parquet files arriving in ``orders_dir`` and ``items_dir``.
+
+    A micro-batch takes all files that have arrived, or at most ``files_per_trigger`` of each."""
+    limit = {} if files_per_trigger is None else {"maxFilesPerTrigger": files_per_trigger}
     orders = (
         spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**limit)
         .parquet(orders_dir)
     )
     items = (
         spark.readStream.schema(RAW_SCHEMAS["shop_order_items"])
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**limit)
         .parquet(items_dir)
     )
     events = order_events(orders, customers).unionByName(
@@ -171,7 +185,7 @@ def start_monthly_revenue_stream(
     )
     writer = (
         month_deltas(events)
-        .writeStream.foreachBatch(_apply_deltas(store, query_name))
+        .writeStream.foreachBatch(_apply_deltas(store, checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName(query_name)
     )

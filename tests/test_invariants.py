@@ -80,31 +80,6 @@ def test_unlimited_pareto_runs_without_global_window(spark, sf001):
     assert "windowspecdefinition(_blk" in plan
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_split_hot_orders_give_the_same_master(spark, which):
-    """Treating every order with more than one item row as hot (salted fan-out)
-    must give exactly the rows of the plain left join."""
-    import os
-
-    from conftest import DATA_DIR
-    from compare import diff
-    from martlens.operators import master as m
-    from martlens.sources.inputs import read_input
-
-    folder = os.path.join(DATA_DIR, which)
-    t = {n: read_input(spark, folder, n) for n in (
-        "shop_orders", "shop_order_items", "shop_products", "category_names",
-        "shop_customers", "shop_payments", "shop_reviews")}
-    args = [t["shop_orders"], t["shop_order_items"], t["shop_products"], t["category_names"],
-            t["shop_customers"], t["shop_payments"], t["shop_reviews"], 0.25]
-    from martlens.operators.cleaning import clean_order_items
-
-    assert len(m.hot_orders(clean_order_items(t["shop_order_items"]), hot_rows=1)) > 10
-    split = rows_of_spark(m.analytics_master(*args, hot_rows=1))
-    plain = rows_of_spark(m.analytics_master(*args))
-    assert not diff(split, plain), diff(split, plain)
-
-
 def test_year_report_prunes_partitions_and_pushes_status(spark, sf001):
     plan = jobs.monthly_revenue_for_year(spark, sf001, 2017)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(order_year" in plan and "= 2017)]" in plan

@@ -1,5 +1,6 @@
 """The streaming monthly revenue equals the batch report, however rows arrive."""
 
+import shutil
 import os
 
 
@@ -56,7 +57,9 @@ def test_replayed_micro_batch_is_applied_once(spark, tmp_path):
         [("2018-01", 2018, 1, 1500, 1, 1), ("2018-01", 2018, 1, 250, 1, 0)],
         "order_yearmonth string, order_year bigint, order_month bigint, d_cents long, d_pairs long, d_orders long",
     )
-    apply = mr._apply_deltas(store, "q")
+    (tmp_path / "checkpoint").mkdir()
+    (tmp_path / "checkpoint" / "metadata").write_text('{"id": "stream-1"}')
+    apply = mr._apply_deltas(store, str(tmp_path / "checkpoint"))
     apply(deltas, 0)
     apply(deltas, 0)  # replay after a stop: same batch id
     got = [tuple(r) for r in mr.current_monthly_revenue(spark, TableStore(spark, store.root)).collect()]
@@ -64,3 +67,23 @@ def test_replayed_micro_batch_is_applied_once(spark, tmp_path):
     apply(deltas, 1)
     got = [tuple(r) for r in mr.current_monthly_revenue(spark, TableStore(spark, store.root)).collect()]
     assert got == [("2018-01", 2018, 1, 35.0, 2)]
+
+
+def test_stream_restarts_after_a_stop_between_totals_and_commit(spark, tmp_path):
+    src = golden.write_tables(spark, str(tmp_path / "src"))
+    static = [spark.read.parquet(f"{src}/{n}.parquet") for n in ("shop_customers", "shop_products", "category_names")]
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def run(checkpoint):
+        query = start_monthly_revenue_stream(
+            spark, f"{src}/shop_orders.parquet", f"{src}/shop_order_items.parquet", *static, 0.25, store, str(checkpoint))
+        query.awaitTermination()
+        return [tuple(r) for r in current_monthly_revenue(spark, store).collect()]
+
+    expected = [tuple(r) for r in jobs.monthly_revenue(spark, src).collect()]
+    assert run(tmp_path / "first") == expected
+    last = max((p for p in (tmp_path / "first" / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    stopped = tmp_path / "stopped"
+    shutil.copytree(tmp_path / "first", stopped, ignore=lambda d, names: [n for n in names if d.endswith("commits") and last.name in n])
+    assert run(stopped) == expected
+    assert run(tmp_path / "second") == expected, "a new checkpoint starts its own totals"
