@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlens.llm.lineage import stored
 from martlens.llm.words import PUNCTUATION, Words, pieces, split_words
 
 BUCKETS = 1 << 18
@@ -144,12 +145,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> To
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
     rows = docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    # Bounded: the labelled documents asked for.
-    found = rows.mapInPandas(_bags, "toxic int, features binary, sentence binary").toPandas()
-    bags = [(np.frombuffer(f, np.int32).reshape(-1, 1 + len(STEMS)), np.frombuffer(s, np.int32))
-            for f, s in zip(found["features"], found["sentence"], strict=True)]
+    # Bounded: the labelled documents asked for. They come part by part, so the driver holds them once.
+    bags, toxic = [], []
+    for row in stored(rows.mapInPandas(_bags, "toxic int, features binary, sentence binary")).toLocalIterator():
+        bags.append((np.frombuffer(row["features"], np.int32).reshape(-1, 1 + len(STEMS)), np.frombuffer(row["sentence"], np.int32)))
+        toxic.append(row["toxic"])
     order = np.argsort([hash_of(f, s) for f, s in bags], kind="stable")
-    return train([bags[i] for i in order], found["toxic"].to_numpy()[order])
+    return train([bags[i] for i in order], np.array(toxic)[order])
 
 
 def hash_of(features: np.ndarray, sentence: np.ndarray) -> int:
