@@ -60,9 +60,12 @@ def _counts(languages: list[str]):
 
 def fit_languages(texts: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """(languages, log-probability of each trigram per language) from ``texts`` (``text``,
-    ``lang``), of which at most ``most`` rows are used, in the order of a hash."""
+    ``lang``), of which at most ``most`` different texts are used, those with the lowest hashes."""
     rows = texts.select(F.lower("lang").alias("lang"), "text").filter("lang is not null and text is not null")
-    rows = stored(rows.orderBy(F.xxhash64("text"), "lang").limit(most))
+    # Hashes alone are sorted; texts move only once they are chosen.
+    hashed = F.xxhash64("text")
+    last = rows.select(hashed.alias("h")).distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    rows = stored(rows.filter(hashed <= F.lit(last)).groupBy("text").agg(F.min("lang").alias("lang")))
     languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
     total = np.zeros((len(languages) + 1, TABLE))
     if languages:
