@@ -396,13 +396,14 @@ REVIEW_BY_DELIVERY_DELAY_SQL = _M + f"""
 SELECT delay_band, band_order, {_mean('review_score', 1, 2)} AS avg_review_score, count(*)::BIGINT AS order_count
 FROM (SELECT review_score,
              CASE WHEN on_time THEN 'on time'
-                  WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL
-                       THEN 'not delivered'
+                  WHEN order_delivered_customer_date IS NULL THEN 'not delivered'
+                  WHEN order_estimated_delivery_date IS NULL THEN 'no estimate'
                   WHEN {_LATE_DAYS} BETWEEN 1 AND 3 THEN '1-3 days late'
                   WHEN {_LATE_DAYS} BETWEEN 4 AND 7 THEN '4-7 days late'
                   WHEN {_LATE_DAYS} >= 8 THEN '8+ days late' END AS delay_band,
              (CASE WHEN on_time THEN 0
-                   WHEN order_delivered_customer_date IS NULL OR order_estimated_delivery_date IS NULL THEN 4
+                   WHEN order_delivered_customer_date IS NULL THEN 4
+                   WHEN order_estimated_delivery_date IS NULL THEN 5
                    WHEN {_LATE_DAYS} BETWEEN 1 AND 3 THEN 1
                    WHEN {_LATE_DAYS} BETWEEN 4 AND 7 THEN 2
                    WHEN {_LATE_DAYS} >= 8 THEN 3 END)::BIGINT AS band_order
