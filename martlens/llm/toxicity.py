@@ -137,26 +137,36 @@ def _bags(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             })
 
 
+def hash_of(features: np.ndarray, sentence: np.ndarray) -> int:
+    """A number to order documents by, so that training doesn't depend on their arrival."""
+    return int(features.sum(dtype=np.int64)) * 1_000_003 + len(sentence)
+
+
+def _trained(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    bags, toxic = [], []
+    for rows in batches:
+        bags += [(np.frombuffer(f, np.int32).reshape(-1, 1 + len(STEMS)), np.frombuffer(s, np.int32))
+                 for f, s in zip(rows["features"], rows["sentence"], strict=True)]
+        toxic += list(rows["toxic"])
+    order = np.argsort([hash_of(f, s) for f, s in bags], kind="stable").astype(int)
+    model = train([bags[i] for i in order], np.array(toxic, int)[order])
+    yield pd.DataFrame({"weights": [model.weights.tobytes()], "bias": [model.bias]})
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, most: int = LABELLED) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs`` (``doc_id``, ``text``).
 
     At most ``most`` labelled documents are used. Rows with a null label or doc_id are
-    left out; of several labels for a doc_id the highest counts."""
+    left out; of several labels for a doc_id the highest counts, of several texts the first in order."""
     known = labels.filter("toxic is not null and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    rows = docs.select("doc_id", "text").join(known, "doc_id").select("text", F.col("toxic").cast("int").alias("toxic"))
-    # Bounded: the labelled documents asked for. They come part by part, so the driver holds them once.
-    bags, toxic = [], []
-    for row in stored(rows.mapInPandas(_bags, "toxic int, features binary, sentence binary")).toLocalIterator():
-        bags.append((np.frombuffer(row["features"], np.int32).reshape(-1, 1 + len(STEMS)), np.frombuffer(row["sentence"], np.int32)))
-        toxic.append(row["toxic"])
-    order = np.argsort([hash_of(f, s) for f, s in bags], kind="stable")
-    return train([bags[i] for i in order], np.array(toxic)[order])
-
-
-def hash_of(features: np.ndarray, sentence: np.ndarray) -> int:
-    """A number to order documents by, so that training doesn't depend on their arrival."""
-    return int(features.astype(np.int64).sum()) * 1_000_003 + len(sentence)
+    # One text per doc_id, so that repeated rows don't exceed the bound.
+    rows = docs.select("doc_id", "text").join(known, "doc_id").groupBy("doc_id").agg(
+        F.min("text").alias("text"), F.max("toxic").cast("int").alias("toxic"))
+    bags = stored(rows.mapInPandas(_bags, "toxic int, features binary, sentence binary"))
+    # Bounded: one task trains on the labelled documents asked for, and only the weights come back.
+    fitted = bags.coalesce(1).mapInPandas(_trained, "weights binary, bias double").first()
+    return ToxicityModel(np.frombuffer(fitted["weights"], np.float32), fitted["bias"]) if fitted else train([], np.zeros(0))
 
 
 def toxicity_scorer(model: ToxicityModel) -> Callable[[Column], Column]:
