@@ -18,10 +18,11 @@ builds the master gives a new key and a fresh build.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.operators import cleaning, master, quality, reports, rollups
+from martlens.operators import audit, cleaning, customers, master, quality, reports, rollups
 from martlens.plans import bundle, etl
 from martlens.schemas import MASTER_SCHEMA, ORDER_TIMESTAMP_COLUMNS, REQUIRED_TABLES
 from martlens.sources import csv, rates
@@ -392,6 +393,52 @@ def review_by_delivery_delay(spark: SparkSession, src: str, rate: float = DEFAUL
     return reports.review_by_delivery_delay(materialized_master(spark, src, rate))
 
 
+def seller_scorecard(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Sales, late hand-overs, on-time rate and rating per seller."""
+    return reports.seller_scorecard(materialized_master(spark, src, rate), _one(spark, src, "shop_sellers"))
+
+
+# -- people and raw-data checks ---------------------------------------------------
+
+
+def cohort_retention(spark: SparkSession, src: str) -> DataFrame:
+    """How many people of each first-purchase month buy again in later months."""
+    t = _inputs(spark, src, ("shop_orders", "shop_customers"))
+    return customers.cohort_retention(t["shop_orders"], t["shop_customers"])
+
+
+def repeat_buyer_share(spark: SparkSession, src: str) -> DataFrame:
+    """Share of each month's delivered orders placed by people who had ordered before."""
+    t = _inputs(spark, src, ("shop_orders", "shop_customers"))
+    return customers.repeat_buyer_share(t["shop_orders"], t["shop_customers"])
+
+
+def complaint_words(spark: SparkSession, src: str) -> DataFrame:
+    """Mean score and share of bad reviews for every word in review messages."""
+    return customers.complaint_words(_one(spark, src, "shop_reviews"))
+
+
+def payment_reconciliation(spark: SparkSession, src: str) -> DataFrame:
+    """What each order's items cost against what was paid."""
+    t = _inputs(spark, src, ("shop_order_items", "shop_payments"))
+    return audit.payment_reconciliation(t["shop_order_items"], t["shop_payments"])
+
+
+def quarantine_run(spark: SparkSession, src: str) -> DataFrame:
+    """Store the raw rows that break a rule, per table and with their rules; one row per row and rule.
+
+    A rerun over the same inputs reads what is stored; changed inputs replace it."""
+    store = job_store(spark, "quarantine", src)
+    key = etl.run_key_for(etl.list_folder(spark, src) or [])
+    tables = {n: t.drop(rollups.FILE_ORDER) for n, t in _inputs(spark, src, (*audit.ROW_IDS, "shop_sellers")).items()}
+    found = []
+    for name, rows in audit.rejected_rows(tables).items():
+        if not store.is_current(name, key):
+            store.write(name, rows, run_key=key)
+        found.append(audit.broken_rules(name, store.read(name, rows.schema)))
+    return reduce(DataFrame.unionByName, found)
+
+
 # -- rates, storage and batch runs ----------------------------------------------
 
 

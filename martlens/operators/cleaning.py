@@ -65,11 +65,16 @@ def clean_orders(orders: DataFrame, fmt: str | None = None) -> DataFrame:
 # -- order items ------------------------------------------------------------
 
 
+def is_valid_item() -> Column:
+    """A known freight value and a known, positive price; never NULL."""
+    return _known(F.col("freight_value")) & _known(F.col("price")) & (F.col("price") > 0)
+
+
 def valid_items(items: DataFrame) -> DataFrame:
     """Items with a known freight value and a known, positive price.
 
     Zero and negative freight stay: a refund-like freight is still revenue data."""
-    return items.filter(_known(F.col("freight_value")) & _known(F.col("price")) & (F.col("price") > 0))
+    return items.filter(is_valid_item())
 
 
 def item_revenue(items: DataFrame) -> DataFrame:
@@ -90,10 +95,14 @@ def clean_order_items(items: DataFrame) -> DataFrame:
 # -- reviews ----------------------------------------------------------------
 
 
+def is_valid_review() -> Column:
+    """A score from 1 to 5; never NULL."""
+    return _known(F.col("review_score")) & F.col("review_score").between(1, 5)
+
+
 def valid_reviews(reviews: DataFrame) -> DataFrame:
     """Reviews scored 1 to 5 inclusive; fractional scores stay, NULL and NaN go."""
-    score = F.col("review_score")
-    return reviews.filter(_known(score) & score.between(1, 5))
+    return reviews.filter(is_valid_review())
 
 
 def clean_reviews(reviews: DataFrame) -> DataFrame:

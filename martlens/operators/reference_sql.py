@@ -453,3 +453,95 @@ REPORT_BUNDLE_SQL = "\nUNION ALL ".join([
     _count("review_distribution", REVIEW_DISTRIBUTION_SQL),
     _count("late_vs_review", LATE_VS_REVIEW_SQL),
 ])
+
+
+_PEOPLE = "(SELECT DISTINCT customer_id, customer_unique_id FROM shop_customers)"
+
+COHORT_RETENTION_SQL = f"""
+WITH bought AS (
+  SELECT DISTINCT p.customer_unique_id AS person, o.order_year * 12 + o.order_month AS month
+  FROM ({CLEAN_ORDERS_SQL}) o JOIN {_PEOPLE} p ON o.customer_id = p.customer_id WHERE {_DELIVERED}),
+firsts AS (SELECT person, min(month) AS first FROM bought GROUP BY person),
+sizes AS (SELECT first, count(*) AS size FROM firsts GROUP BY first)
+SELECT format('{{:04d}}-{{:02d}}', (first - 1) // 12, (first - 1) % 12 + 1) AS cohort_month,
+       (month - first)::BIGINT AS months_since, any_value(size)::BIGINT AS cohort_size, count(*)::BIGINT AS buyers,
+       {_pct('count(*)', 'any_value(size)')} AS retention_pct
+FROM bought JOIN firsts USING (person) JOIN sizes USING (first) GROUP BY first, month
+"""
+
+REPEAT_BUYER_SHARE_SQL = f"""
+WITH placed AS (SELECT DISTINCT order_id, customer_id, order_status, order_yearmonth, order_purchase_timestamp AS at
+                FROM ({CLEAN_ORDERS_SQL})),
+owned AS (SELECT placed.*, customer_unique_id AS person FROM placed JOIN {_PEOPLE} p ON placed.customer_id = p.customer_id),
+repeats AS (SELECT DISTINCT a.order_id FROM owned a JOIN owned b ON a.person = b.person AND b.at < a.at)
+SELECT order_yearmonth, count(*)::BIGINT AS order_count, count(r.order_id)::BIGINT AS repeat_count,
+       {_pct('count(r.order_id)', 'count(*)')} AS repeat_pct
+FROM placed LEFT JOIN repeats r ON placed.order_id = r.order_id WHERE {_DELIVERED} GROUP BY order_yearmonth
+"""
+
+COMPLAINT_WORDS_SQL = rf"""
+WITH once AS (SELECT DISTINCT ON (review_id, order_id) review_score, review_comment_message AS message
+              FROM ({VALID_REVIEWS_SQL}) WHERE review_comment_message IS NOT NULL),
+words AS (SELECT review_score, unnest(list_distinct(list_transform(
+            regexp_extract_all(message, '\p{{L}}[\p{{L}}\p{{M}}]*'), lambda w: lower(w)))) AS word FROM once)
+SELECT word, count(*)::BIGINT AS review_count, {_mean('review_score', 4, 2)} AS avg_score,
+       {_pct('count(*) FILTER (WHERE review_score <= 2)', 'count(*)')} AS low_pct
+FROM words GROUP BY word
+"""
+
+
+def _known_cents(c: str) -> str:
+    return f"CASE WHEN NOT isnan({c}) THEN {_cents(c)} END"
+
+
+PAYMENT_RECONCILIATION_SQL = f"""
+WITH items AS (SELECT DISTINCT ON (order_id, order_item_id) order_id,
+                      {_known_cents('price')} + {_known_cents('freight_value')} AS amount FROM shop_order_items),
+charged AS (SELECT order_id, true AS found, CASE WHEN bool_and(amount IS NOT NULL) THEN sum(amount) END AS c FROM items GROUP BY order_id),
+payments AS (SELECT DISTINCT ON (order_id, payment_sequential) order_id, {_known_cents('payment_value')} AS amount FROM shop_payments),
+paid AS (SELECT order_id, true AS found, CASE WHEN bool_and(amount IS NOT NULL) THEN sum(amount) END AS p FROM payments GROUP BY order_id)
+SELECT coalesce(charged.order_id, paid.order_id) AS order_id, c::DOUBLE / 100 AS charged_brl, p::DOUBLE / 100 AS paid_brl,
+       (p - c)::DOUBLE / 100 AS difference_brl,
+       CASE WHEN charged.found IS NULL THEN 'no_items' WHEN paid.found IS NULL THEN 'no_payments' WHEN p - c IS NULL THEN 'unknown'
+            WHEN p = c THEN 'match' WHEN p > c THEN 'overpaid' ELSE 'underpaid' END AS status
+FROM charged FULL JOIN paid ON charged.order_id = paid.order_id
+"""
+
+
+def _broken(table: str, row_id: str, rule: str, condition: str) -> str:
+    return f"SELECT '{table}' AS table_name, {row_id} AS row_id, '{rule}' AS rule FROM {table} WHERE {condition}"
+
+
+def _not_in(key: str, table: str) -> str:
+    return f"{key} IS NULL OR {key} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)"
+
+
+def _repeats(key: str, table: str) -> str:
+    return f"{key} IN (SELECT {key} FROM {table} GROUP BY {key} HAVING count(*) > 1)"
+
+
+QUARANTINE_SQL = "\nUNION ALL ".join([
+    _broken("shop_orders", "order_id", "purchase_time", f"{_ts('order_purchase_timestamp')} IS NULL"),
+    _broken("shop_orders", "order_id", "no_customer", _not_in("customer_id", "shop_customers")),
+    _broken("shop_order_items", "order_id", "valid_item",
+            f"NOT coalesce({_known('freight_value')} AND {_known('price')} AND price > 0, false)"),
+    _broken("shop_order_items", "order_id", "no_order", _not_in("order_id", "shop_orders")),
+    _broken("shop_order_items", "order_id", "no_product", _not_in("product_id", "shop_products")),
+    _broken("shop_order_items", "order_id", "no_seller", _not_in("seller_id", "shop_sellers")),
+    _broken("shop_payments", "order_id", "no_order", _not_in("order_id", "shop_orders")),
+    _broken("shop_reviews", "review_id", "valid_review", f"NOT coalesce({_known('review_score')} AND review_score BETWEEN 1 AND 5, false)"),
+    _broken("shop_reviews", "review_id", "no_order", _not_in("order_id", "shop_orders")),
+    _broken("shop_customers", "customer_id", "repeated_id", _repeats("customer_id", "shop_customers")),
+    _broken("shop_products", "product_id", "repeated_id", _repeats("product_id", "shop_products")),
+])
+
+SELLER_SCORECARD_SQL = _M + f"""
+SELECT m.seller_id, any_value(s.seller_state) AS seller_state, count(DISTINCT order_id)::BIGINT AS order_count,
+       {_sum2('item_revenue_usd')} AS revenue_usd,
+       {_pct('count(*) FILTER (WHERE order_delivered_carrier_date > handover)', 'count(order_delivered_carrier_date > handover)')}
+           AS late_handover_pct,
+       {_pct('count(*) FILTER (WHERE on_time)', 'count(*)')} AS on_time_pct, {_mean('review_score', 1, 2)} AS avg_review
+FROM (SELECT *, {_ts('shipping_limit_date')} AS handover FROM analytics_master) m
+LEFT JOIN shop_sellers s ON m.seller_id = s.seller_id
+WHERE {_DELIVERED} AND m.seller_id IS NOT NULL GROUP BY m.seller_id
+"""

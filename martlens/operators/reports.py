@@ -27,6 +27,7 @@ from martlens.functions import (
     exact_ratio_pct,
     exact_sum_2dp,
     floor_days_between,
+    parse_timestamp,
     row_round,
     title_words,
 )
@@ -358,3 +359,25 @@ def review_by_delivery_delay(master: DataFrame) -> DataFrame:
         )
         .orderBy("band_order")
     )
+
+
+def seller_scorecard(master: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller of delivered items: state, distinct orders, revenue, percentage of items
+    handed to the carrier after the shipping limit, percentage on time, and mean rating.
+
+    Late hand-overs are counted among items with both times known. Sellers missing from the
+    seller list have no state."""
+    carried, limit = F.col("order_delivered_carrier_date"), parse_timestamp(F.col("shipping_limit_date"))
+    scores = (
+        delivered_scope(master).filter(F.col("seller_id").isNotNull())
+        .groupBy("seller_id")
+        .agg(
+            _orders().alias("order_count"),
+            exact_sum_2dp(F.col("item_revenue_usd")).alias("revenue_usd"),
+            exact_ratio_pct(F.count_if(carried > limit), F.count(carried > limit)).alias("late_handover_pct"),
+            exact_ratio_pct(F.count_if(F.col("on_time")), F.count(F.lit(1))).alias("on_time_pct"),
+            exact_mean(F.col("review_score"), 1, 2).alias("avg_review"),
+        )
+    )
+    return scores.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
+        "seller_id", "seller_state", "order_count", "revenue_usd", "late_handover_pct", "on_time_pct", "avg_review")

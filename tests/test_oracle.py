@@ -58,6 +58,12 @@ PAIRS = {
     "load_tables": sql.LOAD_TABLES_SQL,
     "ingest_run": sql.INGEST_RUN_SQL,
     "report_bundle": sql.REPORT_BUNDLE_SQL,
+    "cohort_retention": sql.COHORT_RETENTION_SQL,
+    "repeat_buyer_share": sql.REPEAT_BUYER_SHARE_SQL,
+    "complaint_words": sql.COMPLAINT_WORDS_SQL,
+    "payment_reconciliation": sql.PAYMENT_RECONCILIATION_SQL,
+    "quarantine_run": sql.QUARANTINE_SQL,
+    "seller_scorecard": sql.SELLER_SCORECARD_SQL,
 }
 
 ORDERED = {
