@@ -22,7 +22,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.operators import audit, cleaning, customers, master, quality, reports, rollups
+from martlens.operators import audit, cleaning, customers, historic_rates, lateness, master, quality, reports, rollups
 from martlens.plans import bundle, etl
 from martlens.schemas import MASTER_SCHEMA, ORDER_TIMESTAMP_COLUMNS, REQUIRED_TABLES
 from martlens.sources import csv, rates
@@ -398,6 +398,31 @@ def seller_scorecard(spark: SparkSession, src: str, rate: float = DEFAULT_RATE)
     return reports.seller_scorecard(materialized_master(spark, src, rate), _one(spark, src, "shop_sellers"))
 
 
+def revenue_at_historic_rates(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Monthly delivered revenue at the rate of each purchase time, beside that at ``rate``."""
+    pages = _one(spark, src, "rate_pages")
+    history = historic_rates.rate_history(pages, rates.extract_rates(pages))
+    return historic_rates.revenue_at_historic_rates(materialized_master(spark, src, rate), history)
+
+
+def late_delivery_risk(spark: SparkSession, src: str, since: str = "2018-01-01 00:00:00") -> DataFrame:
+    """How likely each order placed from ``since`` on is to arrive late."""
+    t = _inputs(spark, src, ("shop_orders", "shop_order_items", "shop_customers", "shop_sellers"))
+    return lateness.late_delivery_risk(lateness.purchase_facts(*t.values()), since)
+
+
+def reports_from_files(spark: SparkSession, src: str, files: dict[str, str], store: TableStore, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Every figure of the eight reports over exports whose names ``files`` maps to tables.
+
+    The raw tables, the master and the figures are kept in ``store``, replacing earlier ones."""
+    etl.ingest(spark, src, store, rate, files)
+    store.write(etl.MASTER_TABLE, etl.build_from_store(spark, store, rate), partition_by=("order_year",))
+    facts = etl.read_master(store)
+    all_reports = {**bundle.report_bundle(facts), "top_categories": reports.top_categories(facts)}
+    store.write("report_figures", bundle.report_figures(all_reports).coalesce(1))
+    return store.read("report_figures")
+
+
 # -- people and raw-data checks ---------------------------------------------------
 
 

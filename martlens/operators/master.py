@@ -13,9 +13,6 @@ semantics (left joins on independent keys commute):
 2. orders join customers on ``customer_id``, then the two per-order rollups
    on ``order_id`` (both already hash partitioned by it);
 3. orders fan out to their items on ``order_id``, reusing that partitioning.
-   The item side of this left join cannot be split by adaptive execution, so
-   orders with a very large number of item rows are found from a small sample
-   and joined separately, their items spread over salt buckets.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ the top-twenty shares). The other reports ignore both.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +68,15 @@ def bundle_summary(bundle: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def report_figures(bundle: dict[str, DataFrame]) -> DataFrame:
+    """Every figure of the reports as one row: ``report``, ``label`` (the row's first column as text),
+    ``measure`` (a further numeric column) and ``value``. The headline figures have the label ``all``."""
+    parts = []
+    for name, df in bundle.items():
+        label, rest = (F.lit("all"), df.dtypes) if name == "kpi_summary" else (F.col(df.columns[0]).cast("string"), df.dtypes[1:])
+        figures = F.array(*(F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                            for c, kind in rest if kind in ("bigint", "double")))
+        parts.append(df.select(F.lit(name).alias("report"), label.alias("label"), F.inline(figures)))
+    return reduce(DataFrame.unionByName, parts)

@@ -150,6 +150,21 @@ class TableStore:
         used = {p for v in now for p in v.paths}
         return [v for v in self._versions() if v not in now and not used & set(v.paths)]
 
+    def superseded_versions(self) -> DataFrame:
+        """One row per version that a later write of its table has replaced: ``table_name``, ``version``
+        (from 1 in writing order), ``row_count``, and ``size_bytes``, the space that freeing it would give.
+
+        Folders that the current version still uses don't count as space. Nothing is deleted."""
+        found = []
+        for table in self.tables():
+            *old, now = sorted((v for v in self._versions() if v.table == table), key=lambda v: v.version)
+            for number, v in enumerate(old, 1):
+                csv = {**CSV_WRITE_OPTIONS, "multiLine": "true"} if v.format == "csv" else None
+                rows = self.read_version(v, options=csv).count() if v.paths else 0
+                unused = [self._fs_path(p) for p in v.paths if p not in now.paths]
+                found.append((table, number, rows, sum(fs.getContentSummary(p).getLength() for p, fs in unused)))
+        return self.spark.createDataFrame(found, "table_name string, version bigint, row_count bigint, size_bytes bigint")
+
     def version_for(self, table: str, run_key: str) -> Version | None:
         """The latest committed version of ``table`` written under ``run_key``."""
         mine = [v for v in self._versions() if v.table == table and v.run_key == run_key]
@@ -163,6 +178,7 @@ class TableStore:
 
         The record is written under a hidden name and renamed into place, so a
         reader sees either the whole record or none of it."""
+        known = self._versions()  # before publishing, or the log would bring this record too
         record = {
             "table": v.table, "version": v.version, "paths": list(v.paths), "format": v.format,
             "partition_by": list(v.partition_by), "run_key": v.run_key,
@@ -178,7 +194,7 @@ class TableStore:
         if not fs.rename(staged, final):
             raise OSError(f"could not publish commit record {final}")
         with self._lock:
-            self._versions().append(v)
+            known.append(v)
 
     def _partition_dirs(self, path: str, column: str) -> tuple[str, ...]:
         """The ``column=value`` folders directly under ``path``."""
