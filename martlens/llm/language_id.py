@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from martlens.llm.lineage import stored
 from martlens.llm.words import pieces
 
+#: Different texts to learn a language from, at most.
 SAMPLE = 4_000
 TABLE = 1 << 16
 SMOOTHING = 5.0
@@ -44,37 +45,38 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return hashed.astype(np.int64), starts
 
 
-def _counts(languages: list[str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros((len(languages), TABLE), np.int64)
-        for rows in batches:
-            for one in pieces(rows["text"]):
-                part = rows.iloc[one]
-                hashed, starts = trigrams(list(part["text"]))
-                owner = part["lang"].map(languages.index).to_numpy()
-                row = np.repeat(owner, np.diff(np.r_[starts, len(hashed)]))
-                total += np.bincount(row * TABLE + hashed, minlength=total.size).reshape(total.shape)
-        yield pd.DataFrame({"lang": np.arange(len(languages)), "counts": [t.tobytes() for t in total]})
-    return run
+def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    total: dict[str, np.ndarray] = {}
+    for rows in batches:
+        for one in pieces(rows["text"]):
+            for language, texts in rows.iloc[one].groupby("lang")["text"]:
+                found = np.bincount(trigrams(list(texts))[0], minlength=TABLE)
+                total[language] = total.get(language, 0) + found
+    yield pd.DataFrame({"lang": list(total), "counts": [t.tobytes() for t in total.values()]})
 
 
 def fit_languages(texts: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """(languages, log-probability of each trigram per language) from ``texts`` (``text``,
-    ``lang``), of which at most ``most`` different texts are used, those with the lowest hashes."""
-    rows = texts.select(F.lower("lang").alias("lang"), "text").filter("lang is not null and text is not null")
-    # Hashes alone are sorted; texts move only once they are chosen.
+    ``lang``).
+
+    Every language that any row declares is known, however rare. One with up to about ``most``
+    different texts learns from all of them, others from about ``most``, those with the lowest hashes."""
+    rows = texts.select(F.lower("lang").alias("lang"), "text").filter("text is not null").filter(F.col("lang") != UNDETERMINED)
     hashed = F.xxhash64("text")
-    last = rows.select(hashed.alias("h")).distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
-    rows = stored(rows.filter(hashed <= F.lit(last)).groupBy("text").agg(F.min("lang").alias("lang")))
-    languages = sorted(r["lang"] for r in rows.select("lang").distinct().collect())
-    total = np.zeros((len(languages) + 1, TABLE))
-    if languages:
-        for r in rows.mapInPandas(_counts(languages), "lang int, counts binary").toLocalIterator():
-            total[r["lang"]] += np.frombuffer(r["counts"], np.int64)
-    total[:, 0] = 0
-    chance = np.log((total + 0.1) / (total + 0.1).sum(axis=1, keepdims=True))
-    chance[:, 0] = 0
-    return [*languages, UNDETERMINED], chance.astype(np.float32)
+    # Languages are counted by hashes alone; texts move only once they are chosen.
+    sizes = stored(rows.groupBy("lang").agg(F.approx_count_distinct(hashed).alias("different")))
+    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    share = F.lit(most) / F.greatest("different", F.lit(1))
+    rows = rows.join(F.broadcast(sizes), "lang").filter(hashed / F.lit(2.0**64) + 0.5 <= share).select("lang", "text").distinct()
+    total = {language: np.zeros(TABLE) for language in [*languages, UNDETERMINED]}
+    for r in rows.mapInPandas(_counts, "lang string, counts binary").toLocalIterator():
+        total[r["lang"]] += np.frombuffer(r["counts"], np.int64)
+    chance = np.zeros((len(languages) + 1, TABLE), np.float32)
+    for row, language in zip(chance, [*languages, UNDETERMINED], strict=True):
+        counts = total.pop(language)
+        counts[0] = 0
+        row[1:] = np.log((counts + 0.1) / (counts + 0.1).sum())[1:]
+    return [*languages, UNDETERMINED], chance
 
 
 def text_evidence(chance: np.ndarray):
@@ -133,8 +135,8 @@ def identify_languages(rows: DataFrame, languages: list[str], chance: np.ndarray
     said = F.exists("logs", lambda x: x != 0)
     top = F.array_max("logs")
     sure = read.filter(said).withColumn("raised", F.transform("logs", lambda x: F.exp(x - top)))
-    total = sum((F.col("raised")[i] for i in range(1, n)), F.col("raised")[0])
-    shares = [F.coalesce(F.sum(F.col("raised")[i] / total), F.lit(0.0)) for i in range(n)]
+    sure = sure.withColumn("total", F.aggregate("raised", F.lit(0.0), lambda x, y: x + y))
+    shares = [F.coalesce(F.sum(F.col("raised")[i] / F.col("total")), F.lit(0.0)) for i in range(n)]
     everywhere = np.array([sure.agg(F.array(*shares)).first()[0]])
     joined = read
     for kind, keys in {"declared": ["declared"], "suffix": ["suffix"], "domain": ["domain"], "host": ["domain", "host"]}.items():
