@@ -15,6 +15,9 @@ rows before the shuffle, so that of a very common group only leaders travel.
 The order differs from band to band, so that two close documents which miss each
 other behind different leaders in one bucket meet in another. Linked documents
 form classes.
+
+Sketches only estimate the similarity. They decide pairs far from the threshold; for those
+near it, the similarity is computed from the texts.
 """
 
 from __future__ import annotations
@@ -33,8 +36,6 @@ from martlens.llm.words import mix, pieces, split_words
 WORDS = 5
 COORDINATES = 512
 BANDS, BAND_ROWS = 24, 5
-#: About one standard error of the similarity estimated from a sketch.
-SLACK = 0.02
 _EVEN = np.uint8(0b01010101)
 
 
@@ -128,6 +129,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             prints, sketches, bands, some = sign(list(rows["text"]))
             yield pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy(),
+                "text_hash": rows["text_hash"].to_numpy(),
                 "fingerprint": prints,
                 "sketch": [s.tobytes() for s in sketches],
                 "bands": list(bands.view(np.int64)),
@@ -142,28 +144,61 @@ def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return 1 - np.bitwise_count(differ).sum(axis=1, dtype=np.int64) / COORDINATES / 0.75
 
 
-def follow_leaders(bucket: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(which rows lead, linked rows, the leader of each link) for rows sorted by bucket.
+def slack(threshold: float) -> float:
+    """Four standard errors of the similarity that sketches estimate for a pair at ``threshold``."""
+    agree = 0.25 + 0.75 * threshold
+    return 4 * (agree * (1 - agree) / COORDINATES) ** 0.5 / 0.75
+
+
+def weighted_runs(texts: list[str | None]) -> list[bytes]:
+    """Each text's different word runs, as pairs of hash and weight."""
+    runs, owner, _ = word_runs(texts)
+    order = np.lexsort((runs, owner))
+    runs, owner = runs[order], owner[order]
+    first = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][: len(runs)])
+    weights = 1 + np.log(np.diff(np.r_[first, len(runs)]))
+    table = np.stack([runs[first], weights.view(np.uint64)], axis=1)
+    cuts = np.searchsorted(owner[first], np.arange(len(texts) + 1))
+    return [table[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+
+
+def exact_similarity(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Weighted Jaccard similarity of the ``weighted_runs`` in ``a`` and ``b``, pair by pair."""
+    table = np.frombuffer(b"".join([*a, *b]), np.uint64).reshape(-1, 2)
+    weights = table[:, 1].copy().view(np.float64)
+    pair = np.repeat(np.r_[np.arange(len(a)), np.arange(len(b))], [len(x) // 16 for x in [*a, *b]])
+    keys = mix(table[:, 0] + mix(pair.astype(np.uint64) + np.uint64(1)))
+    order = np.argsort(keys)
+    shared = keys[order[1:]] == keys[order[:-1]]
+    one, two = order[:-1][shared], order[1:][shared]
+    common = np.bincount(pair[one], np.minimum(weights[one], weights[two]), len(a))
+    return common / np.maximum(np.bincount(pair, weights, len(a)) - common, 1e-12)
+
+
+def follow_leaders(bucket: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(which rows lead, linked rows, the leader and similarity of each link) for rows sorted by bucket.
     Every row of a bucket is compared with each of its leaders."""
     group = np.cumsum(np.r_[False, bucket[1:] != bucket[:-1]]) if len(bucket) else np.zeros(0, np.int64)
     free, leads = np.ones(len(bucket), bool), np.zeros(len(bucket), bool)
-    rows, linked, leaders = np.arange(len(bucket)), [], []
+    rows, linked, leaders, alike = np.arange(len(bucket)), [], [], []
     while len(rows):
         first = rows[free[rows]]
         first = first[np.r_[True, group[first[1:]] != group[first[:-1]]]]
         leader = np.full(group[-1] + 1, -1)
         leader[group[first]] = first
         ahead = leader[group[rows]]
-        close = (rows != ahead) & (similarity(sketches[rows], sketches[ahead]) >= least)
+        same = similarity(sketches[rows], sketches[ahead])
+        close = (rows != ahead) & (same >= least)
         linked.append(rows[close])
         leaders.append(ahead[close])
+        alike.append(same[close])
         leads[first] = True
         free[first] = free[rows[close]] = False
         still = np.zeros(group[-1] + 1, bool)
         still[group[free.nonzero()[0]]] = True
         rows = rows[still[group[rows]]]
     join = lambda x: np.concatenate(x) if x else np.zeros(0, np.int64)
-    return leads, join(linked), join(leaders)
+    return leads, join(linked), join(leaders), join(alike)
 
 
 def _link(least: float):
@@ -174,11 +209,11 @@ def _link(least: float):
             rows = batch if carried is None else pd.concat([carried, batch], ignore_index=True)
             bucket, ids = rows["bucket"].to_numpy(), rows["text_id"].to_numpy()
             sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-            leads, linked, leaders = follow_leaders(bucket, sketches, least)
+            leads, linked, leaders, alike = follow_leaders(bucket, sketches, least)
             new = leads.copy()
             new[:old] = False
-            yield pd.DataFrame({"bucket": bucket[new], "text_id": ids[new], "sketch": rows["sketch"][new], "leader": None})
-            yield pd.DataFrame({"bucket": bucket[linked], "text_id": ids[linked], "sketch": None, "leader": ids[leaders]})
+            yield pd.DataFrame({"bucket": bucket[new], "text_id": ids[new], "sketch": rows["sketch"][new], "leader": None, "estimate": None})
+            yield pd.DataFrame({"bucket": bucket[linked], "text_id": ids[linked], "sketch": None, "leader": ids[leaders], "estimate": alike})
             carried = rows[leads & (bucket == bucket[-1])] if len(rows) else None
     return run
 
@@ -187,7 +222,40 @@ def _linked(rows: DataFrame, least: float) -> DataFrame:
     """Leaders (``leader`` null) and links of the buckets, as far as each partition holds them."""
     spread = F.xxhash64("bucket", "text_id")
     return rows.sortWithinPartitions("bucket", spread).mapInPandas(
-        _link(least), "bucket long, text_id long, sketch binary, leader long")
+        _link(least), "bucket long, text_id long, sketch binary, leader long, estimate double")
+
+
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for piece in pieces(batch["text"]):
+            rows = batch.iloc[piece]
+            yield pd.DataFrame({"text_id": rows["text_id"], "runs": weighted_runs(list(rows["text"]))})
+
+
+def _exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for piece in pieces(batch["runs_a"], 4_000_000):
+            rows = batch.iloc[piece]
+            yield pd.DataFrame({"a": rows["a"], "b": rows["b"], "similarity": exact_similarity(list(rows["runs_a"]), list(rows["runs_b"]))})
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The ``pairs`` (``a``, ``b``, ``estimate``) that are alike: surely by their estimate, or by their ``texts``."""
+    sure = F.col("estimate") >= threshold + slack(threshold)
+    unsure = stored(pairs.filter(~sure).select("a", "b").distinct())
+    ids = unsure.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    needed = texts.join(ids, "text_id", "left_semi").select("text_id", "text").dropDuplicates(["text_id"])
+    needed = stored(needed.mapInPandas(_runs, "text_id long, runs binary"))
+    for side in ("a", "b"):
+        unsure = unsure.join(needed.select(F.col("text_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
+    exact = unsure.select("a", "b", "runs_a", "runs_b").mapInPandas(_exact, "a long, b long, similarity double")
+    # Sums of weights differ in their last digits with the order of the runs.
+    return pairs.filter(sure).select("a", "b").unionByName(exact.filter(F.col("similarity") >= threshold - 1e-9).select("a", "b"))
+
+
+def _with_classes(rows: DataFrame, found: DataFrame, name: str, component: str) -> DataFrame:
+    classes = found.select(F.col("node").alias(name), F.col("component").alias(component))
+    return rows.join(classes, name, "left").withColumn(component, F.coalesce(component, name))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -213,6 +281,10 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
+def _edges(found: DataFrame) -> DataFrame:
+    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """One row per document: ``doc_id`` and ``class_id``, the smallest doc_id among the
     documents that it is connected to by links of ``threshold`` similarity or more.
@@ -220,25 +292,30 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Equal texts (up to
     white space and ASCII case) are one class. A text without words is like no other, so it
     is a class of its own; rows without a doc_id are left out. A repeated doc_id gives its
-    rows the same class. Similarity is estimated from ``COORDINATES`` darts, with a
-    standard error of about 0.02, and ``SLACK`` is allowed so that a pair at the threshold
-    is found."""
+    rows the same class. Pairs that sketches estimate within ``slack`` of the threshold are
+    decided by the exact similarity of their texts."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    signed = stored(docs.mapInPandas(_signatures, "doc_id long, fingerprint binary, sketch binary, bands array<long>"))
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    signed = stored(docs.mapInPandas(_signatures, "doc_id long, text_hash long, fingerprint binary, sketch binary, bands array<long>"))
     texts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("text_id"))
     copies = signed.select("doc_id", "fingerprint").join(texts, "fingerprint").select("doc_id", "text_id")
     firsts = signed.join(texts.select(F.col("text_id").alias("doc_id"), "fingerprint"), ["doc_id", "fingerprint"], "left_semi")
-    firsts = firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), "sketch", "bands")
+    firsts = stored(firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), "text_hash", "sketch", "bands"))
+    sketches = firsts.select("text_id", "sketch")
+    wordings = docs.withColumnRenamed("doc_id", "text_id").join(firsts.select("text_id", "text_hash"), ["text_id", "text_hash"], "left_semi")
     buckets = firsts.select("text_id", F.explode("bands").alias("bucket"))
     busy = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
-    met = buckets.join(busy, "bucket", "left_semi").join(firsts.select("text_id", "sketch"), "text_id")
-    least = threshold - SLACK
-    near = stored(_linked(met, least))
+    spots = stored(buckets.join(busy, "bucket", "left_semi"))
+    least = threshold - slack(threshold)
+    near = stored(_linked(spots.join(sketches, "text_id"), least))
     leaders = near.filter("leader is null").select("bucket", "text_id", "sketch").repartition("bucket")
     links = near.unionByName(_linked(leaders, least)).filter("leader is not null")
-    edges = links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"))
-    edges = edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b")))
-    found = components(edges)
+    links = stored(links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "estimate").distinct())
+    sure = links.filter(F.col("estimate") >= threshold + slack(threshold)).select("a", "b")
+    found = components(sure)
+    between = _with_classes(_with_classes(links, found, "a", "class_a"), found, "b", "class_b").filter("class_a <> class_b")
+    edges = _edges(found).unionByName(_confirmed(between.select("a", "b", "estimate"), wordings, threshold))
+    found = components(edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))))
     return (docs.filter("doc_id is not null").select("doc_id")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
