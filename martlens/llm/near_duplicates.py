@@ -11,10 +11,9 @@ looked at however long the text is, since longer texts stop at an earlier time.
 Documents that agree on a whole band of coordinates share a bucket. Each bucket
 is compared with its leaders: the first document leads, those close to it are
 linked to it, and the first of the rest leads next. Tasks do this on their own
-rows before the shuffle, so that of a very common group only leaders travel.
-The order differs from band to band, so that two close documents which miss each
-other behind different leaders in one bucket meet in another. Linked documents
-form classes.
+rows before the shuffle, so that of a very common group only leaders travel. Linked
+documents form classes. Where a bucket then still holds several classes, every two of its
+documents that lie in different classes are compared, so no close pair that shares a bucket is lost.
 
 Sketches only estimate the similarity. They decide pairs far from the threshold; for those
 near it, the similarity is computed from the texts.
@@ -36,6 +35,8 @@ from martlens.llm.words import mix, pieces, split_words
 WORDS = 5
 COORDINATES = 512
 BANDS, BAND_ROWS = 24, 5
+#: Rows of a bucket that are compared in one place with those outside its largest class.
+CROWD = 256
 _EVEN = np.uint8(0b01010101)
 
 
@@ -225,6 +226,42 @@ def _linked(rows: DataFrame, least: float) -> DataFrame:
         _link(least), "bucket long, text_id long, sketch binary, leader long, estimate double")
 
 
+def _across(least: float):
+    """Pairs of rows in one part of a bucket that lie in different classes and are estimated
+    at ``least`` or more. Rows come sorted by bucket and part; of two guests, neither is compared."""
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        bucket, part, ids, classes, guest = (rows[c].to_numpy() for c in ("bucket", "part", "text_id", "component", "guest"))
+        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+        at, step, found = np.arange(len(rows)), 0, []
+        while len(at):
+            step += 1
+            at = at[at + step < len(rows)]
+            at = at[(bucket[at] == bucket[at + step]) & (part[at] == part[at + step])]
+            one = at[(classes[at] != classes[at + step]) & ~(guest[at] & guest[at + step])]
+            same = similarity(sketches[one], sketches[one + step])
+            close = same >= least
+            one = one[close]
+            found.append(pd.DataFrame({"a": ids[one], "b": ids[one + step], "estimate": same[close]}))
+        return pd.concat(found, ignore_index=True)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            last = (batch["bucket"] == batch["bucket"].iloc[-1]) & (batch["part"] == batch["part"].iloc[-1])
+            if waiting and last.all() and (waiting[-1][["bucket", "part"]].iloc[-1] == batch[["bucket", "part"]].iloc[-1]).all():
+                waiting.append(batch)
+                continue
+            whole = pd.concat([*waiting, batch[~last]], ignore_index=True)
+            if len(whole):
+                yield compare(whole)
+            waiting = [batch[last]]
+        if waiting:
+            yield compare(pd.concat(waiting, ignore_index=True))
+    return run
+
+
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for piece in pieces(batch["text"]):
@@ -258,6 +295,24 @@ def _with_classes(rows: DataFrame, found: DataFrame, name: str, component: str)
     return rows.join(classes, name, "left").withColumn(component, F.coalesce(component, name))
 
 
+def _apart(spots: DataFrame, sketches: DataFrame, found: DataFrame, least: float) -> DataFrame:
+    """Pairs estimated at ``least`` or more that share a bucket but no class.
+
+    One of each such pair lies outside its bucket's largest class. Large buckets are dealt to parts, and
+    those outside the largest class visit every part."""
+    homes = _with_classes(spots, found, "text_id", "component")
+    sizes = homes.groupBy("bucket", "component").count().groupBy("bucket").agg(
+        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("classes"),
+        F.ceil(F.sum("count") / CROWD).cast("int").alias("parts")).filter("classes > 1")
+    home = F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")
+    visits = F.when(F.col("component") != F.col("largest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(home))
+    dealt = homes.join(sizes, "bucket").select("bucket", "text_id", "component", home.alias("home"), F.explode(visits).alias("part"))
+    dealt = dealt.join(sketches, "text_id").withColumn("guest", F.col("home") != F.col("part"))
+    pairs = dealt.select("bucket", "part", "text_id", "component", "guest", "sketch").repartition("bucket", "part").sortWithinPartitions(
+        "bucket", "part").mapInPandas(_across(least), "a long, b long, estimate double")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "estimate").distinct()
+
+
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for edges (a, b): the smallest node that each node is connected to.
 
@@ -306,15 +361,19 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     buckets = firsts.select("text_id", F.explode("bands").alias("bucket"))
     busy = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
     spots = stored(buckets.join(busy, "bucket", "left_semi"))
-    least = threshold - slack(threshold)
-    near = stored(_linked(spots.join(sketches, "text_id"), least))
+    near = stored(_linked(spots.join(sketches, "text_id"), threshold))
     leaders = near.filter("leader is null").select("bucket", "text_id", "sketch").repartition("bucket")
-    links = near.unionByName(_linked(leaders, least)).filter("leader is not null")
+    links = near.unionByName(_linked(leaders, threshold)).filter("leader is not null")
     links = stored(links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "estimate").distinct())
     sure = links.filter(F.col("estimate") >= threshold + slack(threshold)).select("a", "b")
     found = components(sure)
+    # Of the other links between two classes, the closest one is enough to try first.
     between = _with_classes(_with_classes(links, found, "a", "class_a"), found, "b", "class_b").filter("class_a <> class_b")
-    edges = _edges(found).unionByName(_confirmed(between.select("a", "b", "estimate"), wordings, threshold))
+    closest = between.groupBy(F.least("class_a", "class_b"), F.greatest("class_a", "class_b")).agg(
+        F.max(F.struct("estimate", "a", "b")).alias("pair")).select("pair.*")
+    found = components(_edges(found).unionByName(_confirmed(closest, wordings, threshold)))
+    apart = stored(_apart(spots, sketches, found, threshold - slack(threshold)))
+    edges = _edges(found).unionByName(_confirmed(apart, wordings, threshold))
     found = components(edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))))
     return (docs.filter("doc_id is not null").select("doc_id")
             .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
