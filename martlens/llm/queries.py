@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm import (
-    block_search, chat_rotation, exact_topk, language_id, license_scan, near_duplicates, packing, source_mixing,
-    text_likelihood, toxicity, vector_search,
+    block_search, chat_rotation, exact_topk, language_id, license_scan, merkle_manifest, near_duplicates, packing,
+    repeated_passages, source_mixing, text_likelihood, toxicity, vector_search, whitening,
 )
 
 TOKENIZER = "word_bpe_49k.json"
@@ -88,3 +88,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix at the target weights takes."""
     mixed = source_mixing.mix_sources(_table(spark, folder, "documents"))
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
+
+
+def manifest_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """A hash tree over all documents by language, and what verifying a copy finds in which every seventh
+    document (by a checksum of doc_id) has a wrong length."""
+    docs = _table(spark, folder, "documents")
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    digest = lambda length: merkle_manifest.record_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
+    return merkle_manifest.verify_rows(docs.select(
+        "doc_id", F.col("lang").alias("tree"), F.col("doc_id").alias("key"), digest(F.col("n_chars")).alias("leaf"),
+        digest(altered).alias("received")))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 20 words or more that occurred earlier, as digests."""
+    left = repeated_passages.without_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whole_number_vectors(rows: DataFrame) -> DataFrame:
+    """(``vec_id``, ``vector``) with each component in 64ths, rounded down, above a million; without
+    vectors that are null or have null or non-finite components."""
+    parts = F.col("embedding").cast("array<double>")
+    fine = F.forall(parts, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return rows.filter(fine).select("vec_id", F.transform(parts, lambda x: F.floor(x * 64) + 1_000_000).alias("vector"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on the 32 leading components of their covariance."""
+    found, learnt = whitening.whiten(whole_number_vectors(_table(spark, folder, "embeddings")))
+    n, sums = (learnt.n, learnt.sums) if learnt else (0, ())
+    apart = F.zip_with("vector", F.array(*(F.lit(s) for s in sums)).cast("array<bigint>"), lambda x, s: (x * n - s).cast("decimal(19,0)"))
+    # Beyond some four million vectors this sum can exceed a long; it is null then.
+    deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)")).try_cast("bigint")
+    return found.select("vec_id", "component", F.lit(n).cast("bigint").alias("n"), deviation.alias("deviation"), "whitened", "explained", "identity_error")

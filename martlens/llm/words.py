@@ -1,6 +1,6 @@
 """Whole texts as arrays of word hashes, computed on bytes by numpy.
 
-A word's hash depends only on its bytes (ASCII letters lower-cased), so equal
+A word's hash depends only on its bytes (ASCII letters lower-cased by default), so equal
 words have equal hashes in every task.
 """
 
@@ -17,7 +17,8 @@ PIECE_BYTES = 400_000
 
 WHITE_SPACE = b" \t\n\v\f\r"
 PUNCTUATION = bytes(b for b in range(128) if not chr(b).isalnum())
-_LOWER = np.arange(256, dtype=np.uint8)
+_SAME = np.arange(256, dtype=np.uint8)
+_LOWER = _SAME.copy()
 _LOWER[65:91] += 32
 
 
@@ -67,10 +68,11 @@ class Words:
         return self.stretch(self.start, self.end)
 
 
-def split_words(texts: Sequence[str | None], separators: bytes = WHITE_SPACE) -> Words:
-    """The words of ``texts``: runs of bytes outside ``separators``. A null text has none."""
+def split_words(texts: Sequence[str | None], separators: bytes = WHITE_SPACE, fold: bool = True) -> Words:
+    """The words of ``texts``: runs of bytes outside ``separators``, in lower case unless ``fold`` is
+    false. A null text has none."""
     raw = [(t or "").encode("utf-8", "replace") for t in texts]
-    data = _LOWER[np.frombuffer(b"\n".join([*raw, b"\n" * 8]), np.uint8)]
+    data = (_LOWER if fold else _SAME)[np.frombuffer(b"\n".join([*raw, b"\n" * 8]), np.uint8)]
     offsets = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw], dtype=np.int64)]).astype(np.int64)
     inside = np.ones(256, np.int8)
     inside[np.frombuffer(separators, np.uint8)] = 0
