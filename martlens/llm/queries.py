@@ -117,9 +117,11 @@ def whole_number_vectors(rows: DataFrame) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """All embeddings on the 32 leading components of their covariance."""
-    found, learnt = whitening.whiten(whole_number_vectors(_table(spark, folder, "embeddings")))
+    vectors = whitening.of_one_length(whole_number_vectors(_table(spark, folder, "embeddings")))
+    learnt = whitening.fit_whitening(vectors)
     n, sums = (learnt.n, learnt.sums) if learnt else (0, ())
     apart = F.zip_with("vector", F.array(*(F.lit(s) for s in sums)).cast("array<bigint>"), lambda x, s: (x * n - s).cast("decimal(19,0)"))
     # Beyond some four million vectors this sum can exceed a long; it is null then.
     deviation = F.aggregate(apart, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x * x).cast("decimal(38,0)")).try_cast("bigint")
-    return found.select("vec_id", "component", F.lit(n).cast("bigint").alias("n"), deviation.alias("deviation"), "whitened", "explained", "identity_error")
+    found = whitening.whiten(vectors.withColumn("deviation", deviation), learnt)
+    return found.select("vec_id", "component", F.lit(n).cast("bigint").alias("n"), "deviation", "whitened", "explained", "identity_error")

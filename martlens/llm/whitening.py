@@ -154,31 +154,32 @@ def fit_whitening(vectors: DataFrame, most: int = COMPONENTS) -> Whitening | Non
     return Whitening(n, totals, float(np.trace(covariance)), values, columns)
 
 
-def whiten(vectors: DataFrame, most: int = COMPONENTS) -> tuple[DataFrame, Whitening | None]:
-    """Every vector on the up to ``most`` leading components of all, and what was learnt.
-
-    ``vectors`` needs ``vector``, an array of whole numbers; other columns are kept. Rows come out once per component:
-    ``component`` from 1 by falling variance, ``whitened``, ``explained`` (the component's part of the total variance) and
-    ``identity_error``: how far the covariance of the whitened vectors, measured again over all rows, is from the
-    identity. Null vectors and those of another than the commonest length are left out; repeated rows
-    count again. Components without variance don't appear, so equal vectors and empty tables give no rows."""
+def of_one_length(vectors: DataFrame) -> DataFrame:
+    """``vectors`` without null and empty ones and those of another than the commonest length."""
     lengths = vectors.filter(F.size("vector") > 0).groupBy(F.size("vector").alias("dims")).count()
     common = lengths.orderBy(F.desc("count"), "dims").first()
-    usable = stored(vectors.filter(F.size("vector") == (common["dims"] if common else -1)))
-    learnt = fit_whitening(usable, most)
-    empty = usable.limit(0).select("*", *(F.lit(None).cast(t).alias(c) for c, t in (
-        ("component", "int"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double"))))
+    return stored(vectors.filter(F.size("vector") == (common["dims"] if common else -1)))
+
+
+def whiten(vectors: DataFrame, learnt: Whitening | None) -> DataFrame:
+    """Every vector on the components that ``fit_whitening`` learnt from the same ``vectors``.
+
+    ``vectors`` needs ``vector``, an array of whole numbers, of one length; other columns are kept. Rows come out once per
+    component: ``component`` from 1 by falling variance, ``whitened``, ``explained`` (the component's part of the total
+    variance) and ``identity_error``: how far the covariance of the whitened vectors, measured again over all rows, is
+    from the identity. Repeated rows count again. Components without variance don't appear, so equal vectors and
+    empty tables give no rows."""
     if learnt is None or not len(learnt.values):
-        return empty, learnt
+        return vectors.limit(0).select("*", *(F.lit(None).cast(t).alias(c) for c, t in (
+            ("component", "int"), ("whitened", "double"), ("explained", "double"), ("identity_error", "double"))))
     size = len(learnt.values)
-    error = float(np.abs(_products(usable, learnt.whiten, size) / learnt.n - np.eye(size)).max())
+    error = float(np.abs(_products(vectors, learnt.whiten, size) / learnt.n - np.eye(size)).max())
 
     @F.pandas_udf("array<double>")
     def projected(rows: pd.Series) -> pd.Series:
         return pd.Series(list(learnt.whiten(np.stack(rows))) if len(rows) else [], dtype=object)
 
     explained = F.array(*(F.lit(float(v / learnt.variance)) for v in learnt.values))
-    found = usable.withColumn("_found", projected("vector")).select("*", F.posexplode("_found").alias("_at", "whitened")).select(
-        *usable.columns, (F.col("_at") + 1).alias("component"), "whitened", F.get(explained, F.col("_at")).alias("explained"),
+    return vectors.select("*", F.posexplode(projected("vector")).alias("_at", "whitened")).select(
+        *vectors.columns, (F.col("_at") + 1).alias("component"), "whitened", F.get(explained, F.col("_at")).alias("explained"),
         F.lit(error).alias("identity_error"))
-    return found, learnt

@@ -134,8 +134,9 @@ def test_whitened_vectors_have_unit_covariance(spark):
     rows = (chance.standard_normal((500, 6)) @ chance.uniform(-40, 40, (6, 6))).astype(int) + 1_000_000
     rows = np.vstack([rows, rows[:20]])  # repeated rows count again
     df = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)] + [(900, None), (901, [1, 2]), (902, [])], "component_of long, vector array<long>")
-    found, learnt = whitening.whiten(df, 4)
-    got = found.toPandas()
+    vectors = whitening.of_one_length(df)
+    learnt = whitening.fit_whitening(vectors, 4)
+    got = whitening.whiten(vectors, learnt).toPandas()
     assert learnt.n == len(rows) and learnt.sums == tuple(rows.sum(axis=0))
     table = got.pivot_table(index="component_of", columns="component", values="whitened").to_numpy()
     assert table.shape == (520, 4)
@@ -147,5 +148,6 @@ def test_whitened_vectors_have_unit_covariance(spark):
 def test_whitening_without_variance_or_rows(spark):
     kind = "vec_id long, vector array<long>"
     for rows in ([], [(1, [3, 4])], [(1, [3, 4]), (2, [3, 4])], [(1, None)]):
-        found, _ = whitening.whiten(spark.createDataFrame(rows, kind))
+        vectors = whitening.of_one_length(spark.createDataFrame(rows, kind))
+        found = whitening.whiten(vectors, whitening.fit_whitening(vectors))
         assert found.columns == ["vec_id", "vector", "component", "whitened", "explained", "identity_error"] and found.collect() == []
