@@ -16,7 +16,9 @@ documents form classes. Where a bucket then still holds several classes, every t
 documents that lie in different classes are compared, so no close pair that shares a bucket is lost.
 
 Sketches only estimate the similarity. They decide pairs far from the threshold; for those
-near it, the similarity is computed from the texts.
+near it, the similarity is computed from the word runs. That happens in the task that holds both
+texts, which passes over pairs that are connected by then and returns only links that join two
+classes: fewer than it has texts.
 """
 
 from __future__ import annotations
@@ -35,13 +37,15 @@ from martlens.llm.words import mix, pieces, split_words
 WORDS = 5
 COORDINATES = 512
 BANDS, BAND_ROWS = 24, 5
-#: Rows of a bucket that are compared in one place with those outside its largest class.
-CROWD = 256
+#: Texts of a bucket in one block, and bytes of their word runs; two blocks are compared in one place.
+CROWD, CROWD_BYTES = 2_048, 16_000_000
+#: Word runs looked at together when pairs are decided.
+TOGETHER = 1_000_000
 _EVEN = np.uint8(0b01010101)
 
 
-def word_runs(texts: list[str | None], words: int = WORDS) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-    """(run hashes, text of each run, fingerprint of each text's words). A text with
+def word_runs(texts: list[str | None], words: int = WORDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(run hashes, text of each run, a number that stands for each text's words). A text with
     fewer words than a run is one run; one without words has none."""
     found = split_words(texts)
     hashes, bounds = found.hashes, found.bounds
@@ -54,9 +58,8 @@ def word_runs(texts: list[str | None], words: int = WORDS) -> tuple[np.ndarray,
         runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + following)
     place = np.arange(len(hashes)) - bounds[:-1][found.text]
     whole = place < np.maximum(counts - words + 1, 1)[found.text]
-    prints = [hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest()
-              for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    return runs[whole], found.text[whole], prints
+    prints = b"".join(hashlib.blake2b(hashes[a:b].tobytes(), digest_size=8).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True))
+    return runs[whole], found.text[whole], np.frombuffer(prints, np.int64)
 
 
 def _darts_until(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, until: np.ndarray,
@@ -105,8 +108,8 @@ def throw_darts(elements: np.ndarray, owner: np.ndarray, weights: np.ndarray, se
     return earliest
 
 
-def sign(texts: list[str | None]) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """(fingerprints, sketches, band hashes, which texts have words)."""
+def sign(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(numbers of the texts' words, sketches, band hashes, which texts have words)."""
     runs, owner, prints = word_runs(texts)
     order = np.lexsort((runs, owner))
     runs, owner = runs[order], owner[order]
@@ -128,13 +131,15 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for piece in pieces(batch["text"], 300_000):
             rows = batch.iloc[piece]
             prints, sketches, bands, some = sign(list(rows["text"]))
-            yield pd.DataFrame({
+            found = pd.DataFrame({
                 "doc_id": rows["doc_id"].to_numpy(),
                 "text_hash": rows["text_hash"].to_numpy(),
-                "fingerprint": prints,
+                "text_id": pd.array(prints, "Int64"),
                 "sketch": [s.tobytes() for s in sketches],
                 "bands": list(bands.view(np.int64)),
-            })[some & rows["doc_id"].notna().to_numpy()]
+            })
+            found.loc[~some, ["text_id", "sketch", "bands"]] = None
+            yield found
 
 
 def similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -151,29 +156,28 @@ def slack(threshold: float) -> float:
     return 4 * (agree * (1 - agree) / COORDINATES) ** 0.5 / 0.75
 
 
-def weighted_runs(texts: list[str | None]) -> list[bytes]:
-    """Each text's different word runs, as pairs of hash and weight."""
+def plain_runs(texts: list[str | None]) -> list[bytes]:
+    """Each text's word runs as hashes, as often as they occur."""
     runs, owner, _ = word_runs(texts)
-    order = np.lexsort((runs, owner))
-    runs, owner = runs[order], owner[order]
-    first = np.flatnonzero(np.r_[True, (runs[1:] != runs[:-1]) | (owner[1:] != owner[:-1])][: len(runs)])
-    weights = 1 + np.log(np.diff(np.r_[first, len(runs)]))
-    table = np.stack([runs[first], weights.view(np.uint64)], axis=1)
-    cuts = np.searchsorted(owner[first], np.arange(len(texts) + 1))
-    return [table[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
+    cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
+    return [runs[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
 
 
 def exact_similarity(a: list[bytes], b: list[bytes]) -> np.ndarray:
-    """Weighted Jaccard similarity of the ``weighted_runs`` in ``a`` and ``b``, pair by pair."""
-    table = np.frombuffer(b"".join([*a, *b]), np.uint64).reshape(-1, 2)
-    weights = table[:, 1].copy().view(np.float64)
-    pair = np.repeat(np.r_[np.arange(len(a)), np.arange(len(b))], [len(x) // 16 for x in [*a, *b]])
-    keys = mix(table[:, 0] + mix(pair.astype(np.uint64) + np.uint64(1)))
+    """Weighted Jaccard similarity of the ``plain_runs`` in ``a`` and ``b``, pair by pair."""
+    runs = np.frombuffer(b"".join([*a, *b]), np.uint64)
+    sizes = [len(x) // 8 for x in [*a, *b]]
+    pair = np.repeat(np.r_[np.arange(len(a)), np.arange(len(b))], sizes)
+    keys = mix(runs + mix(pair.astype(np.uint64) + np.uint64(1)))
     order = np.argsort(keys)
-    shared = keys[order[1:]] == keys[order[:-1]]
-    one, two = order[:-1][shared], order[1:][shared]
-    common = np.bincount(pair[one], np.minimum(weights[one], weights[two]), len(a))
-    return common / np.maximum(np.bincount(pair, weights, len(a)) - common, 1e-12)
+    keys, pair, left = keys[order], pair[order], order < sum(sizes[: len(a)])
+    first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    counts = np.diff(np.r_[first, len(keys)])
+    in_a = np.add.reduceat(left.astype(np.int64), first) if len(first) else first
+    weigh = lambda n: np.where(n > 0, 1 + np.log(np.maximum(n, 1)), 0)
+    one, two = weigh(in_a), weigh(counts - in_a)
+    common = np.bincount(pair[first], np.minimum(one, two), len(a))
+    return common / np.maximum(np.bincount(pair[first], np.maximum(one, two), len(a)), 1e-12)
 
 
 def follow_leaders(bucket: np.ndarray, sketches: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -202,7 +206,7 @@ def follow_leaders(bucket: np.ndarray, sketches: np.ndarray, least: float) -> tu
     return leads, join(linked), join(leaders), join(alike)
 
 
-def _link(least: float):
+def _link(least: float, sure: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         carried = None
         for batch in batches:
@@ -213,104 +217,147 @@ def _link(least: float):
             leads, linked, leaders, alike = follow_leaders(bucket, sketches, least)
             new = leads.copy()
             new[:old] = False
-            yield pd.DataFrame({"bucket": bucket[new], "text_id": ids[new], "sketch": rows["sketch"][new], "leader": None, "estimate": None})
-            yield pd.DataFrame({"bucket": bucket[linked], "text_id": ids[linked], "sketch": None, "leader": ids[leaders], "estimate": alike})
+            yield pd.DataFrame({"bucket": bucket[new], "text_id": ids[new], "sketch": rows["sketch"][new], "leader": None})
+            linked, leaders = linked[alike >= sure], leaders[alike >= sure]
+            yield pd.DataFrame({"bucket": bucket[linked], "text_id": ids[linked], "sketch": None, "leader": ids[leaders]})
             carried = rows[leads & (bucket == bucket[-1])] if len(rows) else None
     return run
 
 
-def _linked(rows: DataFrame, least: float) -> DataFrame:
-    """Leaders (``leader`` null) and links of the buckets, as far as each partition holds them."""
+def _linked(rows: DataFrame, threshold: float) -> DataFrame:
+    """Leaders (``leader`` null) of the buckets, as far as each partition holds them, and sure links to them."""
     spread = F.xxhash64("bucket", "text_id")
     return rows.sortWithinPartitions("bucket", spread).mapInPandas(
-        _link(least), "bucket long, text_id long, sketch binary, leader long, estimate double")
-
-
-def _across(least: float):
-    """Pairs of rows in one part of a bucket that lie in different classes and are estimated
-    at ``least`` or more. Rows come sorted by bucket and part; of two guests, neither is compared."""
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        bucket, part, ids, classes, guest = (rows[c].to_numpy() for c in ("bucket", "part", "text_id", "component", "guest"))
-        sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
-        at, step, found = np.arange(len(rows)), 0, []
-        while len(at):
-            step += 1
-            at = at[at + step < len(rows)]
-            at = at[(bucket[at] == bucket[at + step]) & (part[at] == part[at + step])]
-            one = at[(classes[at] != classes[at + step]) & ~(guest[at] & guest[at + step])]
-            same = similarity(sketches[one], sketches[one + step])
-            close = same >= least
-            one = one[close]
-            found.append(pd.DataFrame({"a": ids[one], "b": ids[one + step], "estimate": same[close]}))
-        return pd.concat(found, ignore_index=True)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        waiting: list[pd.DataFrame] = []
-        for batch in batches:
-            if not len(batch):
-                continue
-            last = (batch["bucket"] == batch["bucket"].iloc[-1]) & (batch["part"] == batch["part"].iloc[-1])
-            if waiting and last.all() and (waiting[-1][["bucket", "part"]].iloc[-1] == batch[["bucket", "part"]].iloc[-1]).all():
-                waiting.append(batch)
-                continue
-            whole = pd.concat([*waiting, batch[~last]], ignore_index=True)
-            if len(whole):
-                yield compare(whole)
-            waiting = [batch[last]]
-        if waiting:
-            yield compare(pd.concat(waiting, ignore_index=True))
-    return run
+        _link(threshold, threshold + slack(threshold)), "bucket long, text_id long, sketch binary, leader long")
 
 
 def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for piece in pieces(batch["text"]):
             rows = batch.iloc[piece]
-            yield pd.DataFrame({"text_id": rows["text_id"], "runs": weighted_runs(list(rows["text"]))})
+            yield pd.DataFrame({"text_id": rows["text_id"], "runs": plain_runs(list(rows["text"]))})
 
 
-def _exact(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """Rows that come sorted by ``keys``, in tables that hold all rows of their keys."""
+    waiting: list[pd.DataFrame] = []
     for batch in batches:
-        for piece in pieces(batch["runs_a"], 4_000_000):
-            rows = batch.iloc[piece]
-            yield pd.DataFrame({"a": rows["a"], "b": rows["b"], "similarity": exact_similarity(list(rows["runs_a"]), list(rows["runs_b"]))})
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """The ``pairs`` (``a``, ``b``, ``estimate``) that are alike: surely by their estimate, or by their ``texts``."""
-    sure = F.col("estimate") >= threshold + slack(threshold)
-    unsure = stored(pairs.filter(~sure).select("a", "b").distinct())
-    ids = unsure.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    needed = texts.join(ids, "text_id", "left_semi").select("text_id", "text").dropDuplicates(["text_id"])
-    needed = stored(needed.mapInPandas(_runs, "text_id long, runs binary"))
-    for side in ("a", "b"):
-        unsure = unsure.join(needed.select(F.col("text_id").alias(side), F.col("runs").alias(f"runs_{side}")), side)
-    exact = unsure.select("a", "b", "runs_a", "runs_b").mapInPandas(_exact, "a long, b long, similarity double")
-    # Sums of weights differ in their last digits with the order of the runs.
-    return pairs.filter(sure).select("a", "b").unionByName(exact.filter(F.col("similarity") >= threshold - 1e-9).select("a", "b"))
-
-
-def _with_classes(rows: DataFrame, found: DataFrame, name: str, component: str) -> DataFrame:
-    classes = found.select(F.col("node").alias(name), F.col("component").alias(component))
-    return rows.join(classes, name, "left").withColumn(component, F.coalesce(component, name))
-
-
-def _apart(spots: DataFrame, sketches: DataFrame, found: DataFrame, least: float) -> DataFrame:
-    """Pairs estimated at ``least`` or more that share a bucket but no class.
-
-    One of each such pair lies outside its bucket's largest class. Large buckets are dealt to parts, and
-    those outside the largest class visit every part."""
-    homes = _with_classes(spots, found, "text_id", "component")
-    sizes = homes.groupBy("bucket", "component").count().groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("classes"),
-        F.ceil(F.sum("count") / CROWD).cast("int").alias("parts")).filter("classes > 1")
-    home = F.pmod(F.xxhash64("text_id"), F.col("parts")).cast("int")
-    visits = F.when(F.col("component") != F.col("largest"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(home))
-    dealt = homes.join(sizes, "bucket").select("bucket", "text_id", "component", home.alias("home"), F.explode(visits).alias("part"))
-    dealt = dealt.join(sketches, "text_id").withColumn("guest", F.col("home") != F.col("part"))
-    pairs = dealt.select("bucket", "part", "text_id", "component", "guest", "sketch").repartition("bucket", "part").sortWithinPartitions(
-        "bucket", "part").mapInPandas(_across(least), "a long, b long, estimate double")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "estimate").distinct()
+        if not len(batch):
+            continue
+        last = (batch[keys] == batch[keys].iloc[-1]).all(axis=1)
+        if waiting and last.all() and (waiting[-1][keys].iloc[-1] == batch[keys].iloc[-1]).all():
+            waiting.append(batch)
+            continue
+        whole = pd.concat([*waiting, batch[~last]], ignore_index=True)
+        if len(whole):
+            yield whole
+        waiting = [batch[last]]
+    if waiting:
+        yield pd.concat(waiting, ignore_index=True)
+
+
+PART = ["bucket", "low", "high"]
+
+
+def _close_pairs(rows: pd.DataFrame, least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, other rows, estimates) of the pairs that a table of whole parts has to compare and that are estimated at
+    ``least`` or more: of different classes, from the part's two blocks, and in no earlier bucket together."""
+    bucket, low, high, block, classes = (rows[c].to_numpy() for c in (*PART, "block", "component"))
+    sketches = np.frombuffer(b"".join(rows["sketch"]), np.uint8).reshape(len(rows), -1)
+    bands = np.stack(rows["bands"])
+    at, step = np.arange(len(rows)), 0
+    while len(at):
+        step += 1
+        at = at[at + step < len(rows)]
+        at = at[(bucket[at] == bucket[at + step]) & (low[at] == low[at + step]) & (high[at] == high[at + step])]
+        one = at[(classes[at] != classes[at + step]) & ((block[at] != block[at + step]) | (low[at] == high[at]))]
+        same = similarity(sketches[one], sketches[one + step])
+        one, same = one[same >= least], same[same >= least]
+        first = np.argmax(bands[one] == bands[one + step], axis=1)
+        here = bands[one, first] == bucket[one]
+        yield one[here], one[here] + step, same[here]
+
+
+def _with_partner(least: float):
+    """The rows that have a close pair to decide."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _groups(batches, PART):
+            paired = np.zeros(len(rows), bool)
+            for one, two, _ in _close_pairs(rows, least):
+                paired[one] = paired[two] = True
+            yield rows.loc[paired, ["bucket", "text_id"]]
+    return run
+
+
+def _joining(threshold: float):
+    """Links between classes, as many as it takes to connect what the parts' close pairs connect."""
+    least, sure = threshold - slack(threshold), threshold + slack(threshold)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _groups(batches, PART):
+            ids, runs = rows["text_id"].to_numpy(), rows["runs"].to_numpy()
+            length = rows["runs"].str.len().to_numpy() // 8
+            group, links = np.unique(rows["component"], return_inverse=True)[1], []
+
+            def join(pairs: np.ndarray) -> None:
+                for i, j in pairs:
+                    if group[i] != group[j]:
+                        links.append((ids[i], ids[j]))
+                        group[group == group[j]] = group[i]
+
+            for one, two, estimate in _close_pairs(rows, least):
+                pairs = np.stack([one, two], axis=1)
+                join(pairs[estimate >= sure])
+                pairs = pairs[estimate < sure]
+                while len(pairs):
+                    pairs = pairs[group[pairs[:, 0]] != group[pairs[:, 1]]]
+                    n = 1 + np.searchsorted(np.cumsum(length[pairs].sum(axis=1)), TOGETHER)
+                    now, pairs = pairs[:n], pairs[n:]
+                    # Sums of weights differ in their last digits with the order of the runs.
+                    join(now[exact_similarity(list(runs[now[:, 0]]), list(runs[now[:, 1]])) >= threshold - 1e-9])
+            yield pd.DataFrame(links, columns=["a", "b"])
+    return run
+
+
+def _with_classes(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """``rows`` with the ``component`` that their text lies in."""
+    return rows.join(found.withColumnRenamed("node", "text_id"), "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+
+
+def _dealt(spots: DataFrame, found: DataFrame) -> DataFrame:
+    """Buckets that hold several classes, cut to parts in which each two of their texts from different classes meet once.
+
+    ``spots`` has ``bucket``, ``text_id`` and ``weight``, the text's share of a block. A bucket's largest class and
+    the others are cut to blocks. A part is two blocks (``low``, ``high``) of which at least one is of the others, so
+    a large class isn't compared with itself."""
+    homes = _with_classes(spots, found)
+    sizes = homes.groupBy("bucket", "component").agg(F.sum("weight").alias("weight")).groupBy("bucket").agg(
+        F.max(F.struct("weight", "component")).alias("largest"), F.sum("weight").alias("all"), F.count("*").alias("classes"))
+    blocks = lambda weight: F.greatest(F.ceil(weight), F.lit(1)).cast("int")
+    sizes = sizes.filter("classes > 1").select(
+        "bucket", F.col("largest.component").alias("largest"), blocks(F.col("largest.weight")).alias("inner"),
+        blocks(F.col("all") - F.col("largest.weight")).alias("outer"))
+    other = F.col("component") != F.col("largest")
+    place = lambda n: F.pmod(F.xxhash64("text_id"), F.col(n)).cast("int")
+    met = F.explode(F.sequence(F.lit(0), F.when(other, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1))
+    return (homes.join(sizes, "bucket").withColumn("block", F.when(other, place("outer")).otherwise(F.col("outer") + place("inner")))
+            .select("bucket", "text_id", "component", "block", met.alias("met"))
+            .select("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "text_id", "component"))
+
+
+def _parts(dealt: DataFrame, texts: DataFrame) -> DataFrame:
+    return dealt.join(texts, "text_id").repartition(*PART).sortWithinPartitions(*PART)
+
+
+def _links_across(spots: DataFrame, signatures: DataFrame, texts: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all classes of ``found`` with a pair of texts of ``threshold`` similarity in one of the
+    buckets ``spots``. ``texts`` gives the text of each text_id."""
+    dealt = _dealt(spots.withColumn("weight", F.lit(1 / CROWD)), found)
+    near = stored(_parts(dealt, signatures).mapInPandas(_with_partner(threshold - slack(threshold)), "bucket long, text_id long").distinct())
+    needed = texts.join(near.select("text_id").distinct(), "text_id", "left_semi").dropDuplicates(["text_id"])
+    runs = stored(needed.select("text_id", "text").mapInPandas(_runs, "text_id long, runs binary"))
+    weighed = near.join(runs.select("text_id", F.greatest(F.length("runs") / CROWD_BYTES, F.lit(1 / CROWD)).alias("weight")), "text_id")
+    return _parts(_dealt(weighed, found), signatures.join(runs, "text_id")).mapInPandas(_joining(threshold), "a long, b long")
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -336,8 +383,31 @@ def components(edges: DataFrame) -> DataFrame:
         before = now
 
 
-def _edges(found: DataFrame) -> DataFrame:
-    return found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+def _signed(docs: DataFrame) -> DataFrame:
+    """Each row's doc_id, ``text_hash``, and the sketch and bands of its words, which ``text_id`` stands for."""
+    return stored(docs.select("doc_id", "text", "text_hash").mapInPandas(
+        _signatures, "doc_id long, text_hash long, text_id long, sketch binary, bands array<long>"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).withColumn(
+        "text_hash", F.xxhash64("text"))
+
+
+def _text_classes(docs: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """(``node``, ``component``) for every text_id that is connected to others."""
+    texts = stored(signed.filter("text_id is not null").groupBy("text_id").agg(
+        F.min("text_hash").alias("text_hash"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
+    buckets = texts.select("text_id", F.explode("bands").alias("bucket"))
+    busy = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
+    spots = stored(buckets.join(busy, "bucket", "left_semi"))
+    near = stored(_linked(spots.join(texts.select("text_id", "sketch"), "text_id"), threshold))
+    leaders = near.filter("leader is null").select("bucket", "text_id", "sketch").repartition("bucket")
+    links = near.unionByName(_linked(leaders, threshold)).filter("leader is not null")
+    found = components(links.select(F.col("text_id").alias("a"), F.col("leader").alias("b")))
+    wordings = docs.join(texts.select("text_id", "text_hash"), "text_hash").select("text_id", "text")
+    across = _links_across(spots, texts.select("text_id", "sketch", "bands"), wordings, found, threshold)
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(across))
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -346,42 +416,36 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Equal texts (up to
     white space and ASCII case) are one class. A text without words is like no other, so it
-    is a class of its own; rows without a doc_id are left out. A repeated doc_id gives its
-    rows the same class. Pairs that sketches estimate within ``slack`` of the threshold are
+    is a class of its own; rows without a doc_id are left out, but still connect others. Where rows repeat a
+    doc_id, each has the class of its own text. Pairs that sketches estimate within ``slack`` of the threshold are
     decided by the exact similarity of their texts."""
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    signed = stored(docs.mapInPandas(_signatures, "doc_id long, text_hash long, fingerprint binary, sketch binary, bands array<long>"))
-    texts = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("text_id"))
-    copies = signed.select("doc_id", "fingerprint").join(texts, "fingerprint").select("doc_id", "text_id")
-    firsts = signed.join(texts.select(F.col("text_id").alias("doc_id"), "fingerprint"), ["doc_id", "fingerprint"], "left_semi")
-    firsts = stored(firsts.dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("text_id"), "text_hash", "sketch", "bands"))
-    sketches = firsts.select("text_id", "sketch")
-    wordings = docs.withColumnRenamed("doc_id", "text_id").join(firsts.select("text_id", "text_hash"), ["text_id", "text_hash"], "left_semi")
-    buckets = firsts.select("text_id", F.explode("bands").alias("bucket"))
-    busy = buckets.groupBy("bucket").count().filter("count > 1").select("bucket")
-    spots = stored(buckets.join(busy, "bucket", "left_semi"))
-    near = stored(_linked(spots.join(sketches, "text_id"), threshold))
-    leaders = near.filter("leader is null").select("bucket", "text_id", "sketch").repartition("bucket")
-    links = near.unionByName(_linked(leaders, threshold)).filter("leader is not null")
-    links = stored(links.select(F.col("text_id").alias("a"), F.col("leader").alias("b"), "estimate").distinct())
-    sure = links.filter(F.col("estimate") >= threshold + slack(threshold)).select("a", "b")
-    found = components(sure)
-    # Of the other links between two classes, the closest one is enough to try first.
-    between = _with_classes(_with_classes(links, found, "a", "class_a"), found, "b", "class_b").filter("class_a <> class_b")
-    closest = between.groupBy(F.least("class_a", "class_b"), F.greatest("class_a", "class_b")).agg(
-        F.max(F.struct("estimate", "a", "b")).alias("pair")).select("pair.*")
-    found = components(_edges(found).unionByName(_confirmed(closest, wordings, threshold)))
-    apart = stored(_apart(spots, sketches, found, threshold - slack(threshold)))
-    edges = _edges(found).unionByName(_confirmed(apart, wordings, threshold))
-    found = components(edges.unionByName(copies.select(F.col("doc_id").alias("a"), F.col("text_id").alias("b"))))
-    return (docs.filter("doc_id is not null").select("doc_id")
-            .join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.coalesce("component", "doc_id").alias("class_id")))
+    docs = _keyed(docs)
+    signed = _signed(docs)
+    found = _text_classes(docs, signed, threshold)
+    smallest = _with_classes(signed.filter("text_id is not null").groupBy("text_id").agg(F.min("doc_id").alias("least")), found)
+    classes = smallest.groupBy("component").agg(F.min("least").alias("class_id"))
+    classes = smallest.join(classes, "component").select("text_id", "class_id")
+    return (signed.filter("doc_id is not null").select("doc_id", "text_id").join(classes, "text_id", "left")
+            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id")))
 
 
 def one_per_class(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with all its columns, keeping of each near-duplicate class the document with
-    the smallest doc_id. Rows without a doc_id are kept."""
-    others = near_duplicate_classes(docs, threshold).filter("class_id <> doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti")
+    """``docs`` with all its columns, keeping one row of each near-duplicate class: that with the smallest doc_id, rows
+    without one last. Texts without words are like no other, but of rows that are alike in doc_id and text one stays."""
+    keyed = _keyed(docs)
+    signed = _signed(keyed)
+    found = _text_classes(keyed, signed, threshold)
+    row = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    rows = signed.groupBy("text_id", "doc_id", "text_hash").agg(F.count("*").alias("copies"))
+    firsts = _with_classes(rows.filter("text_id is not null").groupBy("text_id").agg(F.min(F.struct(row.alias("row"), "copies")).alias("first")), found)
+    kept = firsts.groupBy("component").agg(F.min("first").alias("first")).select("first.row.doc_id", "first.row.text_hash", "first.copies")
+    kept = stored(kept.unionByName(rows.filter("text_id is null").select("doc_id", "text_hash", "copies"))
+                  .withColumnsRenamed({"doc_id": "_doc_id", "text_hash": "_text_hash"}))
+
+    def rows_of(some: DataFrame) -> DataFrame:
+        return docs.join(some, docs["doc_id"].cast("long").eqNullSafe(F.col("_doc_id")) & (
+            F.xxhash64(docs["text"].cast("string")) == F.col("_text_hash")), "left_semi")
+
+    if not kept.filter("copies > 1").head(1):
+        return rows_of(kept)
+    return rows_of(kept.filter("copies = 1")).unionByName(rows_of(kept.filter("copies > 1")).dropDuplicates(["doc_id", "text"]))
