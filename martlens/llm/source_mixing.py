@@ -22,6 +22,8 @@ from martlens.llm.lineage import stored
 WEIGHTS = (5, 2, 1)
 MOST_REPEATS = 3
 BLOCK = 256
+#: Levels of blocks; BLOCK ** LEVELS documents of a source are more than four billion.
+LEVELS = 4
 WORD = r"[^\x20\x09-\x0D]+"
 _EPS = 1e-9
 
@@ -89,19 +91,24 @@ def _round_blocks(rows: DataFrame) -> DataFrame:
             .select("source", "block", F.aggregate("docs", start, _duel).alias("state")))
 
 
+def first_block(spread: Column, units: Column) -> Column:
+    """The lowest block of one of a source's ``units``, of about ``BLOCK`` units each, by a hash."""
+    return F.pmod(spread, F.ceil(units / BLOCK))
+
+
+def block_above(block: Column, step: int) -> Column:
+    """The block of level ``step`` that takes in ``block``, as one of ``BLOCK``. The last level has a single one."""
+    return F.floor(block / BLOCK) if step < LEVELS - 1 else F.lit(0).cast("long")
+
+
 def _round_fractions(units: DataFrame) -> DataFrame:
     """(source, key, extra) for units (source, key, size, fraction, luck, units): ``extra`` is
     1 for those rounded up. ``units`` is the source's number of units."""
-    widths = [BLOCK, BLOCK**2, BLOCK**3]
-    blocks = [F.ceil(F.col("units") / w) for w in widths]
-    spread = lambda n: F.pmod(F.xxhash64("key", "luck"), n)
-    level = _round_blocks(units.withColumn("block", F.struct(*(spread(n).alias(f"b{i}") for i, n in enumerate(blocks)))))
-    decided = []
-    for step in range(len(widths)):
-        level = stored(level) if step == 0 else level
+    level, decided = _round_blocks(units.withColumn("block", first_block(F.xxhash64("key", "luck"), F.col("units")))), []
+    for step in range(1, LEVELS):
+        level = stored(level) if step == 1 else level
         decided.append(level.select("source", F.explode("state.done").alias("doc")))
-        upper = F.struct(*(F.col(f"block.b{i}") for i in range(step + 1, len(widths)))) if step + 1 < len(widths) else F.lit(0)
-        level = _round_blocks(level.select("source", upper.alias("block"), "state.open.*"))
+        level = _round_blocks(level.select("source", block_above(F.col("block"), step).alias("block"), "state.open.*"))
     decided.append(level.select("source", F.explode("state.done").alias("doc")))
     last = level.select("source", F.col("state.open").alias("doc"))
     decided.append(last)
