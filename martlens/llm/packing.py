@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import defaultdict
 from collections.abc import Iterator
@@ -151,35 +152,40 @@ def plan_packing(histogram: dict[int, int], capacity: int = CAPACITY, groups: in
     return np.array(bins.placed, np.int64).reshape(-1, 6), bins.opened
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
 class _WordIds(dict):
     """The ids of words as bytes. The tokenizer never joins what a space separates,
-    so a text's ids are those of its words in turn."""
+    so a text's ids are those of its words in turn. Nor does it join a letter with signs after it, so a word
+    with signs at its end needs encoding only if it is new without them."""
 
-    MOST = 1_000_000
+    MOST = 2_000_000
+    SIGNS = "!#$%&*+,-./:;<=>?@\\^_`|~()[]{}\""
 
     def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
         super().__init__({"": b""})
-        self.tokenizer = _tokenizer(path)
+        self.encode = Tokenizer.from_file(path).encode
+
+    def __missing__(self, word: str) -> bytes:
+        stem = word.rstrip(self.SIGNS)
+        if len(stem) < len(word) and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def of(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self.__getitem__, words))
-        except KeyError:
-            if len(self) > self.MOST:
-                self.clear()
-                self[""] = b""
-            new = [w for w in dict.fromkeys(words) if w not in self]
-            for word, ids in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self[word] = np.array(ids.ids, "<u4").tobytes()
-            return b"".join(map(self.__getitem__, words))
+        if len(self) > self.MOST:
+            self.clear()
+            self[""] = b""
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def _word_ids(path: str) -> _WordIds:
+    """One table for all tasks of a worker process."""
+    return _WordIds(path)
 
 
 def _cut(path: str, capacity: int):
@@ -187,11 +193,10 @@ def _cut(path: str, capacity: int):
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        ids_of = _WordIds(path)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = ids_of.of(text or "") + end
+            for doc_id, ids in zip(batch["doc_id"], map(_word_ids(path).of, batch["text"].fillna("")), strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
@@ -202,7 +207,7 @@ def _cut(path: str, capacity: int):
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
     """The pieces of every document (``doc_id``, ``text``): its ids and an end id, cut only
     where they exceed ``capacity``. ``tokenizer`` is the path of a tokenizer file whose
-    ids never cross white space."""
+    ids never cross white space, nor the border between a letter or digit and signs that end a word."""
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).mapInPandas(
         _cut(tokenizer, capacity), "doc_id long, piece int, start long, length long, ids_crc32 long")
 
