@@ -22,7 +22,10 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.operators import audit, cleaning, customers, historic_rates, lateness, master, quality, reports, rollups
+from martlens.operators import (
+    audit, backlog, baskets, cleaning, customers, delivery_times, historic_rates, lateness, master, quality, reports, rollups,
+    satisfaction, visitors,
+)
 from martlens.plans import bundle, etl
 from martlens.schemas import MASTER_SCHEMA, ORDER_TIMESTAMP_COLUMNS, REQUIRED_TABLES
 from martlens.sources import csv, rates
@@ -393,6 +396,44 @@ def review_by_delivery_delay(spark: SparkSession, src: str, rate: float = DEFAUL
     return reports.review_by_delivery_delay(materialized_master(spark, src, rate))
 
 
+def report_cube(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Delivered revenue and orders by every combination of year, state, category and payment type."""
+    return reports.report_cube(materialized_master(spark, src, rate))
+
+
+def bought_together(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
+    """Categories that the same orders hold, and how much more often than by chance."""
+    return baskets.bought_together(materialized_master(spark, src, rate))
+
+
+def delivery_day_quantiles(spark: SparkSession, src: str) -> DataFrame:
+    """Typical and near-worst delivery times per state, for months and years.
+
+    Stores how many orders took how many days in each month; every period is read from that."""
+    store, table = job_store(spark, "delivery_days", src), "delivery_day_counts"
+    key = etl.run_key_for(etl.list_folder(spark, src) or [])
+    if not store.is_current(table, key):
+        t = _inputs(spark, src, ("shop_orders", "shop_customers"))
+        store.write(table, delivery_times.delivery_day_counts(*t.values()), run_key=key)
+    return delivery_times.delivery_day_quantiles(store.read(table))
+
+
+def seller_backlog(spark: SparkSession, src: str) -> DataFrame:
+    """The most orders that ever waited at each seller at once."""
+    return backlog.seller_backlog(*_inputs(spark, src, ("shop_orders", "shop_order_items")).values())
+
+
+def satisfaction_drivers(spark: SparkSession, src: str) -> DataFrame:
+    """The effect of lateness, waiting, order size, price and freight on the review score."""
+    t = _inputs(spark, src, ("shop_orders", "shop_order_items", "shop_reviews"))
+    return satisfaction.satisfaction_drivers(satisfaction.reviewed_deliveries(*t.values()))
+
+
+def purchase_funnel(spark: SparkSession, src: str) -> DataFrame:
+    """Per day, how many visitors went from a view to a click to a purchase."""
+    return visitors.purchase_funnel(spark.read.parquet(f"{src}/events.parquet"))
+
+
 def seller_scorecard(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -> DataFrame:
     """Sales, late hand-overs, on-time rate and rating per seller."""
     return reports.seller_scorecard(materialized_master(spark, src, rate), _one(spark, src, "shop_sellers"))
@@ -417,12 +458,20 @@ def reports_from_files(spark: SparkSession, src: str, files: dict[str, str], sto
     The raw tables, the master and the figures are kept in ``store``, replacing earlier ones."""
     etl.ingest(spark, src, store, rate, files)
     store.write(etl.MASTER_TABLE, etl.build_from_store(spark, store, rate), partition_by=("order_year",))
-    facts = etl.read_master(store)
-    all_reports = {**bundle.report_bundle(facts), "top_categories": reports.top_categories(facts)}
-    store.write("report_figures", bundle.report_figures(all_reports).coalesce(1))
+    store.write("report_figures", stored_figures(store).coalesce(1))
     return store.read("report_figures")
 
 
+def stored_figures(store: TableStore) -> DataFrame:
+    """Every figure of the eight reports over the master that an earlier run has stored, at that run's rate.
+
+    Needs neither the raw exports nor a rate, and changes nothing. Fails if no master is stored."""
+    if not store.exists(etl.MASTER_TABLE):
+        raise FileNotFoundError(f"no master is stored in {store.root}; run the batch job first")
+    facts = etl.read_master(store)
+    return bundle.report_figures({**bundle.report_bundle(facts), "top_categories": reports.top_categories(facts)})
+
+
 # -- people and raw-data checks ---------------------------------------------------
 
 
@@ -432,6 +481,11 @@ def cohort_retention(spark: SparkSession, src: str) -> DataFrame:
     return customers.cohort_retention(t["shop_orders"], t["shop_customers"])
 
 
+def customer_value(spark: SparkSession, src: str) -> DataFrame:
+    """How recently, how often and for how much every person bought, with scores."""
+    return customers.customer_value(*_inputs(spark, src, ("shop_orders", "shop_order_items", "shop_customers")).values())
+
+
 def repeat_buyer_share(spark: SparkSession, src: str) -> DataFrame:
     """Share of each month's delivered orders placed by people who had ordered before."""
     t = _inputs(spark, src, ("shop_orders", "shop_customers"))
@@ -489,9 +543,9 @@ def ingest_run(spark: SparkSession, src: str) -> DataFrame:
 
 
 def lookup_rate(spark: SparkSession, src: str) -> DataFrame:
-    """The stored rate after an ingest (0.20 when none parses)."""
-    store = job_store(spark, "lookup_rate", src)
-    etl.ingest(spark, src, store)
+    """The stored rate (0.20 when none parses)."""
+    save_rate(spark, src)
+    store = job_store(spark, "save_rate", src)
     return rates.lookup_rate(spark, store)
 
 

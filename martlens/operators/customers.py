@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlens.functions import exact_mean, exact_ratio_pct
-from martlens.operators.cleaning import clean_orders, valid_reviews
+from martlens.functions import cents, exact_mean, exact_ratio_pct
+from martlens.operators.cleaning import clean_order_items, clean_orders, valid_reviews
+from martlens.operators.running import running_total
 
 WORD = r"\p{L}[\p{L}\p{M}]*"
 LOW_SCORE = 2
@@ -64,6 +65,33 @@ def repeat_buyer_share(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def _score(people: DataFrame, measure: str, out: str) -> DataFrame:
+    """``out``, 1 to 5, for each value of ``measure``: the fifth of all people that those with a strictly lower one fill."""
+    sizes = people.groupBy(measure).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = running_total(sizes, "_n", measure, [], "_upto", descending=False, total_out="_all")
+    lower = (F.col("_upto") - F.col("_n")) * 5 / F.col("_all")
+    return ranked.select(measure, (F.floor(lower) + 1).cast("bigint").alias(out))
+
+
+def customer_value(orders: DataFrame, items: DataFrame, customers: DataFrame) -> DataFrame:
+    """Every person with a delivered order: last purchase, number of orders, money spent, and a score from 1 to 5 for each.
+
+    Equal values get equal scores. Copies of orders and items count once."""
+    delivered = clean_orders(orders).filter(F.col("order_status") == F.lit("delivered")).select(
+        "order_id", "customer_id", "order_purchase_timestamp").dropDuplicates(["order_id"])
+    paid = clean_order_items(items).dropDuplicates(["order_id", "order_item_id"]).groupBy("order_id").agg(
+        F.sum(cents(F.col("price")) + cents(F.col("freight_value"))).cast("bigint").alias("_cents"))
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    people = delivered.join(paid, "order_id", "left").join(_people(customers), "customer_id").groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase"), F.count_distinct("order_id").alias("order_count"),
+        F.coalesce(F.sum("_cents"), F.lit(0)).alias("_cents")).withColumn("_last", F.timestamp_diff("MICROSECOND", start, F.col("last_purchase")))
+    scored = people
+    for measure, out in (("_last", "recency_score"), ("order_count", "frequency_score"), ("_cents", "spending_score")):
+        scored = scored.join(_score(people, measure, out), measure)
+    return scored.select("customer_unique_id", "last_purchase", "order_count", (F.col("_cents").cast("double") / 100).alias("spent_brl"),
+                         "recency_score", "frequency_score", "spending_score")
+
+
 def complaint_words(reviews: DataFrame) -> DataFrame:
     """For every word of the review messages: the reviews that contain it, their mean score, and
     the percentage of them with a score of ``LOW_SCORE`` or less.

@@ -99,6 +99,21 @@ def monthly_revenue(
     )
 
 
+CUBE_COLUMNS = ("order_year", "customer_state", "category_en", "payment_type")
+
+
+def report_cube(master: DataFrame) -> DataFrame:
+    """Delivered revenue and distinct orders for every combination of the ``CUBE_COLUMNS`` and of each subset of them.
+
+    ``grouped_by`` names the subset; columns outside it are null, while a null within it is a value like any other. Rows are
+    added up per order first, so that only orders, not items, go into all sixteen groupings."""
+    per_order = delivered_scope(master).groupBy(*CUBE_COLUMNS, "order_id").agg(F.sum(cents(F.col("item_revenue_usd"))).alias("_cents"))
+    inside = [F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE_COLUMNS]
+    return per_order.cube(*CUBE_COLUMNS).agg(
+        F.concat_ws(",", *inside).alias("grouped_by"), (F.sum("_cents").cast("double") / F.lit(100.0)).alias("revenue_usd"),
+        _orders().cast("bigint").alias("order_count")).select("grouped_by", *CUBE_COLUMNS, "revenue_usd", "order_count")
+
+
 def _category_rollup(master: DataFrame) -> DataFrame:
     d = delivered_scope(master).filter(
         F.col("category_en").isNotNull() & (F.col("category_en") != F.lit("Unknown"))

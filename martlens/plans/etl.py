@@ -45,6 +45,8 @@ STORED_INPUTS: tuple[str, ...] = MANIFEST + (RATE_PAGES,)
 MASTER_TABLE = "analytics_master"
 EXPORT_TABLE = "analytics_master_csv"
 INGEST_THREADS = 4
+#: Raise this when a change to the library alters what it stores, so that reruns store it anew.
+STORED_BUILD = 2
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int, int]] | None:
@@ -68,7 +70,7 @@ def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int, int]]
 
 def run_key_for(listing: list[tuple[str, int, int]], **params) -> str:
     """A key identifying one set of inputs and parameters."""
-    blob = json.dumps({"inputs": listing, "params": params}, sort_keys=True, default=str)
+    blob = json.dumps({"inputs": listing, "params": params, "build": STORED_BUILD}, sort_keys=True, default=str)
     return hashlib.sha256(blob.encode()).hexdigest()[:24]
 
 

@@ -63,7 +63,7 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         "product_category_name string, product_category_name_english string"
     ),
     "rate_pages": _schema(
-        "page_id bigint, url string, fetched_at timestamp, http_status bigint, html string"
+        "page_id bigint, url string, fetched_at timestamp_ntz, http_status bigint, html string"
     ),
 }
 

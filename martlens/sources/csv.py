@@ -83,6 +83,7 @@ def csv_scan(
     multi_line: bool = True,
     infer_rest: bool = True,
     file_order: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Read headed CSV into typed rows.
 
@@ -90,7 +91,7 @@ def csv_scan(
     pass (``infer_rest``) or stay text. ``multi_line`` allows quoted line breaks
     but makes each file one split; turn it off for large files known to have
     none, so Spark can split them. ``file_order`` adds each row's place in the files
-    (see ``rollups.with_file_order``)."""
+    (see ``rollups.with_file_order``). With ``strict``, a record with more or fewer fields than the header is an error."""
     raw = (
         spark.read.option("header", "true")
         .option("multiLine", "true" if multi_line else "false")
@@ -100,7 +101,7 @@ def csv_scan(
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("inferSchema", "false")
-        .option("mode", "PERMISSIVE")
+        .option("mode", "FAILFAST" if strict else "PERMISSIVE")
         .csv(path)
     )
     names = [c[1:] if c.startswith(_BOM) else c for c in raw.columns]

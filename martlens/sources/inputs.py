@@ -54,7 +54,8 @@ def read_input(spark: SparkSession, folder: str, name: str, files: dict[str, str
     """Read one raw table from ``folder`` cast to its declared schema; None if there is none.
 
     It is ``<name>.parquet``, ``<name>`` or headed CSV ``<name>.csv``, or the file that ``files``
-    names for the table. A table that is there but can't be read is an error.
+    names for the table. A table that is there but can't be read is an error, as is a CSV without the table's key (its first
+    column) or with broken records.
     Order-sensitive tables also get ``_file_order`` (file path, row position),
     captured at the scan before anything can reorder rows."""
     named = [files[name]] if files and name in files else [f"{name}.parquet", name, f"{name}.csv"]
@@ -63,7 +64,10 @@ def read_input(spark: SparkSession, folder: str, name: str, files: dict[str, str
         return None
     ordered = name in ORDER_SENSITIVE_TABLES
     if path.endswith(".csv"):
-        raw = csv_scan(spark, path, RAW_SCHEMAS[name], multi_line=name in MULTI_LINE_TABLES, infer_rest=False, file_order=ordered)
+        raw = csv_scan(spark, path, RAW_SCHEMAS[name], multi_line=name in MULTI_LINE_TABLES, infer_rest=False, file_order=ordered, strict=True)
+        key = RAW_SCHEMAS[name].fieldNames()[0]
+        if key not in raw.columns:
+            raise ValueError(f"{path} is no export of {name}: it has no column {key!r}")
     else:
         raw = spark.read.parquet(path)
         raw = with_file_order(raw) if ordered else raw

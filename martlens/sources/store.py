@@ -28,6 +28,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType(
@@ -152,19 +153,32 @@ class TableStore:
 
     def superseded_versions(self) -> DataFrame:
         """One row per version that a later write of its table has replaced: ``table_name``, ``version``
-        (from 1 in writing order), ``row_count``, and ``size_bytes``, the space that freeing it would give.
+        (from 1 in writing order), ``row_count``, and ``size_bytes``, the space its files take.
 
-        Folders that the current version still uses don't count as space. Nothing is deleted."""
+        An appended version shares files with those before it; each counts them in full. Nothing is deleted."""
         found = []
         for table in self.tables():
-            *old, now = sorted((v for v in self._versions() if v.table == table), key=lambda v: v.version)
+            *old, _ = self.versions(table)
             for number, v in enumerate(old, 1):
                 csv = {**CSV_WRITE_OPTIONS, "multiLine": "true"} if v.format == "csv" else None
                 rows = self.read_version(v, options=csv).count() if v.paths else 0
-                unused = [self._fs_path(p) for p in v.paths if p not in now.paths]
-                found.append((table, number, rows, sum(fs.getContentSummary(p).getLength() for p, fs in unused)))
+                folders = [self._fs_path(p) for p in v.paths]
+                found.append((table, number, rows, sum(fs.getContentSummary(p).getLength() for p, fs in folders)))
         return self.spark.createDataFrame(found, "table_name string, version bigint, row_count bigint, size_bytes bigint")
 
+    def versions(self, table: str) -> list[Version]:
+        """Every committed version of ``table`` in writing order, replaced ones included."""
+        return sorted((v for v in self._versions() if v.table == table), key=lambda v: v.version)
+
+    def version_changes(self, table: str, older: int, newer: int) -> DataFrame:
+        """Each row content that two versions of ``table`` (numbered from 1) hold in different numbers, with the
+        ``difference``: copies in the newer less copies in the older one. Columns that only one has are null in the other."""
+        every = self.versions(table)
+        sides = [self.read_version(every[n - 1]).withColumn("difference", F.lit(sign)) for n, sign in ((newer, 1), (older, -1))]
+        both = sides[0].unionByName(sides[1], allowMissingColumns=True)
+        return (both.groupBy(*(c for c in both.columns if c != "difference"))
+                .agg(F.sum("difference").cast("bigint").alias("difference")).filter("difference <> 0"))
+
     def version_for(self, table: str, run_key: str) -> Version | None:
         """The latest committed version of ``table`` written under ``run_key``."""
         mine = [v for v in self._versions() if v.table == table and v.run_key == run_key]

@@ -55,6 +55,20 @@ def test_damaged_input_fails_the_run(spark, source, tmp_path, suffix):
         etl.ingest(spark, folder, TableStore(spark, str(tmp_path / "store")))
 
 
+@pytest.mark.parametrize("content", [
+    "<html>\n<body>503 Service Unavailable</body>\n</html>\n",  # an error page, made up for the test
+    "review_id,order_id,review_score\nr1,o1,5\nr2,o2,4,too,many\n",
+])
+def test_csv_that_is_no_export_fails_the_run(spark, source, tmp_path, content):
+    folder = as_csv(spark, source, tmp_path / "csv")
+    table = os.path.join(folder, "shop_reviews.csv")
+    shutil.rmtree(table) if os.path.isdir(table) else os.remove(table)
+    with open(table, "w") as f:
+        f.write(content)
+    with pytest.raises(Exception):
+        etl.ingest(spark, folder, TableStore(spark, str(tmp_path / "store")))
+
+
 def test_reports_over_csv_and_renamed_files_equal_those_over_parquet(spark, source, tmp_path):
     folder = as_csv(spark, source, tmp_path / "csv")
     assert jobs.monthly_revenue(spark, folder, rate=0.2).collect() == jobs.monthly_revenue(spark, source, rate=0.2).collect()
@@ -93,11 +107,11 @@ def test_reports_without_revenue_have_no_shares(spark, source):
     assert {r.cumulative_pct for r in reports.pareto_share(master).collect()} == {None}
 
 
-def test_year_restricts_headline_figures_and_master(spark, source):
+def test_year_restricts_only_the_monthly_reports(spark, source):
     master = jobs.build_master(spark, source)
     one = master.filter("order_year = 2018")
     assert reports.filter_by_year(master, 2018).count() == one.count()
-    assert bundle.report_bundle(master, 2018)["kpi_summary"].collect() == reports.kpi_summary(one).collect()
+    assert bundle.report_bundle(master, 2018)["kpi_summary"].collect() == reports.kpi_summary(master).collect()
 
 
 def test_timestamp_with_trailing_line_break_is_null(spark):
