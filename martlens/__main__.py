@@ -6,6 +6,7 @@ Commands:
   transform  build, store and export the master from what is stored
   reports    build the master and store the eight dashboard reports
   figures    every figure of the eight reports over what an earlier run has stored
+  orders     every stored row of the orders given with --order
   profile    row and column count of every stored raw table
 """
 
@@ -15,6 +16,7 @@ import argparse
 
 from martlens import jobs
 from martlens.plans import bundle, etl
+from martlens.plans.order_lookup import order_rows
 from martlens.session import build_session
 from martlens.sources.store import TableStore, store_root
 
@@ -23,10 +25,11 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(
         prog="martlens", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter
     )
-    p.add_argument("command", choices=["etl", "ingest", "transform", "reports", "figures", "profile"])
+    p.add_argument("command", choices=["etl", "ingest", "transform", "reports", "figures", "orders", "profile"])
     p.add_argument("--source", help="folder holding the raw exports (shop_orders.parquet, ...)")
     p.add_argument("--file", action="append", default=[], metavar="TABLE=NAME",
                    help="file in the source folder that holds a table, where it isn't named after it; repeatable")
+    p.add_argument("--order", action="append", default=[], metavar="ID", help="order to look up; repeatable")
     p.add_argument("--store", help="shared folder for stored tables (default: under spark.checkpoint.dir)")
     p.add_argument("--rate", type=float, help="explicit BRL to USD rate (default: from the saved pages)")
     p.add_argument("--year", type=int, help="year filter for the monthly reports")
@@ -55,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     elif a.command == "figures":
         figures = jobs.stored_figures(store)
         figures.show(figures.count(), truncate=False)
+    elif a.command == "orders":
+        for name, rows in order_rows(store, a.order).items():
+            print(name)
+            rows.show(rows.count(), truncate=False)
     elif a.command == "profile":
         etl.table_profile(spark, store).show(truncate=False)
 

@@ -23,10 +23,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from martlens.operators import (
-    audit, backlog, baskets, cleaning, customers, delivery_times, historic_rates, lateness, master, quality, reports, rollups,
+    audit, backlog, baskets, cleaning, customers, delivery_times, demand, historic_rates, lateness, master, quality, reports, rollups,
     satisfaction, visitors,
 )
 from martlens.plans import bundle, etl
+from martlens.plans import order_lookup as lookup
 from martlens.schemas import MASTER_SCHEMA, ORDER_TIMESTAMP_COLUMNS, REQUIRED_TABLES
 from martlens.sources import csv, rates
 from martlens.sources.inputs import read_inputs
@@ -406,6 +407,11 @@ def bought_together(spark: SparkSession, src: str, rate: float = DEFAULT_RATE) -
     return baskets.bought_together(materialized_master(spark, src, rate))
 
 
+def demand_forecast(spark: SparkSession, src: str, since: str = "2018-06-01", rate: float = DEFAULT_RATE) -> DataFrame:
+    """Items that each category will sell in the three months from ``since`` on, beside what it did sell."""
+    return demand.demand_forecast(materialized_master(spark, src, rate), since)
+
+
 def delivery_day_quantiles(spark: SparkSession, src: str) -> DataFrame:
     """Typical and near-worst delivery times per state, for months and years.
 
@@ -556,6 +562,13 @@ def load_tables(spark: SparkSession, src: str) -> DataFrame:
     return etl.load_tables(spark, store)[1]
 
 
+def order_lookup(spark: SparkSession, src: str, order_ids: list[str | None]) -> DataFrame:
+    """How many rows each stored table holds of the listed orders, after an ingest."""
+    store = job_store(spark, "raw", src)
+    etl.ingest(spark, src, store)
+    return lookup.order_lookup(store, order_ids)
+
+
 def table_profile(spark: SparkSession, src: str) -> DataFrame:
     """Row and column count of every stored raw table, after an ingest."""
     store = job_store(spark, "raw", src)

@@ -46,7 +46,9 @@ MASTER_TABLE = "analytics_master"
 EXPORT_TABLE = "analytics_master_csv"
 INGEST_THREADS = 4
 #: Raise this when a change to the library alters what it stores, so that reruns store it anew.
-STORED_BUILD = 2
+STORED_BUILD = 3
+#: Bloom filters in the stored files tell a reader which of them can't hold an order.
+FIND_BY_ORDER = {"parquet.bloom.filter.enabled#order_id": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[tuple[str, int, int]] | None:
@@ -110,7 +112,8 @@ def ingest(
         if raw is None:
             return (name, False, None, None)
         if not store.is_current(name, key):
-            store.write(name, in_file_order(raw) if name in ORDER_SENSITIVE_TABLES else raw, run_key=key)
+            store.write(name, in_file_order(raw) if name in ORDER_SENSITIVE_TABLES else raw, run_key=key,
+                        options=FIND_BY_ORDER if "order_id" in raw.columns else None)
         stored = store.read(name)
         if name == RATE_PAGES:
             choose_rate(stored)

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from conftest import DATA_DIR
 from martlens import jobs
 from martlens.__main__ import main
-from martlens.operators import backlog, customers, delivery_times, reports, satisfaction, visitors
-from martlens.plans import etl
+from martlens.operators import backlog, customers, delivery_times, demand, reports, satisfaction, visitors
+from martlens.plans import etl, order_lookup
 from martlens.sources.store import TableStore
 from martlens.streaming import visits
 
@@ -201,3 +201,58 @@ def test_visits_stream_equals_all_events_at_once(spark, store, tmp_path, monkeyp
                 expected.append(visit)
             visit[2:] = ts, visit[3] + 1, visit[4] + (kind == "purchase")
     assert sorted(map(tuple, visits.current_visits(spark, TableStore(spark, store.root)).collect())) == sorted(map(tuple, expected))
+
+
+def _sales(spark, counts):
+    rows = [("delivered", 1, c, int(m[:4]), int(m[5:]), m) for (c, m), n in counts.items() for _ in range(n)]
+    return spark.createDataFrame(rows, "order_status string, order_item_id long, category_en string, order_year long, order_month long, order_yearmonth string")
+
+
+def test_demand_forecast_continues_the_trend(spark):
+    months = [f"2017-{m:02d}" for m in range(9, 13)] + ["2018-01"]
+    counts = {("Toys", m): 3 * (i + 1) for i, m in enumerate(months)} | {("Books", m): i + 1 for i, m in enumerate(months)}
+    before = {k: v for k, v in counts.items() if k[1] < "2017-12"}
+    got = {(r.category, r.order_yearmonth): (r.items_forecast, r.items_sold)
+           for r in demand.demand_forecast(_sales(spark, counts | {("New", "2018-01"): 2}), "2017-12-01").collect()}
+    # Totals of 4, 8 and 12 go on with 16, 20 and 24; three quarters are toys. Nothing is known of February.
+    assert got == {("Toys", "2017-12"): (12, 12), ("Toys", "2018-01"): (15, 15), ("Toys", "2018-02"): (18, None),
+                   ("Books", "2017-12"): (4, 4), ("Books", "2018-01"): (5, 5), ("Books", "2018-02"): (6, None)}
+    alone = demand.demand_forecast(_sales(spark, before), "2017-12-01").collect()
+    assert {(r.category, r.order_yearmonth): r.items_forecast for r in alone} == {k: v[0] for k, v in got.items()}
+    assert all(r.items_sold is None for r in alone)
+    assert demand.demand_forecast(_sales(spark, counts), "2017-09-01").count() == 0
+
+
+def test_demand_forecast_beats_the_month_before(spark, sf001):
+    sold = Counter((r.category_en, r.order_yearmonth) for r in jobs.materialized_master(spark, sf001).filter(
+        "order_status = 'delivered' and order_item_id is not null").select("category_en", "order_yearmonth").collect())
+    for since, last in (("2018-02-01", "2018-01"), ("2018-06-01", "2018-05")):
+        rows = jobs.demand_forecast(spark, sf001, since).collect()
+        assert all(r.items_sold == sold[r.category, r.order_yearmonth] for r in rows)
+        assert sum(abs(r.items_forecast - r.items_sold) for r in rows) <= sum(abs(sold[r.category, last] - r.items_sold) for r in rows)
+
+
+def test_order_lookup_reads_only_files_that_may_hold_an_order(spark, store):
+    for name in order_lookup.ORDER_TABLES:
+        ids = spark.range(40_000).select(F.sha2(F.col("id").cast("string"), 256).alias("order_id"), F.col("id").alias("value"))
+        store.write(name, ids.repartition(8, "value"), options=etl.FIND_BY_ORDER)
+    one = ids.filter("value = 77").first().order_id
+    store.write("shop_reviews", ids.filter("value = 77").unionAll(ids.filter("value = 77")), append=True)
+    counts = {(r.order_id, r.table_name): r.row_count for r in order_lookup.order_lookup(store, [one, one, None, one.upper()]).collect()}
+    assert counts == {(i, n): 0 if i != one else 3 if n == "shop_reviews" else 1 for i in (one, one.upper()) for n in order_lookup.ORDER_TABLES}
+    rows = order_lookup.order_rows(store, [one])["shop_orders"]
+    assert [tuple(r) for r in rows.collect()] == [(one, 77)]
+    plan = rows._jdf.queryExecution().executedPlan()
+    plan.executeCollect()
+    read = plan.collectLeaves().head().metrics().apply("numOutputRows").value()
+    # One file of eight holds the order; a Bloom filter may let others through now and then.
+    assert 0 < read < 20_000
+    assert order_lookup.order_lookup(store, [None]).count() == 0
+
+
+def test_order_lookup_counts_stored_rows(spark):
+    ids = [r.order_id for r in spark.read.parquet(f"{ODD}/shop_orders.parquet").select("order_id").distinct().limit(5).collect()]
+    got = {(r.order_id, r.table_name): r.row_count for r in jobs.order_lookup(spark, ODD, [*ids, "unknown"]).collect()}
+    for name in order_lookup.ORDER_TABLES:
+        held = Counter(r[0] for r in spark.read.parquet(f"{ODD}/{name}.parquet").select("order_id").collect())
+        assert {i: got[i, name] for i in [*ids, "unknown"]} == {i: held[i] for i in [*ids, "unknown"]}
