@@ -23,6 +23,12 @@ from martlens.llm.words import pieces
 
 #: Different texts to learn a language from, at most.
 SAMPLE = 4_000
+#: Declared codes to consider, those with the most texts first: more than there are two-letter codes.
+MOST_CODES = 400
+#: A text reads like a language if its trigrams are at most this much less likely (in nats each) than those of the language's own texts.
+ALIKE = 0.5
+#: A code is a language of its own if at least this part of its text reads like no language with more texts.
+LEAST_OWN = 0.2
 TABLE = 1 << 16
 SMOOTHING = 5.0
 UNDETERMINED = "und"
@@ -55,28 +61,46 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"lang": list(total), "counts": [t.tobytes() for t in total.values()]})
 
 
+def _own_text(chance: np.ndarray, usual: np.ndarray, codes: list[str]):
+    """Per code, how many trigrams its texts have, and how many of them in texts unlike each language before it in ``codes``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(codes), 2), np.int64)
+        for rows in batches:
+            for code, text in zip(rows["lang"], rows["text"]):
+                place, hashed = codes.index(code), trigrams([text])[0]
+                hashed = hashed[hashed > 0]
+                alike = len(hashed) and any(c[hashed].mean() > u - ALIKE for c, u in zip(chance[:place], usual))
+                total[place] += len(hashed), 0 if alike else len(hashed)
+        yield pd.DataFrame({"lang": codes, "letters": total[:, 0], "own": total[:, 1]})
+    return run
+
+
 def fit_languages(texts: DataFrame, most: int = SAMPLE) -> tuple[list[str], np.ndarray]:
     """(languages, log-probability of each trigram per language) from ``texts`` (``text``,
     ``lang``).
 
-    Every language that any row declares is known, however rare. One with up to about ``most``
+    Every language that rows declare is known, however rare. A code whose texts read like a more frequent language, as wrong
+    markup and second names do, or have no letters, isn't one. A language with up to about ``most``
     different texts learns from all of them, others from about ``most``, those with the lowest hashes."""
     rows = texts.select(F.lower("lang").alias("lang"), "text").filter("text is not null").filter(F.col("lang") != UNDETERMINED)
     hashed = F.xxhash64("text")
     # Languages are counted by hashes alone; texts move only once they are chosen.
-    sizes = stored(rows.groupBy("lang").agg(F.approx_count_distinct(hashed).alias("different")))
-    languages = sorted(r["lang"] for r in sizes.select("lang").collect())
+    sizes = stored(rows.groupBy("lang").agg(F.approx_count_distinct(hashed).alias("different")).orderBy(F.desc("different"), "lang").limit(MOST_CODES))
+    codes = [r["lang"] for r in sorted(sizes.collect(), key=lambda r: (-r["different"], r["lang"]))]
     share = F.lit(most) / F.greatest("different", F.lit(1))
     rows = rows.join(F.broadcast(sizes), "lang").filter(hashed / F.lit(2.0**64) + 0.5 <= share).select("lang", "text").distinct()
-    total = {language: np.zeros(TABLE) for language in [*languages, UNDETERMINED]}
+    total = np.zeros((len(codes) + 1, TABLE))
     for r in rows.mapInPandas(_counts, "lang string, counts binary").toLocalIterator():
-        total[r["lang"]] += np.frombuffer(r["counts"], np.int64)
-    chance = np.zeros((len(languages) + 1, TABLE), np.float32)
-    for row, language in zip(chance, [*languages, UNDETERMINED], strict=True):
-        counts = total.pop(language)
-        counts[0] = 0
+        total[codes.index(r["lang"])] += np.frombuffer(r["counts"], np.int64)
+    total[:, 0] = 0
+    chance = np.zeros((len(codes) + 1, TABLE), np.float32)
+    for row, counts in zip(chance, total, strict=True):
         row[1:] = np.log((counts + 0.1) / (counts + 0.1).sum())[1:]
-    return [*languages, UNDETERMINED], chance
+    usual = np.array([(c * t).sum() / max(t.sum(), 1) for c, t in zip(chance, total)])
+    found = rows.mapInPandas(_own_text(chance[:-1], usual, codes), "lang string, letters long, own long")
+    found = found.groupBy("lang").agg(F.sum("letters").alias("letters"), F.sum("own").alias("own"))
+    languages = sorted(r["lang"] for r in found.filter((F.col("letters") > 0) & (F.col("own") >= F.col("letters") * LEAST_OWN)).collect())
+    return [*languages, UNDETERMINED], chance[[*map(codes.index, languages), -1]]
 
 
 def text_evidence(chance: np.ndarray):
