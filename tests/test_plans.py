@@ -51,6 +51,22 @@ def test_full_run_twice_equals_master(spark, source, store):
     assert not diff(rows_of_spark(read_export(store, export, MASTER_SCHEMA)), expected)
 
 
+def test_master_is_stored_in_small_tasks(spark, source, tmp_path):
+    names = ("spark.sql.adaptive.advisoryPartitionSizeInBytes", "spark.sql.maxConcurrentOutputFileWriters")
+    settings = lambda: tuple(spark.conf.get(name, None) for name in names)
+    seen = {}
+
+    class Watched(TableStore):
+        def write(self, table, df, **options):
+            seen[table] = settings()
+            return super().write(table, df, **options)
+
+    own = settings()
+    etl.full_run(spark, source, Watched(spark, str(tmp_path / "store")))
+    assert seen["analytics_master"] == seen["shop_payments"] == ("16m", "50")
+    assert settings() == own != ("16m", "50")
+
+
 def test_transform_treats_optional_tables_as_empty(spark, tmp_path):
     only = {k: golden.TABLES[k] for k in ("shop_orders", "shop_order_items")}
     folder = golden.write_tables(spark, str(tmp_path / "src"), only)
