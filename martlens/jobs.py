@@ -80,9 +80,7 @@ def materialized_master(spark: SparkSession, src: str, rate: float = DEFAULT_RAT
     key = etl.run_key_for(listing, rate=rate, build=master.MASTER_BUILD)
     version = store.version_for(etl.MASTER_TABLE, key)
     if version is None:
-        version = store.write(
-            etl.MASTER_TABLE, build_master(spark, src, rate), partition_by=("order_year",), run_key=key
-        )
+        version = etl.store_master(spark, store, build_master(spark, src, rate), key)
     return store.read_version(version, MASTER_SCHEMA).select(*MASTER_SCHEMA.fieldNames())
 
 
@@ -463,7 +461,7 @@ def reports_from_files(spark: SparkSession, src: str, files: dict[str, str], sto
 
     The raw tables, the master and the figures are kept in ``store``, replacing earlier ones."""
     etl.ingest(spark, src, store, rate, files)
-    store.write(etl.MASTER_TABLE, etl.build_from_store(spark, store, rate), partition_by=("order_year",))
+    etl.store_master(spark, store, etl.build_from_store(spark, store, rate))
     store.write("report_figures", stored_figures(store).coalesce(1))
     return store.read("report_figures")
 
