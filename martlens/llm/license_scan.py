@@ -206,8 +206,9 @@ def examples(lines: DataFrame, most: int = ORDINARY) -> DataFrame:
     usual = lines.filter(~F.col("text").rlike("(?i)" + "|".join(CUES)) & F.length("text").between(20, 2_000)).select("text", F.xxhash64("text").alias("hash"))
     # One line per remainder of its hash: at most ``most`` hashes, however often a line is repeated.
     chosen = usual.groupBy(F.pmod("hash", F.lit(most))).agg(F.min("hash").alias("hash")).select("hash")
-    # Notices without a usual word would teach the model the opposite.
-    notice = F.udf(lambda text: any(shared_with(word_pairs(text), family) >= LEAST_SHARED for family in WORDINGS), "boolean")
+    # Notices without a usual word would teach the model the opposite. Were it deterministic, Spark would look for them
+    # before the join, in every line.
+    notice = F.udf(lambda text: any(shared_with(word_pairs(text), family) >= LEAST_SHARED for family in WORDINGS), "boolean").asNondeterministic()
     ordinary = (usual.join(F.broadcast(chosen), "hash").distinct().filter(~notice("text"))
                 .select("text", F.lit(NONE).alias("family"), (F.col("hash") % 2 == 0).alias("held_back")))
     return whole.unionByName(parts).withColumn("held_back", F.lit(False)).unionByName(ordinary)
