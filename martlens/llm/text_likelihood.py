@@ -9,10 +9,10 @@ updates: each pass over the training texts sums, per task, how often features me
 how often the model expects them to; Spark adds the tasks' tables up. Classes go by how words end, so a
 word never seen before has one too.
 
-Within its class a word starts from its smoothed share, and every pair of neighbouring words that
-occurs in the training texts is a feature with a weight of its own. These features grow with the corpus. Each
-takes part in one softmax only, that of its last word and class, so the weights at which expected counts equal
-the observed ones less ``DISCOUNT`` (the penalty on weights) follow from counts without further passes.
+Within its class a word is predicted by a second softmax: its odds start from its smoothed share, and every pair of
+neighbouring words that occurs in the training texts is a feature with a weight of its own. These features grow with
+the corpus. Each takes part in the softmax of one word before and one class, so the task that holds
+all pairs of these trains their weights, with ``DISCOUNT`` as the penalty on weights, until they no longer change.
 
 Neither words nor pairs are ever gathered in one place: texts are packed into blocks, keys dealt to
 ranges of their hashes, and blocks and ranges exchange compressed arrays.
@@ -39,7 +39,7 @@ TEMPLATES = 4
 #: Gradient passes over the training texts after the one that counts.
 PASSES = 1
 SMOOTHING = 0.1
-#: What a pair's count loses to the words not yet seen after its first word.
+#: The penalty on a pair's weight: by how much its expected number stays below the observed one.
 DISCOUNT = 0.75
 #: Characters of text that a block holds; one longer text is a block of its own.
 BLOCK = 12_000_000
@@ -221,8 +221,29 @@ def _cuts(keys: np.ndarray, low: int, high: int, parts: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int64)
 
 
-def _count_blocks(ranges: int):
-    """Each block's distinct words and pairs with their numbers in training texts, split by range."""
+def _by_range(keys: np.ndarray, ranges: int, **values: np.ndarray) -> pd.DataFrame:
+    """Sorted ``keys`` and the ``values`` that go with them, compressed to a row per range."""
+    cuts = _cuts(keys, 0, 1 << 32, ranges)
+    found = [(i, *(squeeze(v[a:b]) for v in (keys, *values.values()))) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    return pd.DataFrame(found, columns=["part", "keys", *values])
+
+
+def _slices(rows: pd.DataFrame, part: int, ranges: int, **values: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """A range's distinct keys slice by slice, where among them each row's keys lie, the rows' ``values`` and where rows end."""
+    keys = [expand(k, "<u8") for k in rows["keys"]]
+    columns = [[expand(v, kind) for v in rows[name]] for name, kind in values.items()]
+    low, high = ((1 << 32) * i // ranges for i in (part, part + 1))
+    cuts = [_cuts(k, low, high, SLICES) for k in keys]
+    for i in range(SLICES):
+        cut = lambda column: [v[c[i]:c[i + 1]] for v, c in zip(column, cuts, strict=True)]
+        mine = cut(keys)
+        every, place = np.unique(np.concatenate(mine), return_inverse=True)
+        if len(every):
+            yield every, place, [np.concatenate(cut(column)) for column in columns], np.cumsum([len(k) for k in mine])[:-1]
+
+
+def _count_words(ranges: int):
+    """Each block's distinct words with their numbers in training texts, split by range."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for blocks in batches:
             for _, block in blocks.iterrows():
@@ -230,54 +251,50 @@ def _count_blocks(ranges: int):
                 read = []
                 for one in pieces(rows["text"]):
                     tokens = read_tokens(list(rows["text"].iloc[one]))
-                    own = ~rows["held_out"].iloc[one].to_numpy()[tokens.text]
-                    read.append((tokens.words, tokens.pairs, own))
-                *kinds, own = (np.concatenate(x) for x in zip(*read, strict=True))
-                for kind, values in zip(("word", "pair"), kinds, strict=True):
-                    keys, place = np.unique(values, return_inverse=True)
-                    counts = np.bincount(place[own], minlength=len(keys)).astype("<u4")
-                    cuts = _cuts(keys, 0, 1 << 32, ranges)
-                    found = [(i, squeeze(keys[a:b]), squeeze(counts[a:b])) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
-                    yield pd.DataFrame(found, columns=["part", "data", "counts"]).assign(block=block["block"], kind=kind)
+                    read.append((tokens.words, ~rows["held_out"].iloc[one].to_numpy()[tokens.text]))
+                words, own = (np.concatenate(x) for x in zip(*read, strict=True))
+                keys, place = np.unique(words, return_inverse=True)
+                yield _by_range(keys, ranges, counts=np.bincount(place[own], minlength=len(keys)).astype("<u4")).assign(block=block["block"])
     return run
 
 
-def _add_range(ranges: int):
-    """Every key of a range counted over all blocks. Per block: the counts of its keys in their order; for pairs also
-    the tokens and the distinct words of each upper half. For words, per class too (``block`` null)."""
+def _add_words(ranges: int):
+    """The words of a range counted over all blocks: per block in the order of its words, and per class (``block`` null)."""
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        kind, part = key
-        keys, counts = [expand(d, "<u8") for d in rows["data"]], [expand(c, "<u4") for c in rows["counts"]]
-        low, high = ((1 << 32) * i // ranges for i in (int(part), int(part) + 1))
-        cuts = [_cuts(k, low, high, SLICES) for k in keys]
-        answers: list[list[list[np.ndarray]]] = [[[], [], []] for _ in keys]
+        answers: list[list[np.ndarray]] = [[] for _ in range(len(rows))]
         tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for i in range(SLICES):
-            cut = lambda values: [v[c[i]:c[i + 1]] for v, c in zip(values, cuts, strict=True)]
-            mine = cut(keys)
-            every, place = np.unique(np.concatenate(mine), return_inverse=True)
-            if not len(every):
-                continue
-            total = np.bincount(place, np.concatenate(cut(counts)), len(every)).astype(np.int64)
-            if kind == "word":
-                classes = (every % np.uint64(CLASSES)).astype(np.int64)
-                tokens += np.bincount(classes, total, CLASSES).astype(np.int64)
-                distinct += np.bincount(classes[total > 0], minlength=CLASSES)
-            else:
-                row = np.cumsum(_firsts(every)) - 1
-                in_row, kinds_in_row = np.bincount(row, total).astype(np.int64), np.bincount(row[total > 0], minlength=row[-1] + 1)
-            ends = np.cumsum([len(k) for k in mine])[:-1]
-            for answer, own, at in zip(answers, mine, np.split(place, ends), strict=True):
-                answer[0].append(total[at])
-                if kind == "pair":
-                    rows_met = row[at[_firsts(own)]]
-                    answer[1].append(in_row[rows_met])
-                    answer[2].append(kinds_in_row[rows_met])
-        packed = [[squeeze(np.concatenate(a).astype("<i8")) if a else None for a in answer] for answer in answers]
-        found = pd.DataFrame(packed, columns=["counts", "in_row", "kinds_in_row"]).assign(block=rows["block"].astype("Int64").to_numpy(), tokens=None, distinct=None)
-        if kind == "word":
-            found = pd.concat([found, pd.DataFrame({"block": pd.array([None], "Int64"), "tokens": [tokens], "distinct": [distinct]})], ignore_index=True)
-        return found.assign(kind=kind, part=part)
+        for every, place, (counts,), ends in _slices(rows, int(key[0]), ranges, counts="<u4"):
+            total = np.bincount(place, counts, len(every)).astype("<i8")
+            classes = (every % np.uint64(CLASSES)).astype(np.int64)
+            tokens += np.bincount(classes, total, CLASSES).astype(np.int64)
+            distinct += np.bincount(classes[total > 0], minlength=CLASSES)
+            for answer, own in zip(answers, np.split(total[place], ends), strict=True):
+                answer.append(own)
+        found = pd.DataFrame({"block": rows["block"].astype("Int64").to_numpy(), "answer": [squeeze(np.concatenate(a)) for a in answers]})
+        sums = pd.DataFrame({"block": pd.array([None], "Int64"), "answer": [None], "tokens": [tokens], "distinct": [distinct]})
+        return pd.concat([found.assign(tokens=None, distinct=None), sums], ignore_index=True).assign(part=key[0])
+    return run
+
+
+def _answers(rows: pd.DataFrame, kind: str) -> np.ndarray:
+    """What the ranges say of a block's keys, in the order of the keys."""
+    return np.concatenate([expand(a, kind) for a in rows.sort_values("part")["answer"]])
+
+
+def _count_pairs(ranges: int):
+    """A block's distinct pairs split by range: their numbers in training texts, and the class and the number of their last word."""
+    def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
+        rows = _unpacked(blocks.iloc[0])
+        read = []
+        for one in pieces(rows["text"]):
+            tokens = read_tokens(list(rows["text"].iloc[one]))
+            read.append((tokens.words, tokens.pairs, ~rows["held_out"].iloc[one].to_numpy()[tokens.text]))
+        words, pairs, own = (np.concatenate(x) for x in zip(*read, strict=True))
+        keys, first, place = np.unique(pairs, return_index=True, return_inverse=True)
+        last = words[first]
+        seen = _answers(answers, "<i8")[np.searchsorted(np.unique(words), last)]
+        return _by_range(keys, ranges, counts=np.bincount(place[own], minlength=len(keys)).astype("<u4"),
+                         words=(seen * CLASSES + (last % np.uint64(CLASSES)).astype(np.int64)).astype("<i8")).assign(block=blocks["block"].iloc[0])
     return run
 
 
@@ -287,34 +304,62 @@ def _firsts(keys: np.ndarray) -> np.ndarray:
     return np.concatenate([[True], upper[1:] != upper[:-1]])[:len(keys)]
 
 
-def within_class(share: np.ndarray, count: np.ndarray, in_row: np.ndarray, kinds_in_row: np.ndarray) -> np.ndarray:
-    """The probability of words within their classes after the word before, from their ``share`` of the
-    class, the ``count`` of the pair, and the tokens and distinct words of that class seen after the word before."""
-    seen = np.maximum(count - DISCOUNT, 0) + DISCOUNT * kinds_in_row * share
-    return np.where(in_row > 0, seen / np.maximum(in_row, 1), share)
+def within_class(row: np.ndarray, count: np.ndarray, share: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """The softmax of words within their class after the word before, with its pair weights trained to their optimum.
+
+    A ``row`` is a word before and a class; ``count`` says how often a pair occurs, ``share`` is its word's share of the class,
+    and ``least`` that of words never seen. A word's odds are its share times the exponential of its pair's weight.
+    At the optimum a pair with a weight is expected ``DISCOUNT`` times less than it occurs, and any other
+    pair in proportion to its share. Newton's steps find that proportion for each row."""
+    tokens, wanted = np.bincount(row, count), np.maximum(count - DISCOUNT, 0)
+    weighted = count > 0
+    while True:
+        rest = np.maximum(1 - np.bincount(row, share * weighted), least[_first_of(row)])
+        plain = ((tokens - np.bincount(row, wanted * weighted)) / rest)[row] * share
+        now = wanted > plain * (1 + 1e-9)
+        if not (now & ~weighted).any() and not (weighted & ~now).any():
+            return np.where(tokens[row] > 0, np.where(weighted, wanted, plain) / np.maximum(tokens[row], 1), share)
+        weighted = now
+
+
+def _first_of(row: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(row, prepend=-1))
+
+
+def _train_pairs(ranges: int, tokens_per_class: np.ndarray, distinct_per_class: np.ndarray):
+    """The pair weights of a range trained on all blocks' counts. Per block: the chance of each of its pairs' last words."""
+    room = tokens_per_class + SMOOTHING * (distinct_per_class + 1)
+
+    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        answers: list[list[np.ndarray]] = [[] for _ in range(len(rows))]
+        for every, place, (counts, words), ends in _slices(rows, int(key[0]), ranges, counts="<u4", words="<i8"):
+            last = np.empty(len(every), np.int64)
+            last[place] = words
+            space = room[last % CLASSES]
+            chance = within_class(np.cumsum(_firsts(every)) - 1, np.bincount(place, counts, len(every)),
+                                  (last // CLASSES + SMOOTHING) / space, SMOOTHING / space).astype("<f4")
+            for answer, own in zip(answers, np.split(chance[place], ends), strict=True):
+                answer.append(own)
+        return pd.DataFrame({"block": rows["block"].to_numpy(), "part": key[0], "answer": [squeeze(np.concatenate(a)) for a in answers]})
+    return run
 
 
 def _score_block(model: ClassModel, tokens_per_class: np.ndarray, distinct_per_class: np.ndarray):
     all_tokens, all_words = int(tokens_per_class.sum()), int(distinct_per_class.sum())
-    room = tokens_per_class + SMOOTHING * (distinct_per_class + 1)
 
     def run(blocks: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         docs = _unpacked(blocks.iloc[0])
         parts = [(one, read_tokens(list(docs["text"].iloc[one]))) for one in pieces(docs["text"])]
-        answers = answers.sort_values("part")
-        answer = lambda kind, name: np.concatenate([expand(d, "<i8") for d in answers.loc[answers["kind"] == kind, name]])
-        _, word_at = np.unique(np.concatenate([t.words for _, t in parts]), return_inverse=True)
-        pairs, pair_at = np.unique(np.concatenate([t.pairs for _, t in parts]), return_inverse=True)
-        word_counts, pair_counts = answer("word", "counts"), answer("pair", "counts")
-        row = np.cumsum(_firsts(pairs)) - 1
-        in_row, kinds_in_row = answer("pair", "in_row"), answer("pair", "kinds_in_row")
+        of_words = answers["kind"] == "word"
         found, at = [], 0
+        place = lambda keys: np.unique(np.concatenate(keys), return_inverse=True)[1]
+        counts = _answers(answers[of_words], "<i8")[place([t.words for _, t in parts])]
+        chances = _answers(answers[~of_words], "<f4")[place([t.pairs for _, t in parts])]
         for one, tokens in parts:
             own, n = slice(at, at + len(tokens.words)), one.stop - one.start
-            at, seen, pair = own.stop, word_counts[word_at[own]], pair_at[own]
+            at, seen = own.stop, counts[own]
             base = np.log10((seen + SMOOTHING) / (all_tokens + SMOOTHING * (all_words + 1)))
-            word = within_class((seen + SMOOTHING) / room[tokens.classes], pair_counts[pair], in_row[row[pair]], kinds_in_row[row[pair]])
-            chance = np.log10(word) + model.log_chance(tokens) / np.log(10)
+            chance = np.log10(chances[own].astype(float)) + model.log_chance(tokens) / np.log(10)
             found.append(pd.DataFrame({
                 "doc_id": docs["doc_id"].iloc[one], "held_out": docs["held_out"].iloc[one],
                 "n_tokens": np.bincount(tokens.text, minlength=n), "n_known": np.bincount(tokens.text, seen > 0, n).astype(np.int64),
@@ -340,18 +385,21 @@ def score_texts(docs: DataFrame, passes: int = PASSES) -> DataFrame:
     tasks = max(1, blocks.count())
     ranges = 1 + tasks // BLOCKS_PER_RANGE
     # Keys go straight to their ranges: stored on the way, they would take more room than the texts.
-    counted = blocks.mapInPandas(_count_blocks(ranges), "block long, kind string, part int, data binary, counts binary")
-    answers = stored(counted.groupBy("kind", "part").applyInPandas(
-        _add_range(ranges), "block long, kind string, part int, counts binary, in_row binary, kinds_in_row binary, "
-        "tokens array<long>, distinct array<long>"))
+    words = stored(blocks.mapInPandas(_count_words(ranges), "block long, part int, keys binary, counts binary").groupBy("part").applyInPandas(
+        _add_words(ranges), "block long, part int, answer binary, tokens array<long>, distinct array<long>"))
     sums = lambda name: F.array(*(F.coalesce(F.sum(F.col(name)[i]), F.lit(0)) for i in range(CLASSES)))
-    tokens, distinct = (np.array(x) for x in answers.agg(sums("tokens"), sums("distinct")).first())
+    tokens, distinct = (np.array(x) for x in words.agg(sums("tokens"), sums("distinct")).first())
+    words = words.filter("block is not null").select(F.col("block").alias("to"), F.lit("word").alias("kind"), "part", "answer")
+
+    def with_answers(answers: DataFrame):
+        return blocks.repartition(tasks, "block").groupBy("block").cogroup(answers.repartition(tasks, "to").groupBy("to"))
+    pairs = stored(with_answers(words).applyInPandas(_count_pairs(ranges), "block long, part int, keys binary, counts binary, words binary")
+                   .groupBy("part").applyInPandas(_train_pairs(ranges, tokens, distinct), "block long, part int, answer binary"))
     summed = lambda table: _added(blocks.mapInPandas(_summed(table), "part int, data binary"))
     counts = summed(met)
     model = first_model(counts)
     for _ in range(passes):
         model = next_model(model, counts, summed(partial(expected, model=model)))
-    known = answers.filter("block is not null").select(F.col("block").alias("to"), "kind", "part", "counts", "in_row", "kinds_in_row")
-    return blocks.repartition(tasks, "block").groupBy("block").cogroup(known.repartition(tasks, "to").groupBy("to")).applyInPandas(
+    return with_answers(words.unionByName(pairs.select(F.col("block").alias("to"), F.lit("pair").alias("kind"), "part", "answer"))).applyInPandas(
         _score_block(model, tokens, distinct),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -348,15 +348,24 @@ def test_text_likelihood_matches_a_plain_version_whose_chances_sum_to_one(spark)
                 expected[c, f] += p
     weight = {(c, f): w + np.log((met[c, f] + 20) / (expected[c, f] + 20)) / 2 for (c, f), w in weight.items()}
 
-    # Words within a class: their share, and what has followed the word before.
+    # Words within a class: a softmax of their shares and of weights for what has followed the word before, whose
+    # optimum expects each weighted pair 0.75 times less than it occurs and the rest in proportion to their shares.
     seen = Counter(w for i in tokens if not held(i) for w in tokens[i])
     followed = Counter(p for i in tokens if not held(i) for p in zip(["<begin>", *tokens[i]], tokens[i]))
 
     def word_chance(before, word, c):
-        own = [n for w, n in seen.items() if kind[w] == c]
-        plain = (seen[word] + 0.1) / (sum(own) + 0.1 * (len(own) + 1))
-        after = [n for (b, w), n in followed.items() if b == before and kind[w] == c]
-        return (max(followed[before, word] - 0.75, 0) + 0.75 * len(after) * plain) / sum(after) if after else plain
+        own = [w for w in seen if kind[w] == c]
+        plain = {w: (seen[w] + 0.1) / (sum(seen[v] for v in own) + 0.1 * (len(own) + 1)) for w in [*own, word]}
+        after = sum(followed[before, w] for w in own)
+        if not after:
+            return plain[word]
+        expected = lambda w, scale: max(followed[before, w] - 0.75, scale * plain[w])
+        low, high = 0, after
+        for _ in range(100):
+            scale = (low + high) / 2
+            total = sum(expected(w, scale) for w in own) + scale * (1 - sum(plain[w] for w in own))
+            low, high = (scale, high) if total < after else (low, scale)
+        return expected(word, scale) / after
 
     found = text_likelihood.score_texts(documents(spark, rows).withColumn("held_out", F.col("doc_id") % 6 == 0)).collect()
     for r in found:
@@ -381,9 +390,12 @@ def test_text_likelihood_is_the_same_however_texts_are_dealt_to_blocks(spark, mo
     assert len(blocks) > 10
     results = []
     for ranges in (1, 5):
-        counted = pd.concat(list(text_likelihood._count_blocks(ranges)(iter([blocks]))))
-        answers = pd.concat([text_likelihood._add_range(ranges)(k, g) for k, g in counted.groupby(["kind", "part"])])
-        tokens, distinct = (np.sum(list(answers[c].dropna()), axis=0) for c in ("tokens", "distinct"))
+        counted = pd.concat(list(text_likelihood._count_words(ranges)(iter([blocks]))))
+        words = pd.concat([text_likelihood._add_words(ranges)(k, g) for k, g in counted.groupby(["part"])])
+        tokens, distinct = (np.sum(list(words[c].dropna()), axis=0) for c in ("tokens", "distinct"))
+        counted = pd.concat([text_likelihood._count_pairs(ranges)(blocks[blocks.block == b], words[words.block == b]) for b in blocks.block])
+        pairs = pd.concat([text_likelihood._train_pairs(ranges, tokens, distinct)(k, g) for k, g in counted.groupby(["part"])])
+        answers = pd.concat([words.assign(kind="word"), pairs.assign(kind="pair")])
         model = text_likelihood.first_model(np.zeros((text_likelihood.CLASSES, text_likelihood.ROWS)))
         score = text_likelihood._score_block(model, tokens, distinct)
         results.append(pd.concat([score(blocks[blocks.block == b], answers[answers.block == b]) for b in blocks.block]))
@@ -392,6 +404,17 @@ def test_text_likelihood_is_the_same_however_texts_are_dealt_to_blocks(spark, mo
     assert np.allclose(one, many)
 
 
+def test_pair_weights_leave_no_gradient():
+    # One word before with 8 tokens of a class of four known words, and one without training tokens.
+    row, count = np.array([0, 0, 0, 1]), np.array([5, 2, 1, 0])
+    share, never_seen = np.array([0.1, 0.2, 0.6, 0.3]), np.full(4, 0.001)
+    chance = text_likelihood.within_class(row, count, share, never_seen)
+    # The third pair occurs less often than its share alone lets expect, so it needs no weight.
+    scale = (8 - 4.25 - 1.25) / (1 - 0.1 - 0.2)
+    assert chance == pytest.approx([4.25 / 8, 1.25 / 8, scale * 0.6 / 8, 0.3])
+    assert chance[2] / share[2] == pytest.approx((1 - chance[:3].sum()) / (1 - share[:3].sum()))
+
+
 def test_language_model_beats_word_shares_on_held_out_texts(spark):
     rng = np.random.default_rng(9)
     kinds = [[f"{a}{e}" for a in "bcdfgh" for e in ends] for ends in (("ung", "lich", "keit"), ("tion", "ness", "ful"))]
