@@ -3,14 +3,13 @@
 Revenue of a month is a sum over (order row, item row) pairs that share an
 ``order_id``: every master row of a delivered order pairs each copy of the
 order (times its customer matches) with each valid item (times its product
-matches). Per order that is ``a * B``, where ``a`` counts the order's rows and
-``B`` sums its items' USD cents, so items may arrive before or after their
-order and nothing is ever late.
-
-The stream keeps ``(a, B, item rows, month)`` per ``order_id`` in Spark's
-state store (no watermark: an item may arrive at any time) and emits, for each
-order touched in a micro-batch, the change of its contribution to its month.
-The sink adds those changes to a small month-totals table in a
+matches). Spark joins the two streams, so each pair comes out once, in the
+micro-batch that brings the later of its rows; items may arrive before or after their
+order and nothing is ever late. An order counts once in its month, when its first row arrives.
+
+The stream keeps the narrow rows of both sides in Spark's state store, on the
+executors' disks (no watermark: an item may arrive at any time).
+The sink adds each micro-batch's pairs and new orders to a small month-totals table in a
 ``TableStore``; each micro-batch's write carries its batch id, so a batch
 replayed after a stop is not counted twice. Progress is kept in the
 checkpoint folder, and a restarted query resumes from it.
@@ -19,35 +18,25 @@ checkpoint folder, and a restarted query resumes from it.
 from __future__ import annotations
 
 import json
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from martlens.functions import cents, row_round
 from martlens.operators.cleaning import clean_order_items, clean_orders, clean_products
 from martlens.operators.master import items_with_products, orders_with_customers
 from martlens.schemas import RAW_SCHEMAS
+from martlens.session import settings
 from martlens.sources.store import TableStore
 
-# Ship this module's code with the state function, so Python workers need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 TOTALS_TABLE = "monthly_revenue_totals"
-_EVENT_COLUMNS = ("order_id", "kind", "order_yearmonth", "order_year", "order_month", "usd_cents")
-_DELTA_SCHEMA = (
-    "order_yearmonth string, order_year bigint, order_month bigint, "
-    "d_cents long, d_pairs long, d_orders long"
-)
-_STATE_SCHEMA = (
-    "order_yearmonth string, order_year long, order_month long, rows long, item_cents long, item_rows long"
-)
+_MONTH = ("order_yearmonth", "order_year", "order_month")
+#: State on the executors' disks, since it grows with the streams; only changes are written to the checkpoint.
+STATE_SETTINGS: dict[str, str] = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _TOTALS_SCHEMA = (
     "order_yearmonth string, order_year bigint, order_month bigint, "
     "cents decimal(38,0), pairs decimal(38,0), orders decimal(38,0)"
@@ -55,64 +44,26 @@ _TOTALS_SCHEMA = (
 
 
 def order_events(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """One event per master order row of a delivered order (customer matches included)."""
+    """The month of each master order row of a delivered order (customer matches included)."""
     delivered = clean_orders(orders).filter(F.col("order_status") == F.lit("delivered"))
     rows = orders_with_customers(delivered, customers.select("customer_id", "customer_city", "customer_state"))
-    return rows.select(
-        "order_id",
-        F.lit("o").alias("kind"),
-        "order_yearmonth",
-        "order_year",
-        "order_month",
-        F.lit(0).cast("long").alias("usd_cents"),
-    )
+    return rows.select("order_id", *_MONTH)
 
 
 def item_events(items: DataFrame, products: DataFrame, rate: float) -> DataFrame:
-    """One event per valid item row and product match, carrying its USD cents."""
+    """The USD cents of each valid item row and product match."""
     rows = items_with_products(clean_order_items(items), products)
     usd = row_round(F.col("item_revenue") * F.lit(float(rate)), 2)
-    return rows.select(
-        "order_id",
-        F.lit("i").alias("kind"),
-        F.lit(None).cast("string").alias("order_yearmonth"),
-        F.lit(None).cast("bigint").alias("order_year"),
-        F.lit(None).cast("bigint").alias("order_month"),
-        cents(usd).cast("long").alias("usd_cents"),
-    )
+    return rows.select("order_id", cents(usd).cast("long").alias("usd_cents"))
 
 
-def _fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Update one order's state and emit the change of its month contribution."""
-    if state.exists:
-        ym, y, m, a, b, bn = state.get
-    else:
-        ym, y, m, a, b, bn = None, None, None, 0, 0, 0
-    before = (ym, y, m, a, b, bn)
-    for pdf in batches:
-        orders = pdf[pdf["kind"] == "o"]
-        if len(orders):
-            a += len(orders)
-            first = orders.iloc[0]
-            ym, y, m = first["order_yearmonth"], int(first["order_year"]), int(first["order_month"])
-        items = pdf[pdf["kind"] == "i"]
-        b += int(items["usd_cents"].sum())
-        bn += len(items)
-    state.update((ym, y, m, a, b, bn))
-    out = []
-    oym, oy, om, oa, ob, obn = before
-    if oa > 0:
-        out.append((oym, oy, om, -oa * ob, -oa * obn, -1))
-    if a > 0:
-        out.append((ym, y, m, a * b, a * bn, 1))
-    yield pd.DataFrame(out, columns=["order_yearmonth", "order_year", "order_month", "d_cents", "d_pairs", "d_orders"])
-
-
-def month_deltas(events: DataFrame) -> DataFrame:
-    """Per micro-batch, the changes of each touched order's month contribution."""
-    return events.groupBy("order_id").applyInPandasWithState(
-        _fold, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+def month_deltas(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per micro-batch, what its new pairs of order and item rows and its new orders add to their months."""
+    pairs = orders.join(items, "order_id").select(
+        *_MONTH, F.col("usd_cents").alias("d_cents"), F.lit(1).cast("long").alias("d_pairs"), F.lit(0).cast("long").alias("d_orders"))
+    new = orders.dropDuplicates(["order_id", "order_yearmonth"]).select(
+        *_MONTH, F.lit(0).cast("long").alias("d_cents"), F.lit(0).cast("long").alias("d_pairs"), F.lit(1).cast("long").alias("d_orders"))
+    return pairs.unionByName(new)
 
 
 def _stream_id(spark: SparkSession, checkpoint: str) -> str:
@@ -180,17 +131,16 @@ def start_monthly_revenue_stream(
         .options(**limit)
         .parquet(items_dir)
     )
-    events = order_events(orders, customers).unionByName(
-        item_events(items, clean_products(products, translation), rate)
-    )
+    deltas = month_deltas(order_events(orders, customers), item_events(items, clean_products(products, translation), rate))
     writer = (
-        month_deltas(events)
+        deltas
         .writeStream.foreachBatch(_apply_deltas(store, checkpoint))
         .option("checkpointLocation", checkpoint)
         .queryName(query_name)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    with settings(spark, STATE_SETTINGS):
+        return writer.start()
 
 
 def current_monthly_revenue(spark: SparkSession, store: TableStore) -> DataFrame:

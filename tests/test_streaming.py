@@ -8,7 +8,7 @@ import golden
 from martlens import jobs
 from martlens.schemas import RAW_SCHEMAS
 from martlens.sources.store import TableStore
-from martlens.streaming.monthly_revenue import current_monthly_revenue, start_monthly_revenue_stream
+from martlens.streaming.monthly_revenue import current_monthly_revenue, month_deltas, start_monthly_revenue_stream
 
 
 def _land(spark, folder, name, rows):
@@ -87,3 +87,14 @@ def test_stream_restarts_after_a_stop_between_totals_and_commit(spark, tmp_path)
     shutil.copytree(tmp_path / "first", stopped, ignore=lambda d, names: [n for n in names if d.endswith("commits") and last.name in n])
     assert run(stopped) == expected
     assert run(tmp_path / "second") == expected, "a new checkpoint starts its own totals"
+
+
+def test_orders_and_items_meet_without_python(spark):
+    orders = spark.createDataFrame(
+        [("o1", "2018-01", 2018, 1)] * 2 + [("o2", "2018-01", 2018, 1)],
+        "order_id string, order_yearmonth string, order_year bigint, order_month bigint")
+    items = spark.createDataFrame([("o1", 150), ("o1", 50), ("o3", 7)], "order_id string, usd_cents long")
+    deltas = month_deltas(orders, items)
+    assert [tuple(r) for r in deltas.groupBy("order_yearmonth").sum("d_cents", "d_pairs", "d_orders").collect()] == [("2018-01", 400, 4, 2)]
+    plan = deltas._jdf.queryExecution().toString()
+    assert "Pandas" not in plan and "Python" not in plan
