@@ -157,13 +157,17 @@ class _WordIds(dict):
     so a text's ids are those of its words in turn. Nor does it join a letter with signs after it, so a word
     with signs at its end needs encoding only if it is new without them."""
 
-    MOST = 2_000_000
+    #: Bytes that the table may take. A full one starts anew: its frequent words soon come back.
+    MOST = 128_000_000
+    #: What an entry takes beside the characters and ids themselves.
+    ENTRY = 200
     SIGNS = "!#$%&*+,-./:;<=>?@\\^_`|~()[]{}\""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        super().__init__({"": b""})
+        super().__init__()
+        self.size = 0
         self.encode = Tokenizer.from_file(path).encode
 
     def __missing__(self, word: str) -> bytes:
@@ -172,13 +176,15 @@ class _WordIds(dict):
             ids = self[stem] + self[word[len(stem):]]
         else:
             ids = array("I", self.encode(word, add_special_tokens=False).ids).tobytes()
+        more = self.ENTRY + len(word) + len(ids)
+        if self.size + more > self.MOST:
+            self.clear()
+            self.size = 0
+        self.size += more
         self[word] = ids
         return ids
 
     def of(self, text: str) -> bytes:
-        if len(self) > self.MOST:
-            self.clear()
-            self[""] = b""
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -304,6 +304,18 @@ def test_wrong_declarations_make_no_language(spark):
     assert [found[2000 + i] for i in range(8)] == ["en", "de"] * 4
 
 
+def test_packing_keeps_its_word_table_small():
+    path = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    table, plain = packing._WordIds(path), packing._WordIds(path)
+    table.MOST = 50_000
+    # Made-up words, some of them long.
+    texts = [" ".join(f"the w{i * 50 + k}{'ab' * (k % 9 * 20)}," for k in range(50)) for i in range(20)]
+    for text in texts:
+        assert table.of(text) == plain.of(text)
+        assert sum(len(word) + len(ids) for word, ids in table.items()) <= table.MOST
+    assert 1 < len(table) < len(plain) / 4
+
+
 def test_text_likelihood_counts_every_training_token(spark, odd_rows):
     rng = np.random.default_rng(8)
     rows = odd_rows + [(10 + i, sentence(rng, 60), "en", "a") for i in range(300)]
