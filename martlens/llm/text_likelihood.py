@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -43,10 +44,12 @@ SMOOTHING = 0.1
 DISCOUNT = 0.75
 #: Characters of text that a block holds; one longer text is a block of its own.
 BLOCK = 12_000_000
-#: Blocks whose keys would fill a range, and the slices in which a range is counted.
+#: Blocks whose keys would fill a range, and the slices in which a range is sent and counted.
 BLOCKS_PER_RANGE = 8
-SLICES = 8
+SLICES = 16
 CHUNKS = 16
+#: Texts are stored once and sent twice, which is worth a closer look for repeats.
+TEXT_CODEC = pa.Codec("zstd", compression_level=5)
 _END, _BEGIN = np.uint64(0xE7D), np.uint64(0xBE6)
 _LOWER_HALF = np.uint64((1 << 32) - 1)
 
@@ -142,7 +145,7 @@ def next_model(model: ClassModel, counts: np.ndarray, guess: np.ndarray) -> Clas
 def _pack(table: np.ndarray, kind: str) -> pd.DataFrame:
     """A table as rows of equal parts, which Spark can add up in parallel."""
     parts = np.split(table.astype(kind).reshape(-1), CHUNKS)
-    return pd.DataFrame({"part": np.arange(CHUNKS), "data": [p.tobytes() for p in parts]})
+    return pd.DataFrame({"part": np.arange(CHUNKS), "data": [squeeze(p) for p in parts]})
 
 
 def _added(rows: DataFrame) -> np.ndarray:
@@ -150,7 +153,7 @@ def _added(rows: DataFrame) -> np.ndarray:
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(ROWS * CLASSES // CHUNKS)
         for data in parts["data"]:
-            total += np.frombuffer(data, np.float32)
+            total += expand(data, "<f4")
         return pd.DataFrame({"part": [key[0]], "data": [total.tobytes()]})
 
     table = np.zeros((CHUNKS, ROWS * CLASSES // CHUNKS))
@@ -161,7 +164,7 @@ def _added(rows: DataFrame) -> np.ndarray:
 
 def squeeze(values: np.ndarray) -> bytes:
     """``values`` compressed byte by byte: first the lowest bytes of all, then the next ones."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
     return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
@@ -177,7 +180,7 @@ def _packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         text = b"".join(raw)
         flags = rows["held_out"].to_numpy(np.uint8) + 2 * rows["nameless"].to_numpy(np.uint8)
         return pd.DataFrame({"ids": [squeeze(rows["doc_id"].to_numpy("<i8"))], "flags": [flags.tobytes()],
-                             "sizes": [np.array([len(r) for r in raw], "<i8").tobytes()], "texts": [pa.compress(text, "zstd", asbytes=True)]})
+                             "sizes": [np.array([len(r) for r in raw], "<i8").tobytes()], "texts": [TEXT_CODEC.compress(text, asbytes=True)]})
     waiting, size = [], 0
     for rows in batches:
         for one in pieces(rows["text"]):
@@ -215,31 +218,24 @@ def _summed(table: Callable[[Tokens], np.ndarray]):
     return run
 
 
-def _cuts(keys: np.ndarray, low: int, high: int, parts: int) -> np.ndarray:
-    """Where each of ``parts`` equal stretches of upper halves from ``low`` up to ``high`` begins in sorted ``keys``."""
-    edges = np.array([low + (high - low) * i // parts << 32 for i in range(1, parts)], np.uint64)
-    return np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int64)
-
-
 def _by_range(keys: np.ndarray, ranges: int, **values: np.ndarray) -> pd.DataFrame:
-    """Sorted ``keys`` and the ``values`` that go with them, compressed to a row per range."""
-    cuts = _cuts(keys, 0, 1 << 32, ranges)
-    found = [(i, *(squeeze(v[a:b]) for v in (keys, *values.values()))) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+    """Sorted ``keys`` and the ``values`` that go with them as a row per range, each slice of it compressed on its own.
+    Keys with the same upper half share a slice."""
+    parts = ranges * SLICES
+    edges = np.array([(1 << 32) * i // parts << 32 for i in range(1, parts)], np.uint64)
+    cuts = np.concatenate([[0], np.searchsorted(keys, edges), [len(keys)]]).astype(np.int64)
+    found = [(i, *([squeeze(v[a:b]) for a, b in pairwise(own)] for v in (keys, *values.values())))
+             for i in range(ranges) if (own := cuts[i * SLICES:(i + 1) * SLICES + 1])[-1] > own[0]]
     return pd.DataFrame(found, columns=["part", "keys", *values])
 
 
-def _slices(rows: pd.DataFrame, part: int, ranges: int, **values: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
-    """A range's distinct keys slice by slice, where among them each row's keys lie, the rows' ``values`` and where rows end."""
-    keys = [expand(k, "<u8") for k in rows["keys"]]
-    columns = [[expand(v, kind) for v in rows[name]] for name, kind in values.items()]
-    low, high = ((1 << 32) * i // ranges for i in (part, part + 1))
-    cuts = [_cuts(k, low, high, SLICES) for k in keys]
+def _slices(rows: pd.DataFrame, **values: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """A range's distinct keys slice by slice, where among them each row's keys lie, the rows' ``values`` and where rows end.
+    Only one slice is expanded at a time."""
     for i in range(SLICES):
-        cut = lambda column: [v[c[i]:c[i + 1]] for v, c in zip(column, cuts, strict=True)]
-        mine = cut(keys)
-        every, place = np.unique(np.concatenate(mine), return_inverse=True)
-        if len(every):
-            yield every, place, [np.concatenate(cut(column)) for column in columns], np.cumsum([len(k) for k in mine])[:-1]
+        keys = [expand(k[i], "<u8") for k in rows["keys"]]
+        every, place = np.unique(np.concatenate(keys), return_inverse=True)
+        yield every, place, [np.concatenate([expand(v[i], kind) for v in rows[name]]) for name, kind in values.items()], np.cumsum([len(k) for k in keys])[:-1]
 
 
 def _count_words(ranges: int):
@@ -258,27 +254,25 @@ def _count_words(ranges: int):
     return run
 
 
-def _add_words(ranges: int):
+def _add_words(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     """The words of a range counted over all blocks: per block in the order of its words, and per class (``block`` null)."""
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        answers: list[list[np.ndarray]] = [[] for _ in range(len(rows))]
-        tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
-        for every, place, (counts,), ends in _slices(rows, int(key[0]), ranges, counts="<u4"):
-            total = np.bincount(place, counts, len(every)).astype("<i8")
-            classes = (every % np.uint64(CLASSES)).astype(np.int64)
-            tokens += np.bincount(classes, total, CLASSES).astype(np.int64)
-            distinct += np.bincount(classes[total > 0], minlength=CLASSES)
-            for answer, own in zip(answers, np.split(total[place], ends), strict=True):
-                answer.append(own)
-        found = pd.DataFrame({"block": rows["block"].astype("Int64").to_numpy(), "answer": [squeeze(np.concatenate(a)) for a in answers]})
-        sums = pd.DataFrame({"block": pd.array([None], "Int64"), "answer": [None], "tokens": [tokens], "distinct": [distinct]})
-        return pd.concat([found.assign(tokens=None, distinct=None), sums], ignore_index=True).assign(part=key[0])
-    return run
+    answers: list[list[bytes]] = [[] for _ in range(len(rows))]
+    tokens, distinct = np.zeros(CLASSES, np.int64), np.zeros(CLASSES, np.int64)
+    for every, place, (counts,), ends in _slices(rows, counts="<u4"):
+        total = np.bincount(place, counts, len(every)).astype("<i8")
+        classes = (every % np.uint64(CLASSES)).astype(np.int64)
+        tokens += np.bincount(classes, total, CLASSES).astype(np.int64)
+        distinct += np.bincount(classes[total > 0], minlength=CLASSES)
+        for answer, own in zip(answers, np.split(total[place], ends), strict=True):
+            answer.append(squeeze(own))
+    found = pd.DataFrame({"block": rows["block"].astype("Int64").to_numpy(), "answer": answers})
+    sums = pd.DataFrame({"block": pd.array([None], "Int64"), "answer": [None], "tokens": [tokens], "distinct": [distinct]})
+    return pd.concat([found.assign(tokens=None, distinct=None), sums], ignore_index=True).assign(part=key[0])
 
 
 def _answers(rows: pd.DataFrame, kind: str) -> np.ndarray:
     """What the ranges say of a block's keys, in the order of the keys."""
-    return np.concatenate([expand(a, kind) for a in rows.sort_values("part")["answer"]])
+    return np.concatenate([expand(a, kind) for answer in rows.sort_values("part")["answer"] for a in answer])
 
 
 def _count_pairs(ranges: int):
@@ -326,21 +320,21 @@ def _first_of(row: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(row, prepend=-1))
 
 
-def _train_pairs(ranges: int, tokens_per_class: np.ndarray, distinct_per_class: np.ndarray):
+def _train_pairs(tokens_per_class: np.ndarray, distinct_per_class: np.ndarray):
     """The pair weights of a range trained on all blocks' counts. Per block: the chance of each of its pairs' last words."""
     room = tokens_per_class + SMOOTHING * (distinct_per_class + 1)
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        answers: list[list[np.ndarray]] = [[] for _ in range(len(rows))]
-        for every, place, (counts, words), ends in _slices(rows, int(key[0]), ranges, counts="<u4", words="<i8"):
+        answers: list[list[bytes]] = [[] for _ in range(len(rows))]
+        for every, place, (counts, words), ends in _slices(rows, counts="<u4", words="<i8"):
             last = np.empty(len(every), np.int64)
             last[place] = words
             space = room[last % CLASSES]
             chance = within_class(np.cumsum(_firsts(every)) - 1, np.bincount(place, counts, len(every)),
                                   (last // CLASSES + SMOOTHING) / space, SMOOTHING / space).astype("<f4")
             for answer, own in zip(answers, np.split(chance[place], ends), strict=True):
-                answer.append(own)
-        return pd.DataFrame({"block": rows["block"].to_numpy(), "part": key[0], "answer": [squeeze(np.concatenate(a)) for a in answers]})
+                answer.append(squeeze(own))
+        return pd.DataFrame({"block": rows["block"].to_numpy(), "part": key[0], "answer": answers})
     return run
 
 
@@ -385,16 +379,16 @@ def score_texts(docs: DataFrame, passes: int = PASSES) -> DataFrame:
     tasks = max(1, blocks.count())
     ranges = 1 + tasks // BLOCKS_PER_RANGE
     # Keys go straight to their ranges: stored on the way, they would take more room than the texts.
-    words = stored(blocks.mapInPandas(_count_words(ranges), "block long, part int, keys binary, counts binary").groupBy("part").applyInPandas(
-        _add_words(ranges), "block long, part int, answer binary, tokens array<long>, distinct array<long>"))
+    words = stored(blocks.mapInPandas(_count_words(ranges), "block long, part int, keys array<binary>, counts array<binary>").groupBy("part").applyInPandas(
+        _add_words, "block long, part int, answer array<binary>, tokens array<long>, distinct array<long>"))
     sums = lambda name: F.array(*(F.coalesce(F.sum(F.col(name)[i]), F.lit(0)) for i in range(CLASSES)))
     tokens, distinct = (np.array(x) for x in words.agg(sums("tokens"), sums("distinct")).first())
     words = words.filter("block is not null").select(F.col("block").alias("to"), F.lit("word").alias("kind"), "part", "answer")
 
     def with_answers(answers: DataFrame):
         return blocks.repartition(tasks, "block").groupBy("block").cogroup(answers.repartition(tasks, "to").groupBy("to"))
-    pairs = stored(with_answers(words).applyInPandas(_count_pairs(ranges), "block long, part int, keys binary, counts binary, words binary")
-                   .groupBy("part").applyInPandas(_train_pairs(ranges, tokens, distinct), "block long, part int, answer binary"))
+    pairs = stored(with_answers(words).applyInPandas(_count_pairs(ranges), "block long, part int, keys array<binary>, counts array<binary>, words array<binary>")
+                   .groupBy("part").applyInPandas(_train_pairs(tokens, distinct), "block long, part int, answer array<binary>"))
     summed = lambda table: _added(blocks.mapInPandas(_summed(table), "part int, data binary"))
     counts = summed(met)
     model = first_model(counts)

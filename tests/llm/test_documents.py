@@ -316,6 +316,16 @@ def test_packing_keeps_its_word_table_small():
     assert 1 < len(table) < len(plain) / 4
 
 
+def test_text_likelihood_expands_one_slice_of_a_range_at_a_time(monkeypatch):
+    keys = np.sort(np.random.default_rng(3).integers(0, 1 << 64, 5_000, np.uint64))
+    rows = text_likelihood._by_range(keys, 2, counts=np.ones(len(keys), "<u4"))
+    most, expand = [], text_likelihood.expand
+    monkeypatch.setattr(text_likelihood, "expand", lambda data, kind: most.append(len(expand(data, kind))) or expand(data, kind))
+    found = [every for part in (0, 1) for every, *_ in text_likelihood._slices(rows[rows.part == part], counts="<u4")]
+    assert np.array_equal(np.concatenate(found), keys)
+    assert max(most) < len(keys) / 2 / text_likelihood.SLICES * 1.5
+
+
 def test_text_likelihood_counts_every_training_token(spark, odd_rows):
     rng = np.random.default_rng(8)
     rows = odd_rows + [(10 + i, sentence(rng, 60), "en", "a") for i in range(300)]
@@ -403,10 +413,10 @@ def test_text_likelihood_is_the_same_however_texts_are_dealt_to_blocks(spark, mo
     results = []
     for ranges in (1, 5):
         counted = pd.concat(list(text_likelihood._count_words(ranges)(iter([blocks]))))
-        words = pd.concat([text_likelihood._add_words(ranges)(k, g) for k, g in counted.groupby(["part"])])
+        words = pd.concat([text_likelihood._add_words(k, g) for k, g in counted.groupby(["part"])])
         tokens, distinct = (np.sum(list(words[c].dropna()), axis=0) for c in ("tokens", "distinct"))
         counted = pd.concat([text_likelihood._count_pairs(ranges)(blocks[blocks.block == b], words[words.block == b]) for b in blocks.block])
-        pairs = pd.concat([text_likelihood._train_pairs(ranges, tokens, distinct)(k, g) for k, g in counted.groupby(["part"])])
+        pairs = pd.concat([text_likelihood._train_pairs(tokens, distinct)(k, g) for k, g in counted.groupby(["part"])])
         answers = pd.concat([words.assign(kind="word"), pairs.assign(kind="pair")])
         model = text_likelihood.first_model(np.zeros((text_likelihood.CLASSES, text_likelihood.ROWS)))
         score = text_likelihood._score_block(model, tokens, distinct)
